@@ -118,3 +118,19 @@ __all__ = [
     "rejected_records",
     "typed_payload",
 ]
+
+
+def record_type_counts(records: DataFrame, seconds: int = 2, delay: str = "10 minutes") -> DataFrame:
+    """(batch_time, event_type, event_count) of accepted records per interval of arrival.
+
+    A record's batch is the interval of ``seconds`` holding its timestamp;
+    batch_time is the interval end.
+    """
+    from storepulse.functions.times import interval_end
+
+    rows = accepted_records(records, ["event_type"], delay)
+    return (
+        rows.withColumn("batch_time", interval_end(F.col("timestamp"), seconds))
+        .groupBy("batch_time", "event_type")
+        .agg(F.count(F.lit(1)).alias("event_count"))
+    )
