@@ -12,7 +12,8 @@ def write_messages(messages: DataFrame, topic: Topic, topic_name: str | None = N
     """Append messages (key, value[, timestamp]) to a topic.
 
     On Kafka the broker assigns offsets and times; a landed topic keeps the
-    given timestamp so a rerun writes the same records.
+    given timestamp, partition and offset (the writer's sequence, when the
+    frame has them) so a rerun writes the same records.
     """
     if topic.format == "kafka":
         name = topic_name or topic.options.get("subscribe")
@@ -27,9 +28,14 @@ def write_messages(messages: DataFrame, topic: Topic, topic_name: str | None = N
     out = messages
     if "timestamp" not in out.columns:
         out = out.withColumn("timestamp", F.current_timestamp())
+    position = [
+        (F.col(c) if c in out.columns else F.lit(None)).cast(t).alias(c) for c, t in (("partition", "int"), ("offset", "bigint"))
+    ]
     out.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic_name).cast("string").alias("topic"),
-        "timestamp",
+        *position,
+        F.col("timestamp").cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     ).write.mode("append").format(topic.format).save(topic.path)
