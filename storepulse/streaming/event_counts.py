@@ -119,11 +119,12 @@ class EventCountsJob:
         self.strict = strict
         self.max_files_per_trigger = max_files_per_trigger
         self.on_sink = on_sink
+        self.generation = state.current_generation(spark, self.root)
 
     # --- layout ---------------------------------------------------------
     @property
     def generation_dir(self) -> str:
-        return f"{self.root}/generation={state.current_generation(self.spark, self.root)}"
+        return f"{self.root}/generation={self.generation}"
 
     @property
     def counts_path(self) -> str:
@@ -135,7 +136,8 @@ class EventCountsJob:
 
     def reset(self) -> int:
         """Clear history and stream position: the next start rereads the topic from its start."""
-        return state.start_new_generation(self.spark, self.root)
+        self.generation = state.start_new_generation(self.spark, self.root)
+        return self.generation
 
     # --- the streams ----------------------------------------------------
     def parsed_stream(self) -> DataFrame:
@@ -180,6 +182,9 @@ class EventCountsJob:
     # --- per micro-batch --------------------------------------------------
     def _sink(self, updates: DataFrame, epoch: int, counts_path: str) -> None:
         updates = updates.persist()
+        if updates.isEmpty():
+            updates.unpersist()
+            return
         types = type_rows(updates)
         if self.console:
             updates.where(F.col("kind") == CATEGORY).orderBy("batch_time", "name").show(self.preview_rows, False)

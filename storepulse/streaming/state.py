@@ -43,7 +43,8 @@ def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
     """Write (batch_time, kind, name, event_count) rows as versions of micro-batch ``epoch``.
 
     Only the (kind, batch_date, epoch) folders this micro-batch touches are
-    replaced, so a retry leaves exactly one copy.
+    replaced, so a retry leaves exactly one copy. Rows are counts, a few per
+    batch, so each folder gets one file.
     """
     rows = counts.select(
         "batch_time",
@@ -54,7 +55,8 @@ def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
         F.lit(int(epoch)).cast("bigint").alias("epoch"),
     )
     (
-        rows.write.mode("overwrite")
+        rows.repartition("kind", "batch_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("kind", "batch_date", "epoch")
         .parquet(path)
