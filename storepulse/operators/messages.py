@@ -36,7 +36,9 @@ def parsed_records(records: DataFrame) -> DataFrame:
     object, and 'no_event_type' otherwise.
     """
     text = F.col("value").cast("string")
-    parsed = parse_event_payload(text)
+    # The payload is parsed inside a generator: filters on its fields stay
+    # above it, so each payload is parsed once instead of once per reference.
+    parsed = F.explode(F.array(parse_event_payload(text)))
     return records.select(
         *RECORD_KEY,
         "timestamp",

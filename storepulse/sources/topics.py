@@ -80,10 +80,13 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
 def distinct_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Drop identical copies of a record, keeping one per (topic, partition, offset).
 
-    On a stream the copies are matched within a watermark on the record
-    timestamp, so the state kept for matching stays bounded; copies carry the
-    same timestamp, so the delay only has to cover how far apart they arrive.
+    Copies of a record are identical rows, so on a static frame a hash
+    DISTINCT over the (already projected) columns drops them with a hash
+    aggregate and map-side combining. On a stream the copies are matched by
+    record key within a watermark on the record timestamp, so the state kept
+    for matching stays bounded; copies carry the same timestamp, so the delay
+    only has to cover how far apart they arrive.
     """
     if records.isStreaming:
         return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    return records.dropDuplicates(list(RECORD_KEY))
+    return records.distinct()
