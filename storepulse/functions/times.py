@@ -14,14 +14,13 @@ ROW_KEY_LAYOUT = r"^([0-9]+) ms$"
 def parse_event_time(text: Column) -> Column:
     """Timestamp of an event_time string, or NULL for any other text.
 
-    The zone is part of the parsed text, so the result does not depend on
-    the session time zone.
+    Both layouts carry their zone ('UTC' is rewritten to 'Z'), so the result
+    does not depend on the session time zone; impossible dates give NULL.
+    The layout is checked first, then Spark's own string-to-timestamp cast
+    reads the value.
     """
-    space_utc = F.try_to_timestamp(
-        F.concat(F.substring(text, 1, 19), F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ")
-    )
-    iso_z = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-    return F.when(text.rlike(SPACE_UTC_LAYOUT), space_utc).when(text.rlike(ISO_Z_LAYOUT), iso_z)
+    space_utc = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(SPACE_UTC_LAYOUT), space_utc).when(text.rlike(ISO_Z_LAYOUT), text.try_cast("timestamp"))
 
 
 def interval_end(ts: Column, seconds: int) -> Column:

@@ -20,7 +20,10 @@ def with_batch_time(events: DataFrame, seconds: int = BATCH_SECONDS) -> DataFram
     Rows whose event_time is NULL or in neither export layout are dropped.
     """
     ts = parse_event_time(F.col("event_time"))
-    return events.withColumn("batch_time", interval_end(ts, seconds)).where(F.col("batch_time").isNotNull())
+    # Computed inside a generator so that the NULL filter below is not
+    # rewritten into a second evaluation of the parse.
+    batch_time = F.explode(F.array(interval_end(ts, seconds)))
+    return events.select("*", batch_time.alias("batch_time")).where(F.col("batch_time").isNotNull())
 
 
 def event_type_counts(events: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

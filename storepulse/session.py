@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job wants: adaptive execution re-plans joins and shuffle sizes
 # at run time and splits skewed join partitions; the session clock is UTC so
-# that printed times match the stored instants.
+# that printed times match the stored instants; streaming state lives in
+# RocksDB, off the JVM heap, with cheap incremental commits.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
