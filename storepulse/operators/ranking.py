@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import storage_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -15,6 +17,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     checkpointed so that the counts and the numbers come from the same
     partitioning. ``order`` must be a total order for the ranks to be stable.
     """
+    storage_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     local = sorted_rows.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,17 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for job state: the session's checkpoint directory.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-    every executor can reach it and it outlives a lost executor. It must be
-    set; the library never falls back to a machine-local folder.
+    every executor can reach it and it outlives a lost executor, so it must
+    be set there. Only a local session without one gets a new temporary
+    folder, set as its checkpoint directory.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="storepulse-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

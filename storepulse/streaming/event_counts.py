@@ -28,6 +28,7 @@ from storepulse.functions.times import row_key
 from storepulse.operators.activity import pack_counts
 from storepulse.operators.messages import parsed_records
 from storepulse.operators.ranking import top_n_per_group
+from storepulse.operators.sizing import small_values
 from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS
 from storepulse.sinks.topics import write_messages
 from storepulse.sources.topics import Topic, distinct_records, read_topic, read_topic_stream
@@ -204,20 +205,23 @@ class EventCountsJob:
         """All type counts of the batches this micro-batch touched.
 
         A batch seen in an earlier micro-batch keeps its other types from the
-        history; the lookup reads only the touched dates' folders.
+        history. The lookup reads only the touched dates' folders: the dates
+        (a handful per micro-batch) prune the partitions before the scan.
         """
-        touched = types.select("batch_time", F.to_date("batch_time").alias("batch_date")).distinct()
-        earlier = (
-            state.read_or_empty(self.spark, counts_path, state.VERSIONED_COUNTS_SCHEMA)
-            .where((F.col("kind") == TYPE) & (F.col("epoch") < epoch))
-            .join(touched, ["batch_date", "batch_time"], "left_semi")
+        touched = types.select("batch_time", state.utc_date(F.col("batch_time")).alias("batch_date")).distinct()
+        earlier = state.read_or_empty(self.spark, counts_path, state.VERSIONED_COUNTS_SCHEMA).where(
+            (F.col("kind") == TYPE) & (F.col("epoch") < epoch)
         )
+        dates = small_values(touched, "batch_date", 100_000)
+        if dates is not None:
+            earlier = earlier.where(F.col("batch_date").isin(dates))
+        earlier = earlier.join(touched, ["batch_date", "batch_time"], "left_semi")
         now = types.select(
             "batch_time",
             F.col("event_type").alias("name"),
             "event_count",
             F.lit(TYPE).alias("kind"),
-            F.to_date("batch_time").alias("batch_date"),
+            state.utc_date(F.col("batch_time")).alias("batch_date"),
             F.lit(int(epoch)).cast("bigint").alias("epoch"),
         )
         newest = state.newest_versions(earlier.unionByName(now))

@@ -14,7 +14,7 @@ the reset is read again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
     """Write (batch_time, kind, name, event_count) rows as versions of micro-batch ``epoch``.
 
@@ -51,7 +56,7 @@ def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
         "name",
         F.col("event_count").cast("bigint").alias("event_count"),
         "kind",
-        F.to_date("batch_time").alias("batch_date"),
+        utc_date(F.col("batch_time")).alias("batch_date"),
         F.lit(int(epoch)).cast("bigint").alias("epoch"),
     )
     (
