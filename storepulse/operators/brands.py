@@ -144,3 +144,19 @@ def report_upsert(old: DataFrame, new: DataFrame, metric: str) -> DataFrame:
             for m in metrics
         ],
     )
+
+
+def purchase_revenue(events: DataFrame) -> DataFrame:
+    """(brand, purchase_count, revenue): purchases and their summed price per brand.
+
+    A NULL brand is one group of its own. Prices that are NULL or NaN are
+    left out of the sum; a brand whose purchases all lack a price has a NULL
+    revenue.
+    """
+    price = F.col("price")
+    valid = F.when(~F.isnan(price), price)
+    return (
+        filter_event_type(events, "purchase")
+        .groupBy("brand")
+        .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum(valid).alias("revenue"))
+    )

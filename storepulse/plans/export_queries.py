@@ -87,6 +87,18 @@ WHERE rank <= 20
 """
 
 
+def purchase_revenue_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and their total price per brand; NULL brand is its own group."""
+    return brands.purchase_revenue(_events(spark, data_dir))
+
+
+PURCHASE_REVENUE_PER_BRAND_SQL = """
+SELECT brand, count(*) AS purchase_count, sum(price) FILTER (WHERE NOT isnan(price)) AS revenue
+FROM shop_events WHERE event_type = 'purchase'
+GROUP BY brand
+"""
+
+
 def table_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand report as wide-column cells, without empty metrics."""
     return cells.report_to_cells(brands.brand_report(_events(spark, data_dir)))

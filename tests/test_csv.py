@@ -128,3 +128,19 @@ def test_producer_messages_use_each_files_header(odd_lines):
     assert b and all(set(v) == set(HEADER.replace("product_id", "productId").replace("user_session", "session").split(",")) for v in b)
     short = [v for v in b if v["event_type"] == "cart "][0]
     assert short["brand"] == "" and short["session"] == ""
+
+
+def test_raw_csv_files_read_like_the_lines_table(spark, sf0001, tmp_path):
+    """The raw-file reader (Spark's CSV source) agrees with the lines-table reader."""
+    table = pq.read_table(f"{sf0001}/csv_exports.parquet").to_pylist()
+    files = collections.defaultdict(list)
+    for r in table:
+        files[r["file_name"]].append((r["line_number"], r["line"]))
+    for i, rows in enumerate(files.values()):
+        rows.sort()
+        (tmp_path / f"export-{i}.csv").write_text("".join(line + "\n" for _, line in rows), encoding="utf-8")
+    from storepulse.plans.jobs import read_export_typed
+
+    from_files = read_export_typed(spark, str(tmp_path))
+    from_lines = csv_lines.typed_events(spark.read.parquet(f"{sf0001}/csv_exports.parquet"))
+    assert _bag(from_files.collect()) == _bag(from_lines.collect())

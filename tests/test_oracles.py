@@ -23,6 +23,7 @@ CASES = [
     (X.brands_by_count, X.BRANDS_BY_COUNT_SQL),
     (X.top_brands, X.TOP_BRANDS_SQL),
     (X.table_to_cells, X.TABLE_TO_CELLS_SQL),
+    (X.purchase_revenue_per_brand, X.PURCHASE_REVENUE_PER_BRAND_SQL),
     (X.filter_event_type, X.FILTER_EVENT_TYPE_SQL),
     (X.filter_nonblank_category, X.FILTER_NONBLANK_CATEGORY_SQL),
     (X.top_level_category, X.TOP_LEVEL_CATEGORY_SQL),
