@@ -28,6 +28,11 @@ from storepulse.streaming.event_counts import (
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def cores(spark: SparkSession) -> int:
+    """State partitions for a stream: one per core the session can use."""
+    return spark.sparkContext.defaultParallelism
+
+
 def event_topic(data_dir: str):
     return landed_topic(data_dir, "event_messages.parquet")
 
@@ -40,7 +45,9 @@ def run_event_counts(spark: SparkSession, data_dir: str, console: bool = False,
     """Run the streaming count job over everything retained in the event topic."""
     root = fresh_dir(spark, "event_counts")
     analytics = landed_topic(f"{root}/analytics") if publish else None
-    job = EventCountsJob(spark, event_topic(data_dir), root, analytics=analytics, console=console)
+    job = EventCountsJob(
+        spark, event_topic(data_dir), root, analytics=analytics, console=console, partitions=cores(spark)
+    )
     job.run_available()
     return job
 
@@ -102,7 +109,9 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, source) -> DataFrame:
     root = fresh_dir(spark, "landed_topic")
-    landing.land_topic(spark, source, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    landing.land_topic(
+        spark, source, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW, partitions=cores(spark)
+    ).awaitTermination()
     return landing.read_landed(spark, f"{root}/table")
 
 
@@ -118,7 +127,9 @@ def aggregate_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(spark: SparkSession, data_dir: str) -> str:
     root = fresh_dir(spark, "live_series")
-    live.start_live_series(spark, analytics_topic(data_dir), f"{root}/series", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    live.start_live_series(
+        spark, analytics_topic(data_dir), f"{root}/series", f"{root}/checkpoint", AVAILABLE_NOW, partitions=cores(spark)
+    ).awaitTermination()
     return f"{root}/series"
 
 
@@ -136,7 +147,8 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str, seconds: int = 2)
     """Per event-time window of the payload, the number of records of each type."""
     root = fresh_dir(spark, "tumbling_counts")
     windows.start_tumbling_counts(
-        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, AVAILABLE_NOW
+        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, AVAILABLE_NOW,
+        partitions=cores(spark),
     ).awaitTermination()
     return windows.read_tumbling_counts(spark, f"{root}/counts")
 
@@ -145,7 +157,8 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, seconds: int =
     """Final per-window type counts of event time, emitted once the watermark closes a window."""
     root = fresh_dir(spark, "watermarked_counts")
     windows.start_watermarked_counts(
-        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, trigger=AVAILABLE_NOW
+        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, trigger=AVAILABLE_NOW,
+        partitions=cores(spark),
     ).awaitTermination()
     return windows.read_window_counts(spark, f"{root}/counts")
 

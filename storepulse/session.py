@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,25 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/storepulse/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful query fixes its partition count when it first starts (it is
+    recorded in the checkpoint) and adaptive execution does not resize it,
+    so streams are started with an explicit count, typically the cluster's
+    core count. The session's own setting is restored on exit; ``None``
+    keeps the session's setting.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -30,6 +30,7 @@ from storepulse.operators.messages import parsed_records
 from storepulse.operators.ranking import top_n_per_group
 from storepulse.operators.sizing import small_values
 from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS
+from storepulse.session import state_partitions
 from storepulse.sinks.topics import write_messages
 from storepulse.sources.topics import Topic, distinct_records, read_topic, read_topic_stream
 from storepulse.streaming import state
@@ -93,6 +94,7 @@ class EventCountsJob:
     record timestamp a copy or a record of an open batch may arrive; it keeps
     the de-duplication and window state bounded. ``on_sink`` is called with
     (sink name, micro-batch id) after each sink, for monitoring.
+    ``partitions`` fixes the number of state partitions on the first start.
     """
 
     def __init__(
@@ -108,6 +110,7 @@ class EventCountsJob:
         strict: bool = False,
         max_files_per_trigger: int | None = None,
         on_sink: Callable[[str, int], None] | None = None,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.source = source
@@ -120,6 +123,7 @@ class EventCountsJob:
         self.strict = strict
         self.max_files_per_trigger = max_files_per_trigger
         self.on_sink = on_sink
+        self.partitions = partitions
         self.generation = state.current_generation(spark, self.root)
 
     # --- layout ---------------------------------------------------------
@@ -158,21 +162,22 @@ class EventCountsJob:
         if self.console:
             parsed.printSchema()
         counts = fan_out(parsed, self.seconds)
-        counts_query = (
-            counts.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{gen}/checkpoints/counts")
-            .trigger(**trigger)
-            .foreachBatch(lambda df, epoch: self._sink(df, epoch, counts_path))
-            .start()
-        )
-        rejects = parsed.where(F.col("status") != ACCEPTED).select(
-            "topic", "partition", "offset", F.col("status").alias("reason"), F.col("value_text").alias("value")
-        )
-        writer = rejects.writeStream.option("checkpointLocation", f"{gen}/checkpoints/rejects").trigger(**trigger)
-        if self.strict:
-            rejects_query = writer.foreachBatch(_fail_on_rows).start()
-        else:
-            rejects_query = writer.format("parquet").option("path", f"{gen}/rejects").start()
+        with state_partitions(self.spark, self.partitions):
+            counts_query = (
+                counts.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{gen}/checkpoints/counts")
+                .trigger(**trigger)
+                .foreachBatch(lambda df, epoch: self._sink(df, epoch, counts_path))
+                .start()
+            )
+            rejects = parsed.where(F.col("status") != ACCEPTED).select(
+                "topic", "partition", "offset", F.col("status").alias("reason"), F.col("value_text").alias("value")
+            )
+            writer = rejects.writeStream.option("checkpointLocation", f"{gen}/checkpoints/rejects").trigger(**trigger)
+            if self.strict:
+                rejects_query = writer.foreachBatch(_fail_on_rows).start()
+            else:
+                rejects_query = writer.format("parquet").option("path", f"{gen}/rejects").start()
         return counts_query, rejects_query
 
     def run_available(self) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.schemas import MESSAGE_SCHEMA
+from storepulse.session import state_partitions
 from storepulse.sources.topics import Topic, distinct_records, read_topic_stream
 
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -24,17 +25,19 @@ def land_topic(
     trigger: dict | None = None,
     delay: str = "10 minutes",
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ):
     """Start a query appending the topic's distinct records to ``table_path``."""
     records = distinct_records(read_topic_stream(spark, source, max_files_per_trigger), delay)
-    return (
-        records.select(*LANDED_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "2 seconds"}))
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        return (
+            records.select(*LANDED_COLUMNS)
+            .writeStream.format("parquet")
+            .option("path", table_path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "2 seconds"}))
+            .start()
+        )
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

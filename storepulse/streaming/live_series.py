@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from storepulse.operators.series import latest_points, series_points
 from storepulse.schemas import AGGREGATE_KEY, SERIES_LENGTH
+from storepulse.session import state_partitions
 from storepulse.sources.topics import Topic, read_topic_stream
 
 POINT_SCHEMA = T.StructType(
@@ -36,16 +37,18 @@ def start_live_series(
     trigger: dict | None = None,
     key: str = AGGREGATE_KEY,
     delay: str = "10 minutes",
+    partitions: int | None = None,
 ):
     """Start a query appending one point per count message to ``series_path``."""
     points = series_points(read_topic_stream(spark, source), key, delay)
-    return (
-        points.writeStream.format("parquet")
-        .option("path", series_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        return (
+            points.writeStream.format("parquet")
+            .option("path", series_path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"}))
+            .start()
+        )
 
 
 def read_series(spark: SparkSession, series_path: str) -> DataFrame:

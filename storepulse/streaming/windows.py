@@ -20,6 +20,7 @@ from storepulse.functions.payloads import ACCEPTED
 from storepulse.functions.times import parse_event_time
 from storepulse.operators.messages import parsed_records
 from storepulse.schemas import BATCH_SECONDS, RECORD_KEY
+from storepulse.session import state_partitions
 from storepulse.sources.topics import Topic, distinct_records, read_topic_stream
 from storepulse.streaming import state
 
@@ -58,6 +59,7 @@ def start_tumbling_counts(
     seconds: int = BATCH_SECONDS,
     trigger: dict | None = None,
     delay: str = "10 minutes",
+    partitions: int | None = None,
 ):
     """Start a query keeping per-window counts as versioned cells at ``counts_path``."""
     counts = window_counts(timed_records(read_topic_stream(spark, source), delay), seconds)
@@ -68,13 +70,14 @@ def start_tumbling_counts(
         )
         state.write_versions(rows, counts_path, epoch)
 
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
-        .foreachBatch(sink)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        return (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
+            .foreachBatch(sink)
+            .start()
+        )
 
 
 def read_tumbling_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -90,6 +93,7 @@ def start_watermarked_counts(
     seconds: int = BATCH_SECONDS,
     lateness: str = "1 minute",
     trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """Start a query appending each window's final counts once the watermark passes it.
 
@@ -106,15 +110,16 @@ def start_watermarked_counts(
         .withWatermark("event_ts", lateness)
         .dropDuplicatesWithinWatermark(list(RECORD_KEY))
     )
-    return (
-        window_counts(timed, seconds)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", counts_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        return (
+            window_counts(timed, seconds)
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", counts_path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
+            .start()
+        )
 
 
 def read_window_counts(spark: SparkSession, counts_path: str) -> DataFrame:
