@@ -52,13 +52,13 @@ def payload_status(text: Column, parsed: Column) -> Column:
     )
 
 
-def event_to_json(*columns: Column) -> Column:
-    """JSON object of text fields, '' for NULL, as the producer sends an event.
+def event_to_json(names: list[str] | tuple[str, ...]) -> Column:
+    """JSON object of the named columns as text fields, '' for NULL.
 
-    Integers print in decimal and doubles in the shortest text that reads
-    back as the same value.
+    This is how the producer sends an event: integers print in decimal and
+    doubles in the shortest text that reads back as the same value.
     """
-    fields = [F.coalesce(c.cast("string"), F.lit("")) for c in columns]
+    fields = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in names]
     return F.to_json(F.struct(*fields))
 
 

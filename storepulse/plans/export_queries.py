@@ -160,7 +160,7 @@ SQL_VIEW_SQL = "SELECT * FROM shop_events"
 def events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event as the producer's JSON object of text fields."""
     return _events(spark, data_dir).select(
-        event_to_json(*[F.col(c).alias(c) for c in EVENT_COLUMNS]).alias("value")
+        event_to_json(EVENT_COLUMNS).alias("value")
     )
 
 
@@ -168,7 +168,7 @@ def publish_events_frame(events: DataFrame) -> DataFrame:
     """(key, value) messages for events: no key, the JSON object as value."""
     return events.select(
         F.lit(None).cast("binary").alias("key"),
-        event_to_json(*[F.col(c).alias(c) for c in EVENT_COLUMNS]).alias("value"),
+        event_to_json(EVENT_COLUMNS).alias("value"),
     )
 
 

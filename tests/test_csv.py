@@ -111,12 +111,14 @@ def test_odd_lines_match_python_reader(odd_lines):
     assert len(typed) == 8
 
 
-def test_sample_matches_python_reader(spark, sf001):
-    lines = [(r["file_name"], r["line_number"], r["line"]) for r in pq.read_table(f"{sf001}/csv_exports.parquet").to_pylist()]
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_sample_matches_python_reader(spark, data_root, sample):
+    data_dir = f"{data_root}/{sample}"
+    lines = [(r["file_name"], r["line_number"], r["line"]) for r in pq.read_table(f"{data_dir}/csv_exports.parquet").to_pylist()]
     typed, text, round_trip = brute_force(lines)
-    assert _bag(csv_queries.csv_scan_typed(spark, sf001).collect()) == _bag(typed)
-    assert _bag(csv_queries.csv_scan_text(spark, sf001).collect()) == _bag(text)
-    assert _bag(csv_queries.csv_message_round_trip(spark, sf001).collect()) == _bag(round_trip)
+    assert _bag(csv_queries.csv_scan_typed(spark, data_dir).collect()) == _bag(typed)
+    assert _bag(csv_queries.csv_scan_text(spark, data_dir).collect()) == _bag(text)
+    assert _bag(csv_queries.csv_message_round_trip(spark, data_dir).collect()) == _bag(round_trip)
 
 
 def test_producer_messages_use_each_files_header(odd_lines):

@@ -11,6 +11,7 @@ from storepulse.schemas import MESSAGE_SCHEMA
 
 
 def records(spark, values, keys=None, topic="shop-events"):
+    """Topic records made up for the test: one per payload, offsets 0, 1, 2, ..."""
     keys = keys or [None] * len(values)
     rows = [
         (None if k is None else k.encode(), None if v is None else v.encode(), topic, 0, i, None, 0)
@@ -109,3 +110,58 @@ def test_blank_codes_and_top_level(spark):
         ".": "",
         "..": "",
     }
+
+
+def test_events_to_json_reads_back_as_the_row(spark, sf001):
+    import json
+    import math
+
+    from storepulse.plans import export_queries
+
+    rows = spark.read.parquet(f"{sf001}/shop_events.parquet").collect()
+    values = [json.loads(r.value) for r in export_queries.events_to_json(spark, sf001).collect()]
+    assert len(values) == len(rows)
+    want = sorted(
+        tuple("" if r[c] is None else (repr(r[c]) if c == "price" else str(r[c])) for c in r.__fields__) for r in rows
+    )
+    got = []
+    for v in values:
+        assert list(v) == list(rows[0].__fields__)
+        price = v["price"]
+        if price not in ("", "NaN"):
+            price = repr(float(price))
+        elif price == "NaN":
+            price = repr(math.nan)
+        got.append(tuple(price if k == "price" else v[k] for k in v))
+    assert sorted(got) == want
+
+
+def test_strict_parsing_raises_on_the_first_reject(spark):
+    good = records(spark, ['{"event_type":"view"}'])
+    messages.check_no_rejects(good)
+    import pytest
+
+    with pytest.raises(ValueError):
+        messages.check_no_rejects(records(spark, ['{"event_type":"view"}', "{bad"]))
+
+
+def test_kafka_topics_read_from_the_earliest_offset():
+    from storepulse.sources.topics import kafka_topic
+
+    topic = kafka_topic("broker:9092", "shop-events")
+    assert topic.format == "kafka"
+    assert topic.options["subscribe"] == "shop-events"
+    assert topic.options["startingOffsets"] == "earliest"
+    assert topic.options["failOnDataLoss"] == "false"
+
+
+def test_published_events_are_keyless_objects_of_the_nine_columns(spark, sf0001):
+    import json
+
+    from storepulse.plans import jobs
+    from storepulse.schemas import EVENT_COLUMNS
+
+    published = jobs.run_publish_events(spark, sf0001).collect()
+    assert len(published) == spark.read.parquet(f"{sf0001}/shop_events.parquet").count()
+    assert all(r.key is None and list(json.loads(r.value)) == list(EVENT_COLUMNS) for r in published)
+    assert all(isinstance(x, str) for r in published for x in json.loads(r.value).values())

@@ -102,6 +102,7 @@ def test_replay_after_reset_equals_a_first_run(spark, topic_dir, static_records)
 
 def test_live_series_keeps_the_newest_fifteen(spark):
     folder = tempfile.mkdtemp(prefix="storepulse-analytics-")
+    # Twenty count messages made up for the test, one view count each.
     rows = [
         (b"event_type_agg", json.dumps({"view": i}).encode(), "shop-analytics", 0, i, None, 0) for i in range(1, 21)
     ]
