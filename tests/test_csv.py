@@ -146,3 +146,39 @@ def test_raw_csv_files_read_like_the_lines_table(spark, sf0001, tmp_path):
     from_files = read_export_typed(spark, str(tmp_path))
     from_lines = csv_lines.typed_events(spark.read.parquet(f"{sf0001}/csv_exports.parquet"))
     assert _bag(from_files.collect()) == _bag(from_lines.collect())
+
+
+def test_brand_report_job_equals_report_of_typed_scan(spark, sf001):
+    from storepulse.operators.brands import brand_report
+    from storepulse.plans import jobs
+
+    import contextlib
+    import io
+
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        stored = jobs.run_brand_report_job(spark, sf001)
+    assert "view_count" in printed.getvalue() and "root" in printed.getvalue()
+    want = brand_report(csv_queries.csv_scan_typed(spark, sf001))
+    assert _bag(stored.collect()) == _bag(want.collect())
+
+
+def test_replay_producer_sends_one_message_per_line(spark, sf001):
+    import json
+
+    from storepulse.plans import jobs
+
+    lines = [(r["file_name"], r["line_number"], r["line"]) for r in pq.read_table(f"{sf001}/csv_exports.parquet").to_pylist()]
+    files = collections.defaultdict(list)
+    for file_name, n, line in lines:
+        files[file_name].append((n, line))
+    want = []
+    for rows in files.values():
+        rows.sort()
+        header = _parse(re.sub("^﻿", "", re.sub("\r$", "", rows[0][1])))
+        for _, line in rows[1:]:
+            s = re.sub("\r$", "", line)
+            if s:
+                f = _parse(s)
+                want.append(tuple(sorted({h: (f[i] if i < len(f) else "") for i, h in enumerate(header)}.items())))
+    got = [tuple(sorted(json.loads(r.value).items())) for r in jobs.run_event_replay_producer_job(spark, sf001).collect()]
+    assert collections.Counter(got) == collections.Counter(want)
