@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import to_long, to_price
 from storepulse.functions.payloads import (
     ACCEPTED,
-    NO_EVENT_TYPE,
-    UNPARSABLE,
+    event_to_json,
     parse_event_payload,
     payload_status,
 )
+from storepulse.functions.times import interval_end
 from storepulse.schemas import EVENT_COLUMNS, INTEGER_COLUMNS, RECORD_KEY
 from storepulse.sources.topics import distinct_records
 
@@ -107,19 +107,9 @@ def message_events(records: DataFrame) -> DataFrame:
     return rows.withColumn("brand", F.nullif(F.col("brand"), F.lit("")))
 
 
-__all__ = [
-    "ACCEPTED",
-    "NO_EVENT_TYPE",
-    "UNPARSABLE",
-    "accepted_records",
-    "check_no_rejects",
-    "decode_messages",
-    "message_events",
-    "parse_events",
-    "parsed_records",
-    "rejected_records",
-    "typed_payload",
-]
+def event_messages(events: DataFrame) -> DataFrame:
+    """(key, value) messages for event rows: no key, the producer's JSON object as value."""
+    return events.select(F.lit(None).cast("binary").alias("key"), event_to_json(EVENT_COLUMNS).alias("value"))
 
 
 def record_type_counts(records: DataFrame, seconds: int = 2, delay: str = "10 minutes") -> DataFrame:
@@ -128,8 +118,6 @@ def record_type_counts(records: DataFrame, seconds: int = 2, delay: str = "10 mi
     A record's batch is the interval of ``seconds`` holding its timestamp;
     batch_time is the interval end.
     """
-    from storepulse.functions.times import interval_end
-
     rows = accepted_records(records, ["event_type"], delay)
     return (
         rows.withColumn("batch_time", interval_end(F.col("timestamp"), seconds))

@@ -164,14 +164,6 @@ def events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_events_frame(events: DataFrame) -> DataFrame:
-    """(key, value) messages for events: no key, the JSON object as value."""
-    return events.select(
-        F.lit(None).cast("binary").alias("key"),
-        event_to_json(EVENT_COLUMNS).alias("value"),
-    )
-
-
 # --- counts per interval and totals ----------------------------------------
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import brands, cells
+from storepulse.operators.messages import event_messages
 from storepulse.operators.ranking import top_n_per_group
 from storepulse.schemas import EVENT_TOPIC, REPORT_EVENT_TYPES, TOP_BRANDS
 from storepulse.session import fresh_dir
@@ -86,9 +87,7 @@ def run_event_replay_producer_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def publish_events_job(spark: SparkSession, events: DataFrame, topic: Topic) -> None:
     """Publish every event row as one keyless JSON message of text fields."""
-    from storepulse.plans.export_queries import publish_events_frame
-
-    write_messages(publish_events_frame(events), topic, EVENT_TOPIC)
+    write_messages(event_messages(events), topic, EVENT_TOPIC)
 
 
 def run_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:

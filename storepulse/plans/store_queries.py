@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import brands, cells, series
-from storepulse.schemas import REPORT_METRICS, SERIES_LENGTH
+from storepulse.schemas import SERIES_LENGTH
 from storepulse.sinks.tables import read_report, replace_table
 from storepulse.session import fresh_dir
 from storepulse.sources.tables import read_table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.payloads import parse_counts as parse_counts_col
 from storepulse.functions.times import row_key
 from storepulse.operators import brands, cells, filters, messages, series
-from storepulse.schemas import RECORD_KEY, SERIES_LENGTH
+from storepulse.schemas import SERIES_LENGTH
 from storepulse.sources.tables import read_table
 from storepulse.sources.topics import distinct_records
 

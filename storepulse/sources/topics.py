@@ -77,7 +77,16 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
     return reader.load(topic.path) if topic.path else reader.load()
 
 
-def distinct_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def may_hold_copies(topic: Topic) -> bool:
+    """Whether a topic can deliver one (topic, partition, offset) twice.
+
+    A broker assigns each offset once; landed copies of a topic can repeat a
+    record when a connector retried a write.
+    """
+    return topic.format != "kafka"
+
+
+def distinct_records(records: DataFrame, delay: str = "10 minutes", copies: bool = True) -> DataFrame:
     """Drop identical copies of a record, keeping one per (topic, partition, offset).
 
     Copies of a record are identical rows, so on a static frame a hash
@@ -85,8 +94,11 @@ def distinct_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame
     aggregate and map-side combining. On a stream the copies are matched by
     record key within a watermark on the record timestamp, so the state kept
     for matching stays bounded; copies carry the same timestamp, so the delay
-    only has to cover how far apart they arrive.
+    only has to cover how far apart they arrive. With ``copies=False`` (a
+    broker subscription) a stream only gets the watermark and keeps no
+    matching state.
     """
     if records.isStreaming:
-        return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    return records.distinct()
+        marked = records.withWatermark("timestamp", delay)
+        return marked.dropDuplicatesWithinWatermark(list(RECORD_KEY)) if copies else marked
+    return records.distinct() if copies else records

@@ -32,7 +32,7 @@ from storepulse.operators.sizing import small_values
 from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS
 from storepulse.session import state_partitions
 from storepulse.sinks.topics import write_messages
-from storepulse.sources.topics import Topic, distinct_records, read_topic, read_topic_stream
+from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic, read_topic_stream
 from storepulse.streaming import state
 
 TYPE = "type"
@@ -147,7 +147,7 @@ class EventCountsJob:
     # --- the streams ----------------------------------------------------
     def parsed_stream(self) -> DataFrame:
         records = read_topic_stream(self.spark, self.source, self.max_files_per_trigger)
-        return parsed_records(distinct_records(records, self.delay))
+        return parsed_records(distinct_records(records, self.delay, may_hold_copies(self.source)))
 
     def start(self, trigger: dict | None = None):
         """Start the count and quarantine queries; returns both query handles.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.schemas import MESSAGE_SCHEMA
 from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, distinct_records, read_topic_stream
+from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic_stream
 
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -28,7 +28,7 @@ def land_topic(
     partitions: int | None = None,
 ):
     """Start a query appending the topic's distinct records to ``table_path``."""
-    records = distinct_records(read_topic_stream(spark, source, max_files_per_trigger), delay)
+    records = distinct_records(read_topic_stream(spark, source, max_files_per_trigger), delay, may_hold_copies(source))
     with state_partitions(spark, partitions):
         return (
             records.select(*LANDED_COLUMNS)

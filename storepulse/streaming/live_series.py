@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from storepulse.operators.series import latest_points, series_points
 from storepulse.schemas import AGGREGATE_KEY, SERIES_LENGTH
 from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, read_topic_stream
+from storepulse.sources.topics import Topic, may_hold_copies, read_topic_stream
 
 POINT_SCHEMA = T.StructType(
     [
@@ -40,7 +40,7 @@ def start_live_series(
     partitions: int | None = None,
 ):
     """Start a query appending one point per count message to ``series_path``."""
-    points = series_points(read_topic_stream(spark, source), key, delay)
+    points = series_points(read_topic_stream(spark, source), key, delay, may_hold_copies(source))
     with state_partitions(spark, partitions):
         return (
             points.writeStream.format("parquet")

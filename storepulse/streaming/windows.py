@@ -21,7 +21,7 @@ from storepulse.functions.times import parse_event_time
 from storepulse.operators.messages import parsed_records
 from storepulse.schemas import BATCH_SECONDS, RECORD_KEY
 from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, distinct_records, read_topic_stream
+from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic_stream
 from storepulse.streaming import state
 
 WINDOW_COUNT_SCHEMA = T.StructType(
@@ -33,9 +33,9 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def timed_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def timed_records(records: DataFrame, delay: str = "10 minutes", copies: bool = True) -> DataFrame:
     """Accepted records with event_ts, the payload's event_time as a timestamp."""
-    parsed = parsed_records(distinct_records(records, delay))
+    parsed = parsed_records(distinct_records(records, delay, copies))
     return (
         parsed.where(F.col("status") == ACCEPTED)
         .select("event_type", parse_event_time(F.col("event_time")).alias("event_ts"))
@@ -62,7 +62,7 @@ def start_tumbling_counts(
     partitions: int | None = None,
 ):
     """Start a query keeping per-window counts as versioned cells at ``counts_path``."""
-    counts = window_counts(timed_records(read_topic_stream(spark, source), delay), seconds)
+    counts = window_counts(timed_records(read_topic_stream(spark, source), delay, may_hold_copies(source)), seconds)
 
     def sink(updates: DataFrame, epoch: int) -> None:
         rows = updates.select(
@@ -108,8 +108,9 @@ def start_watermarked_counts(
         .select(*RECORD_KEY, "event_type", parse_event_time(F.col("event_time")).alias("event_ts"))
         .where(F.col("event_ts").isNotNull())
         .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
     )
+    if may_hold_copies(source):
+        timed = timed.dropDuplicatesWithinWatermark(list(RECORD_KEY))
     with state_partitions(spark, partitions):
         return (
             window_counts(timed, seconds)
