@@ -66,3 +66,27 @@ def test_count_json_round_trip(spark, counts):
     assert json.loads(text) == counts and list(json.loads(text)) == sorted(counts)
     back = spark.createDataFrame([(text,)], "v string").select(parse_counts(F.col("v")).alias("c")).first().c
     assert back == counts
+
+
+field_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=8)
+
+
+@SETTINGS
+@given(rows=st.lists(st.lists(field_text, min_size=9, max_size=9), min_size=1, max_size=8))
+def test_csv_lines_round_trip_through_the_text_scan(spark, rows):
+    import csv
+    import io
+
+    from storepulse.schemas import EVENT_COLUMNS
+    from storepulse.sources import csv_lines
+
+    def line(fields):
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        return out.getvalue()
+
+    lines = [("f.csv", 1, ",".join(EVENT_COLUMNS))] + [("f.csv", i + 2, line(r)) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    got = sorted(tuple(r) for r in csv_lines.text_events(df).collect())
+    kept = [r for r in rows if line(r) != ""]
+    assert got == sorted(tuple(r) for r in kept)

@@ -139,3 +139,22 @@ def test_landing_keeps_every_distinct_record(spark, topic_dir, static_records):
 def test_registered_stream_query_equals_batch_count(spark, sf0001, static_records):
     got = stream_queries.micro_batch_counts(spark, sf0001)
     assert bag(got.collect()) == bag(messages.record_type_counts(static_records).collect())
+
+
+def test_resume_picks_up_records_that_arrived_after_a_stop(spark, sf0001, static_records):
+    folder = tempfile.mkdtemp(prefix="storepulse-topic-")
+    staged = stage(f"{sf0001}/event_messages.parquet", 3)
+    parts = sorted(os.listdir(staged))
+    for name in parts[:2]:
+        os.link(os.path.join(staged, name), os.path.join(folder, name))
+    first = new_job(spark, folder)
+    first.run_available()
+    partial = first.history().agg(F.sum("event_count")).first()[0]
+    os.link(os.path.join(staged, parts[2]), os.path.join(folder, parts[2]))
+    resumed = EventCountsJob(
+        spark, first.source, first.root, analytics=first.analytics, console=False, max_files_per_trigger=1
+    )
+    resumed.run_available()
+    want = messages.record_type_counts(static_records)
+    assert bag(resumed.history().collect()) == bag(want.collect())
+    assert resumed.history().agg(F.sum("event_count")).first()[0] > partial
