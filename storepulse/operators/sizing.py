@@ -27,9 +27,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def small_values(df: DataFrame, column: str, max_rows: int) -> list | None:
     """Distinct values of a small column as a Python list, or None past the bound.
 
-    Used to push a short list of keys into a scan as an IN filter.
+    At most ``max_rows + 1`` values ever reach the driver. Used to push a
+    short list of keys into a scan as an IN filter.
     """
-    values = df.select(column).distinct()
-    if row_count_at_most(values, max_rows) is None:
-        return None
-    return [r[0] for r in values.collect()]
+    rows = df.select(column).distinct().limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else [r[0] for r in rows]

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import brands, cells
+from storepulse.functions.payloads import ACCEPTED
+from storepulse.operators import brands, cells, messages
 from storepulse.operators.messages import event_messages
 from storepulse.operators.ranking import top_n_per_group
-from storepulse.schemas import EVENT_TOPIC, REPORT_EVENT_TYPES, TOP_BRANDS
+from storepulse.schemas import EVENT_COLUMNS, EVENT_TOPIC, RECORD_KEY, REPORT_EVENT_TYPES, TOP_BRANDS
 from storepulse.session import fresh_dir
 from storepulse.sinks.tables import read_report, replace_table
 from storepulse.sinks.topics import write_messages
 from storepulse.sources import csv_lines
 from storepulse.sources.tables import read_table, table_path
-from storepulse.sources.topics import Topic, landed_topic, read_topic
+from storepulse.sources.topics import Topic, distinct_records, landed_topic, read_topic
 
 
 def read_export_typed(spark: SparkSession, export_path: str) -> DataFrame:
@@ -97,6 +98,48 @@ def run_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, topic).select("key", F.col("value").cast("string").alias("value"))
 
 
+def parse_topic_job(spark: SparkSession, records: DataFrame, out_path: str, strict: bool = False):
+    """Parse event-topic records once into typed events and a quarantine of rejects.
+
+    Each distinct record is parsed once; accepted and rejected records are
+    written as the two status partitions of one table at ``out_path``, so a
+    reject never stops the job. Returns (events, rejects) read from it. With
+    ``strict`` the job raises on the first rejected record instead.
+    """
+    parsed = messages.parsed_records(records)
+    ok = F.col("status") == ACCEPTED
+    rows = parsed.select(
+        *RECORD_KEY,
+        "status",
+        F.when(~ok, F.col("value_text")).alias("value"),
+        *[F.when(ok, F.col(c)).alias(c) for c in EVENT_COLUMNS],
+    )
+    distinct_records(rows).write.mode("overwrite").partitionBy("status").parquet(out_path)
+    table = spark.read.parquet(out_path)
+    rejects = table.where(F.col("status") != ACCEPTED).select(
+        *RECORD_KEY, F.col("status").alias("reason"), "value"
+    )
+    if strict:
+        first = rejects.limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"rejected record {r.topic}/{r.partition}/{r.offset}: {r.reason}")
+    events = messages.typed_payload(table.where(F.col("status") == ACCEPTED).select(*RECORD_KEY, *EVENT_COLUMNS))
+    return events, rejects
+
+
+def run_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the data folder's event topic; rejects go to a fresh quarantine."""
+    events, _ = parse_topic_job(spark, read_table(spark, data_dir, "event_messages"), fresh_dir(spark, "parsed_topic"))
+    return events
+
+
+def run_event_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the data folder's event topic: records that cannot be counted."""
+    _, rejects = parse_topic_job(spark, read_table(spark, data_dir, "event_messages"), fresh_dir(spark, "parsed_topic"))
+    return rejects
+
+
 def brand_watchlist_job(spark: SparkSession, cells_df: DataFrame, watchlist: DataFrame, strict: bool = False):
     """The dashboard's brand panel and its bar-chart series from the stored report.
 
