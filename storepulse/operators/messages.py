@@ -37,7 +37,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     # The payload is parsed inside a generator: filters on its fields stay
-    # above it, so each payload is parsed once instead of once per reference.
+    # above it, so each payload is parsed once instead of once per use.
     parsed = F.explode(F.array(parse_event_payload(text)))
     return records.select(
         *RECORD_KEY,
