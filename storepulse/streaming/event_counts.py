@@ -76,6 +76,16 @@ def preview(type_counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return ranked.drop("_n")
 
 
+def landed_offset(batch_time, epoch: int):
+    """Offset of a count message on a landed topic: batch time, then micro-batch.
+
+    Offsets rise with batch time; a later correction of a batch gets a larger
+    offset than the message it corrects, and a retried micro-batch writes the
+    very same offsets again, so its messages are copies that readers drop.
+    """
+    return (F.unix_millis(batch_time) * F.lit(1 << 20) + F.lit(int(epoch) % (1 << 20))).alias("offset")
+
+
 def aggregate_messages(type_counts: DataFrame) -> DataFrame:
     """One analytics message per batch: key event_type_agg, sorted JSON counts, batch time."""
     packed = pack_counts(type_counts)
@@ -198,7 +208,7 @@ class EventCountsJob:
         self._notify("console", epoch)
         if self.analytics is not None:
             msgs = aggregate_messages(self._whole_batches(types, epoch, counts_path)).select(
-                "key", "value", "timestamp", F.lit(0).alias("partition"), F.lit(int(epoch)).cast("bigint").alias("offset")
+                "key", "value", "timestamp", F.lit(0).alias("partition"), landed_offset(F.col("timestamp"), epoch)
             )
             write_messages(msgs, self.analytics, ANALYTICS_TOPIC)
         self._notify("publish", epoch)

@@ -158,3 +158,16 @@ def test_resume_picks_up_records_that_arrived_after_a_stop(spark, sf0001, static
     want = messages.record_type_counts(static_records)
     assert bag(resumed.history().collect()) == bag(want.collect())
     assert resumed.history().agg(F.sum("event_count")).first()[0] > partial
+
+
+def test_live_series_over_the_jobs_own_analytics_topic(spark, topic_dir):
+    job = new_job(spark, topic_dir)
+    job.run_available()
+    sent = job.spark.read.parquet(job.analytics.path)
+    distinct_offsets = sent.select("partition", "offset").distinct().count()
+    assert distinct_offsets == sent.count()
+    out = tempfile.mkdtemp(prefix="storepulse-series-")
+    live_series.start_live_series(
+        spark, job.analytics, f"{out}/series", f"{out}/ck", {"availableNow": True}
+    ).awaitTermination()
+    assert live_series.read_series(spark, f"{out}/series").count() == distinct_offsets
