@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.activity import pack_counts
-from storepulse.plans.topic_queries import RECORD_TYPE_COUNTS_SQL
+from storepulse.plans.export_queries import BLANK_CLASS_SQL
+from storepulse.plans.topic_queries import (
+    EVENT_RECORDS_SQL,
+    LATEST_POINTS_SQL,
+    POINTS_SQL,
+    RECORD_TYPE_COUNTS_SQL,
+)
 from storepulse.session import fresh_dir
 from storepulse.sources.topics import landed_topic
 from storepulse.streaming import landing, live_series as live, windows
@@ -164,6 +170,59 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, seconds: int =
 
 
 
-# The job's history equals the batch count of accepted records per 2-second
-# batch of arrival.
+# The job's results equal batch computations over the same topics: accepted
+# event records counted per 2-second batch of arrival, and so on.
 MICRO_BATCH_COUNTS_SQL = RECORD_TYPE_COUNTS_SQL
+STREAM_REPLAY_SQL = RECORD_TYPE_COUNTS_SQL
+COUNT_HISTORY_SINK_SQL = f"""
+SELECT batch_time, map_from_entries(list((event_type, event_count))) AS counts
+FROM ({RECORD_TYPE_COUNTS_SQL}) GROUP BY batch_time
+"""
+STREAM_RESUME_AFTER_STOP_SQL = COUNT_HISTORY_SINK_SQL
+STREAM_EVENT_COUNTS_JOB_SQL = f"""
+SELECT batch_time, CAST(epoch_ms(batch_time) AS VARCHAR) || ' ms' AS row_key, counts
+FROM ({COUNT_HISTORY_SINK_SQL})
+"""
+SKIP_EMPTY_BATCHES_SQL = f"""
+SELECT batch_time, CAST(sum(event_count) AS BIGINT) AS event_count FROM ({RECORD_TYPE_COUNTS_SQL}) GROUP BY batch_time
+"""
+CONSOLE_PREVIEW_SQL = f"""
+SELECT batch_time, event_type, event_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_time ORDER BY event_type) AS n FROM ({RECORD_TYPE_COUNTS_SQL}))
+WHERE n <= 10
+"""
+STREAM_FAN_OUT_SQL = f"""
+WITH a AS (
+  SELECT "timestamp", event_type,
+         CASE json_type(v, '$.category_code') WHEN 'VARCHAR' THEN json_extract_string(v, '$.category_code')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(v, '$.category_code') AS VARCHAR) END AS code
+  FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NOT NULL),
+b AS (
+  SELECT make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000) AS batch_time, event_type, code FROM a)
+SELECT batch_time, 'type' AS kind, event_type AS name, count(*) AS event_count FROM b GROUP BY ALL
+UNION ALL
+SELECT batch_time, 'category', split_part(code, '.', 1), count(*) FROM b
+WHERE event_type = 'view' AND regexp_matches(code, '{BLANK_CLASS_SQL}') GROUP BY ALL
+"""
+LANDED_EVENTS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM event_messages
+"""
+EVENT_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL
+AGGREGATE_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL.replace("event_messages", "agg_messages")
+LIVE_SERIES_SQL = POINTS_SQL
+LIVE_SERIES_JOB_SQL = LATEST_POINTS_SQL
+TUMBLING_WINDOW_COUNTS_SQL = f"""
+WITH a AS (
+  SELECT event_type, json_extract_string(v, '$.event_time') AS event_time
+  FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NOT NULL AND json_type(v, '$.event_time') = 'VARCHAR'),
+t AS (
+  SELECT event_type,
+         CASE WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}} UTC')
+                   THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')
+              WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}Z')
+                   THEN try_strptime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') END AS ts
+  FROM a)
+SELECT make_timestamp((epoch_us(ts) // 2000000 + 1) * 2000000) AS window_end, event_type, count(*) AS event_count
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
