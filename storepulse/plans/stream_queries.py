@@ -212,7 +212,7 @@ EVENT_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL
 AGGREGATE_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL.replace("event_messages", "agg_messages")
 LIVE_SERIES_SQL = POINTS_SQL
 LIVE_SERIES_JOB_SQL = LATEST_POINTS_SQL
-TUMBLING_WINDOW_COUNTS_SQL = f"""
+TUMBLING_WINDOW_COUNTS_SQL = rf"""
 WITH a AS (
   SELECT event_type, json_extract_string(v, '$.event_time') AS event_time
   FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NOT NULL AND json_type(v, '$.event_time') = 'VARCHAR'),
