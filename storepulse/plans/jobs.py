@@ -1,4 +1,5 @@
-"""Batch jobs with side effects: the brand report, the replay producer, the brand panel.
+"""Batch jobs with side effects: the brand report, the replay producer, the
+topic parser with its quarantine, and the brand panel.
 
 Each job takes its input and output locations as arguments. Stored tables
 are Parquet folders on shared storage; topics are Kafka or landed Parquet

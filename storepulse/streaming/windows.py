@@ -60,9 +60,11 @@ def start_tumbling_counts(
     trigger: dict | None = None,
     delay: str = "10 minutes",
     partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start a query keeping per-window counts as versioned cells at ``counts_path``."""
-    counts = window_counts(timed_records(read_topic_stream(spark, source), delay, may_hold_copies(source)), seconds)
+    records = read_topic_stream(spark, source, max_files_per_trigger)
+    counts = window_counts(timed_records(records, delay, may_hold_copies(source)), seconds)
 
     def sink(updates: DataFrame, epoch: int) -> None:
         rows = updates.select(
@@ -94,15 +96,18 @@ def start_watermarked_counts(
     lateness: str = "1 minute",
     trigger: dict | None = None,
     partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start a query appending each window's final counts once the watermark passes it.
 
     Records whose event time is more than ``lateness`` behind the newest one
     seen are dropped; the window state is released as windows close. Copies
     of a record share its event time, so they are matched within the same
-    watermark.
+    watermark. Because copy matching runs before the count, Spark judges
+    lateness against the watermark of the previous micro-batch: a record is
+    dropped once the watermark has passed it for a whole micro-batch.
     """
-    parsed = parsed_records(read_topic_stream(spark, source))
+    parsed = parsed_records(read_topic_stream(spark, source, max_files_per_trigger))
     timed = (
         parsed.where(F.col("status") == ACCEPTED)
         .select(*RECORD_KEY, "event_type", parse_event_time(F.col("event_time")).alias("event_ts"))

@@ -171,3 +171,33 @@ def test_live_series_over_the_jobs_own_analytics_topic(spark, topic_dir):
         spark, job.analytics, f"{out}/series", f"{out}/ck", {"availableNow": True}
     ).awaitTermination()
     assert live_series.read_series(spark, f"{out}/series").count() == distinct_offsets
+
+
+def test_watermark_finalises_windows_and_drops_late_records(spark):
+    folder = tempfile.mkdtemp(prefix="storepulse-late-")
+
+    def batch(name, seconds, mtime):
+        # Made-up view events at the given second offsets, one record each.
+        rows = [
+            (None, json.dumps({"event_type": "view", "event_time": f"2026-09-01 00:{s // 60:02d}:{s % 60:02d} UTC"}).encode(),
+             "shop-events", 0, 1000 * mtime + i, None, 0)
+            for i, s in enumerate(seconds)
+        ]
+        df = spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp())
+        path = os.path.join(folder, name)
+        df.toPandas().to_parquet(path)
+        os.utime(path, (mtime, mtime))
+
+    batch("a.parquet", [0, 1, 2, 3, 100], 1_000_000)
+    batch("b.parquet", [150], 1_000_001)
+    batch("c.parquet", [5, 200], 1_000_002)
+    out = tempfile.mkdtemp(prefix="storepulse-wm-")
+    windows.start_watermarked_counts(
+        spark, landed_topic(folder), f"{out}/counts", f"{out}/ck", 2, "10 seconds",
+        {"availableNow": True}, max_files_per_trigger=1,
+    ).awaitTermination()
+    got = {(r.window_end.second + 60 * r.window_end.minute, r.event_count) for r in windows.read_window_counts(spark, f"{out}/counts").collect()}
+    # Windows ending by 190 s are final and emitted once; [200, 202) is still
+    # open. The record at 5 s arrived after the watermark had passed 90 s, so
+    # it is dropped and [4, 6) never appears.
+    assert got == {(2, 2), (4, 2), (102, 1), (152, 1)}
