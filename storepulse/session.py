@@ -66,7 +66,8 @@ def state_partitions(spark: SparkSession, n: int | None):
     recorded in the checkpoint) and adaptive execution does not resize it,
     so streams are started with an explicit count, typically the cluster's
     core count. The session's own setting is restored on exit; ``None``
-    keeps the session's setting.
+    keeps the session's setting. Streams sharing one session should be
+    started from one thread.
     """
     if n is None:
         yield
