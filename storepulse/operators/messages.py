@@ -59,7 +59,10 @@ def accepted_records(records: DataFrame, columns: list[str], delay: str = "10 mi
     Payloads are parsed before copies are dropped, so only the few columns a
     job needs cross the shuffle instead of the raw JSON.
     """
-    keep = [c for c in dict.fromkeys([*RECORD_KEY, "timestamp", *columns])]
+    # A stream keeps the record timestamp for its watermark; a static frame
+    # reads it only when a job asks for it.
+    stamp = ["timestamp"] if records.isStreaming else []
+    keep = list(dict.fromkeys([*RECORD_KEY, *stamp, *columns]))
     rows = parsed_records(records).where(F.col("status") == ACCEPTED).select(*keep)
     return distinct_records(rows, delay)
 
@@ -85,10 +88,11 @@ def parse_events(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Records that cannot be counted, with the reason, one per record position."""
+    stamp = ["timestamp"] if records.isStreaming else []
     rows = (
         parsed_records(records)
         .where(F.col("status") != ACCEPTED)
-        .select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), F.col("value_text").alias("value"))
+        .select(*RECORD_KEY, *stamp, F.col("status").alias("reason"), F.col("value_text").alias("value"))
     )
     return distinct_records(rows, delay).select(*RECORD_KEY, "reason", "value")
 
@@ -118,7 +122,7 @@ def record_type_counts(records: DataFrame, seconds: int = 2, delay: str = "10 mi
     A record's batch is the interval of ``seconds`` holding its timestamp;
     batch_time is the interval end.
     """
-    rows = accepted_records(records, ["event_type"], delay)
+    rows = accepted_records(records, ["timestamp", "event_type"], delay)
     return (
         rows.withColumn("batch_time", interval_end(F.col("timestamp"), seconds))
         .groupBy("batch_time", "event_type")
