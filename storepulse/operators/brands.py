@@ -33,6 +33,15 @@ def purchases_per_brand(events: DataFrame) -> DataFrame:
     return brand_counts(events, "purchase")
 
 
+def show_ranked(counts: DataFrame, metric: str, n: int = TOP_BRANDS) -> None:
+    """Print the first ``n`` brands by ``metric``, most first; ties by brand, NULL last.
+
+    Spark keeps the top ``n`` per task and merges them, so only n rows per
+    task reach the driver.
+    """
+    counts.orderBy(F.col(metric).desc(), F.col("brand").asc_nulls_last()).show(n, truncate=False)
+
+
 def brand_report(events: DataFrame, types: tuple = REPORT_EVENT_TYPES) -> DataFrame:
     """One row per non-NULL brand with its view, cart and purchase counts.
 

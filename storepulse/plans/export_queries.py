@@ -20,8 +20,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-brand counts -------------------------------------------------------
 
 def views_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per brand; NULL brand is its own group."""
-    return brands.views_per_brand(_events(spark, data_dir))
+    """Views per brand; NULL brand is its own group. The top brands are printed, most first."""
+    counts = brands.views_per_brand(_events(spark, data_dir))
+    brands.show_ranked(counts, "view_count")
+    return counts
 
 
 def carts_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
