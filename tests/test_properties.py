@@ -90,3 +90,18 @@ def test_csv_lines_round_trip_through_the_text_scan(spark, rows):
     got = sorted(tuple(r) for r in csv_lines.text_events(df).collect())
     kept = [r for r in rows if line(r) != ""]
     assert got == sorted(tuple(r) for r in kept)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(min_value=0, max_value=5), st.text(max_size=3)), max_size=60, unique_by=lambda r: r[1]),
+    parts=st.integers(min_value=1, max_value=6),
+)
+def test_distributed_ranking_matches_a_sort(spark, rows, parts):
+    from storepulse.operators.ranking import global_row_number
+
+    df = spark.createDataFrame(rows, "n int, brand string").repartition(parts)
+    ranked = global_row_number(df, [F.col("n").desc(), F.col("brand").asc_nulls_last()])
+    got = sorted((r["rank"], r.n, r.brand) for r in ranked.collect())
+    want = sorted(rows, key=lambda r: (-r[0], r[1].encode("utf-8")))
+    assert got == [(i + 1, n, b) for i, (n, b) in enumerate(want)]
