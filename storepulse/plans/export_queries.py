@@ -215,7 +215,7 @@ CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC
      WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
           THEN try_strptime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') END
 """
-INTERVAL_END_SQL = "make_timestamp((epoch_us({ts}) // {us} + 1) * {us})"
+INTERVAL_END_SQL = "timezone('UTC', make_timestamp((epoch_us({ts}) // {us} + 1) * {us}))"
 
 TIMED_EVENTS_SQL = f"""
 SELECT *, {INTERVAL_END_SQL.format(ts='ts', us='{us}')} AS batch_time

@@ -112,7 +112,7 @@ WITH c AS (
   SELECT row_key, qualifier, arg_max(value, ts_millis) AS value
   FROM store_cells WHERE table_name = 'activity' AND family = 'events'
   GROUP BY row_key, qualifier)
-SELECT make_timestamp(TRY_CAST(regexp_extract(row_key, '^([0-9]+) ms$', 1) AS BIGINT) * 1000) AS batch_time,
+SELECT timezone('UTC', make_timestamp(TRY_CAST(regexp_extract(row_key, '^([0-9]+) ms$', 1) AS BIGINT) * 1000)) AS batch_time,
        qualifier AS event_type,
        TRY_CAST(trim(value, E' \t\n\r\f\x0B') AS BIGINT) AS event_count
 FROM c

@@ -198,7 +198,7 @@ WITH a AS (
               WHEN 'NULL' THEN NULL ELSE CAST(json_extract(v, '$.category_code') AS VARCHAR) END AS code
   FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NOT NULL),
 b AS (
-  SELECT make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000) AS batch_time, event_type, code FROM a)
+  SELECT timezone('UTC', make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000)) AS batch_time, event_type, code FROM a)
 SELECT batch_time, 'type' AS kind, event_type AS name, count(*) AS event_count FROM b GROUP BY ALL
 UNION ALL
 SELECT batch_time, 'category', split_part(code, '.', 1), count(*) FROM b
@@ -223,6 +223,6 @@ t AS (
               WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}Z')
                    THEN try_strptime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') END AS ts
   FROM a)
-SELECT make_timestamp((epoch_us(ts) // 2000000 + 1) * 2000000) AS window_end, event_type, count(*) AS event_count
+SELECT timezone('UTC', make_timestamp((epoch_us(ts) // 2000000 + 1) * 2000000)) AS window_end, event_type, count(*) AS event_count
 FROM t WHERE ts IS NOT NULL GROUP BY ALL
 """

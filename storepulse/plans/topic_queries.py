@@ -144,7 +144,7 @@ SELECT topic, "partition", "offset",
 FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NULL
 """
 RECORD_TYPE_COUNTS_SQL = f"""
-SELECT make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000) AS batch_time, event_type, count(*) AS event_count
+SELECT timezone('UTC', make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000)) AS batch_time, event_type, count(*) AS event_count
 FROM ({EVENT_RECORDS_SQL}) WHERE event_type IS NOT NULL GROUP BY ALL
 """
 BATCH_ROW_KEY_SQL = f"""
