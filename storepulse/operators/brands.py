@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.filters import filter_event_type
 from storepulse.operators.ranking import global_row_number, top_n_per_group
 from storepulse.operators.sizing import broadcast_if_small, small_values
-from storepulse.schemas import REPORT_EVENT_TYPES, REPORT_METRICS, TOP_BRANDS
+from storepulse.schemas import DEFAULT_WATCHLIST, REPORT_EVENT_TYPES, REPORT_METRICS, TOP_BRANDS
 
 
 def brand_counts(events: DataFrame, event_type: str, metric: str | None = None) -> DataFrame:
@@ -80,6 +80,11 @@ def top_brands(events: DataFrame, n: int = TOP_BRANDS, types: tuple = REPORT_EVE
     return top_n_per_group(counts, "metric", order, n).select("metric", "rank", "brand", "event_count")
 
 
+def default_watchlist(spark: SparkSession, names: tuple = DEFAULT_WATCHLIST) -> DataFrame:
+    """The dashboard's watchlist as (position, brand), positions from 1."""
+    return spark.createDataFrame(list(enumerate(names, start=1)), "position int, brand string")
+
+
 def watched_report(
     watchlist: DataFrame,
     report: DataFrame,

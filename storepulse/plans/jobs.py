@@ -141,12 +141,17 @@ def run_event_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
-def brand_watchlist_job(spark: SparkSession, cells_df: DataFrame, watchlist: DataFrame, strict: bool = False):
+def brand_watchlist_job(
+    spark: SparkSession, cells_df: DataFrame, watchlist: DataFrame | None = None, strict: bool = False
+):
     """The dashboard's brand panel and its bar-chart series from the stored report.
 
-    Only the report family of the brand-metrics table is read. Returns
+    Only the report family of the brand-metrics table is read. Without a
+    watchlist the dashboard's default ten brands are shown. Returns
     (panel, series); with ``strict`` a missing watched brand or metric raises.
     """
+    if watchlist is None:
+        watchlist = brands.default_watchlist(spark)
     report = cells.cells_to_report(cells_df)
     panel = brands.watched_report(watchlist, report, strict=strict)
     return panel, brands.brand_metric_series(panel)

@@ -50,18 +50,6 @@ MESSAGE_SCHEMA = T.StructType(
 # The columns that identify one record of a topic.
 RECORD_KEY = ("topic", "partition", "offset")
 
-# One version of one cell of the wide-column store.
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_key", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("qualifier", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("ts_millis", T.LongType()),
-    ]
-)
-
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("brand", T.StringType()),

@@ -42,3 +42,11 @@ def test_upsert_writes_the_merged_report(spark, sf0001, tmp_path):
     views = brands.views_per_brand(spark.read.parquet(f"{sf0001}/shop_events.parquet")).where("brand IS NOT NULL")
     got = {r.brand: r.view_count for r in merged.collect()}
     assert all(got[r.brand] == r.view_count for r in views.collect())
+
+
+def test_default_watchlist_panel(spark, sf0001):
+    cells = spark.read.parquet(f"{sf0001}/store_cells.parquet")
+    panel, _ = jobs.brand_watchlist_job(spark, cells)
+    rows = panel.orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 11))
+    assert rows[0].brand == "samsung" and rows[-1].brand == "intel"
