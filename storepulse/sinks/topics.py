@@ -11,11 +11,11 @@ from storepulse.sources.topics import Topic
 def write_messages(messages: DataFrame, topic: Topic, topic_name: str | None = None) -> None:
     """Append messages (key, value[, timestamp]) to a topic.
 
-    On Kafka the message goes to the topic the ``Topic`` names (``topic_name``
-    when it names none) and the broker assigns offsets and times; a landed
-    topic records ``topic_name`` and keeps the
-    given timestamp, partition and offset (the writer's sequence, when the
-    frame has them) so a rerun writes the same records.
+    On Kafka the messages go to the topic the ``Topic`` names (``topic_name``
+    when it names none) and the broker assigns offsets and times. A landed
+    topic records ``topic_name`` and keeps the given timestamp, partition and
+    offset (the writer's sequence, when the frame has them), so a rerun
+    writes the same records.
     """
     if topic.format == "kafka":
         name = topic.options.get("subscribe") or topic_name
