@@ -219,29 +219,67 @@ class EventCountsJob:
     def _whole_batches(self, types: DataFrame, epoch: int, counts_path: str) -> DataFrame:
         """All type counts of the batches this micro-batch touched.
 
-        A batch seen in an earlier micro-batch keeps its other types from the
-        history. The lookup reads only the touched dates' folders: the dates
-        (a handful per micro-batch) prune the partitions before the scan.
+        A batch seen in an earlier micro-batch keeps its other types. They are
+        read from the state the previous micro-batch committed: it holds only
+        the windows the watermark has not closed yet, so the lookup costs the
+        same however long the stream has run. If that state cannot be read,
+        the history is read instead, pruned to the touched dates.
         """
         touched = types.select("batch_time", state.utc_date(F.col("batch_time")).alias("batch_date")).distinct()
-        earlier = state.read_or_empty(self.spark, counts_path, state.VERSIONED_COUNTS_SCHEMA).where(
-            (F.col("kind") == TYPE) & (F.col("epoch") < epoch)
-        )
-        dates = small_values(touched, "batch_date", 100_000)
-        if dates is not None:
-            earlier = earlier.where(F.col("batch_date").isin(dates))
-        earlier = earlier.join(touched, ["batch_date", "batch_time"], "left_semi")
+        earlier = self._earlier_from_state(epoch)
+        if earlier is None:
+            earlier = self._earlier_from_history(touched, epoch, counts_path)
+        earlier = earlier.join(touched.select("batch_time"), "batch_time", "left_semi")
         now = types.select(
             "batch_time",
             F.col("event_type").alias("name"),
             "event_count",
             F.lit(TYPE).alias("kind"),
-            state.utc_date(F.col("batch_time")).alias("batch_date"),
             F.lit(int(epoch)).cast("bigint").alias("epoch"),
         )
-        newest = state.newest_versions(earlier.unionByName(now))
+        newest = state.newest_versions(earlier.select(*now.columns).unionByName(now))
         return newest.select("batch_time", F.col("name").alias("event_type"), "event_count")
 
+    def _earlier_from_state(self, epoch: int) -> DataFrame | None:
+        """Type counts of the open windows as micro-batch ``epoch - 1`` left them.
+
+        None when that state cannot be read; the first micro-batch has none.
+        """
+        if epoch == 0:
+            return self.spark.createDataFrame([], state.VERSIONED_COUNTS_SCHEMA).drop("batch_date")
+        checkpoint = f"{self.generation_dir}/checkpoints/counts"
+        try:
+            meta = self.spark.read.format("state-metadata").load(checkpoint)
+            op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+            if op is None:
+                return None
+            rows = (
+                self.spark.read.format("statestore")
+                .option("batchId", epoch - 1)
+                .option("operatorId", op[0])
+                .load(checkpoint)
+            )
+            count_field = rows.schema["value"].dataType.fieldNames()[0]
+            return rows.where(F.col("key.kind") == TYPE).select(
+                F.col("key.window.end").alias("batch_time"),
+                F.col("key.name").alias("name"),
+                F.col(f"value.{count_field}").cast("bigint").alias("event_count"),
+                F.lit(TYPE).alias("kind"),
+                F.lit(int(epoch) - 1).cast("bigint").alias("epoch"),
+            )
+        except Exception:
+            return None
+
+    def _earlier_from_history(self, touched: DataFrame, epoch: int, counts_path: str) -> DataFrame:
+        """Type counts of the touched dates' batches from earlier micro-batches' history."""
+        earlier = state.read_or_empty(self.spark, counts_path, state.VERSIONED_COUNTS_SCHEMA).where(
+            (F.col("kind") == TYPE) & (F.col("epoch") < epoch)
+        )
+        dates = small_values(touched, "batch_date", 100_000)
+        if dates is not None:
+            earlier = earlier.where(F.col("batch_date").isin(dates))
+        return earlier
+
     def _notify(self, sink: str, epoch: int) -> None:
         if self.on_sink is not None:
             self.on_sink(sink, epoch)

@@ -201,3 +201,15 @@ def test_watermark_finalises_windows_and_drops_late_records(spark):
     # open. The record at 5 s arrived after the watermark had passed 90 s, so
     # it is dropped and [4, 6) never appears.
     assert got == {(2, 2), (4, 2), (102, 1), (152, 1)}
+
+
+def test_publishing_reads_open_windows_from_the_state_store(spark, topic_dir, static_records, monkeypatch):
+    def no_history(*args, **kwargs):
+        raise AssertionError("the history lookup should not be needed")
+
+    monkeypatch.setattr(EventCountsJob, "_earlier_from_history", no_history)
+    job = new_job(spark, topic_dir)
+    job.run_available()
+    sent = {r.timestamp: json.loads(r.value) for r in published_batches(spark, job.analytics).collect()}
+    packed = {r.batch_time: dict(r.counts) for r in activity.pack_counts(messages.record_type_counts(static_records)).collect()}
+    assert sent == packed
