@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,7 +268,7 @@ class EventCountsJob:
                 F.lit(TYPE).alias("kind"),
                 F.lit(int(epoch) - 1).cast("bigint").alias("epoch"),
             )
-        except Exception:
+        except PySparkException:
             return None
 
     def _earlier_from_history(self, touched: DataFrame, epoch: int, counts_path: str) -> DataFrame:
