@@ -13,11 +13,12 @@ the reset is read again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.sources.tables import read_or_empty
+
 VERSIONED_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("batch_time", T.TimestampType()),
@@ -31,14 +32,6 @@ VERSIONED_COUNTS_SCHEMA = T.StructType(
 GENERATIONS_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType())])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` read with ``schema``, or an empty frame if it is not there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -213,3 +213,18 @@ def test_publishing_reads_open_windows_from_the_state_store(spark, topic_dir, st
     sent = {r.timestamp: json.loads(r.value) for r in published_batches(spark, job.analytics).collect()}
     packed = {r.batch_time: dict(r.counts) for r in activity.pack_counts(messages.record_type_counts(static_records)).collect()}
     assert sent == packed
+
+
+def test_counting_stream_over_the_replay_producers_topic(spark, sf0001):
+    from storepulse.plans import csv_queries, jobs
+
+    folder = tempfile.mkdtemp(prefix="storepulse-replayed-")
+    topic = landed_topic(f"{folder}/topic")
+    jobs.event_replay_producer_job(spark, f"{sf0001}/csv_exports.parquet", topic)
+    jobs.event_replay_producer_job(spark, f"{sf0001}/csv_exports.parquet", topic)
+    sent = spark.read.parquet(topic.path)
+    assert sent.select("topic", "partition", "offset").distinct().count() == sent.count()
+    job = EventCountsJob(spark, topic, f"{folder}/job", console=False)
+    job.run_available()
+    lines = csv_queries.csv_scan_text(spark, sf0001).count()
+    assert job.history().agg(F.sum("event_count")).first()[0] == 2 * lines
