@@ -106,6 +106,9 @@ class EventCountsJob:
     the de-duplication and window state bounded. ``on_sink`` is called with
     (sink name, micro-batch id) after each sink, for monitoring.
     ``partitions`` fixes the number of state partitions on the first start.
+    ``seconds`` is the batch width and the default trigger interval;
+    ``console`` prints the schema and each micro-batch's counts; ``strict``
+    stops the job on the first rejected record instead of quarantining it.
     """
 
     def __init__(
@@ -169,6 +172,7 @@ class EventCountsJob:
         trigger = trigger or {"processingTime": f"{self.seconds} seconds"}
         gen = self.generation_dir
         counts_path = f"{gen}/counts"
+        checkpoint = f"{gen}/checkpoints/counts"
         parsed = self.parsed_stream()
         if self.console:
             parsed.printSchema()
@@ -176,9 +180,9 @@ class EventCountsJob:
         with state_partitions(self.spark, self.partitions):
             counts_query = (
                 counts.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{gen}/checkpoints/counts")
+                .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
-                .foreachBatch(lambda df, epoch: self._sink(df, epoch, counts_path))
+                .foreachBatch(lambda df, epoch: self._sink(df, epoch, counts_path, checkpoint))
                 .start()
             )
             rejects = parsed.where(F.col("status") != ACCEPTED).select(
@@ -197,7 +201,7 @@ class EventCountsJob:
             q.awaitTermination()
 
     # --- per micro-batch --------------------------------------------------
-    def _sink(self, updates: DataFrame, epoch: int, counts_path: str) -> None:
+    def _sink(self, updates: DataFrame, epoch: int, counts_path: str, checkpoint: str) -> None:
         updates = updates.persist()
         if updates.isEmpty():
             updates.unpersist()
@@ -208,7 +212,7 @@ class EventCountsJob:
             preview(types, self.preview_rows).orderBy("batch_time", "event_type").show(self.preview_rows, False)
         self._notify("console", epoch)
         if self.analytics is not None:
-            msgs = aggregate_messages(self._whole_batches(types, epoch, counts_path)).select(
+            msgs = aggregate_messages(self._whole_batches(types, epoch, counts_path, checkpoint)).select(
                 "key", "value", "timestamp", F.lit(0).alias("partition"), landed_offset(F.col("timestamp"), epoch)
             )
             write_messages(msgs, self.analytics, ANALYTICS_TOPIC)
@@ -217,7 +221,7 @@ class EventCountsJob:
         self._notify("history", epoch)
         updates.unpersist()
 
-    def _whole_batches(self, types: DataFrame, epoch: int, counts_path: str) -> DataFrame:
+    def _whole_batches(self, types: DataFrame, epoch: int, counts_path: str, checkpoint: str) -> DataFrame:
         """All type counts of the batches this micro-batch touched.
 
         A batch seen in an earlier micro-batch keeps its other types. They are
@@ -227,7 +231,7 @@ class EventCountsJob:
         the history is read instead, pruned to the touched dates.
         """
         touched = types.select("batch_time", state.utc_date(F.col("batch_time")).alias("batch_date")).distinct()
-        earlier = self._earlier_from_state(epoch)
+        earlier = self._earlier_from_state(epoch, checkpoint)
         if earlier is None:
             earlier = self._earlier_from_history(touched, epoch, counts_path)
         earlier = earlier.join(touched.select("batch_time"), "batch_time", "left_semi")
@@ -241,14 +245,13 @@ class EventCountsJob:
         newest = state.newest_versions(earlier.select(*now.columns).unionByName(now))
         return newest.select("batch_time", F.col("name").alias("event_type"), "event_count")
 
-    def _earlier_from_state(self, epoch: int) -> DataFrame | None:
+    def _earlier_from_state(self, epoch: int, checkpoint: str) -> DataFrame | None:
         """Type counts of the open windows as micro-batch ``epoch - 1`` left them.
 
         None when that state cannot be read; the first micro-batch has none.
         """
         if epoch == 0:
             return self.spark.createDataFrame([], state.VERSIONED_COUNTS_SCHEMA).drop("batch_date")
-        checkpoint = f"{self.generation_dir}/checkpoints/counts"
         try:
             meta = self.spark.read.format("state-metadata").load(checkpoint)
             op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
