@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from storepulse.schemas import REPORT_SCHEMA
+from storepulse.sinks.generations import current_folder, current_generation, record_generation
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Clear the table at ``path`` and write ``df`` as its whole content.
+def replace_table(df: DataFrame, path: str) -> str:
+    """Make ``df`` the whole content of the table at ``path``; returns its folder.
 
-    Static overwrite: the previous content is dropped even where the new
-    result has no rows for it, so each run replaces the last one entirely.
+    Each run writes a new generation folder and then records it as current,
+    so the latest run replaces the previous one entirely for every reader,
+    an interrupted run leaves the previous content in place, and nothing is
+    deleted.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    spark = df.sparkSession
+    generation = current_generation(spark, path) + 1
+    folder = f"generation={generation}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{folder}")
+    record_generation(spark, path, generation, folder)
+    return f"{path}/{folder}"
+
+
+def read_table_generation(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current content of a table written by :func:`replace_table`."""
+    folder = current_folder(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The stored brand report, with its declared column types."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+    return read_table_generation(spark, path, REPORT_SCHEMA)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.sinks.generations import current_generation, start_new_generation
 from storepulse.sources.tables import read_or_empty
 
 VERSIONED_COUNTS_SCHEMA = T.StructType(
@@ -29,7 +30,6 @@ VERSIONED_COUNTS_SCHEMA = T.StructType(
         T.StructField("epoch", T.LongType()),
     ]
 )
-GENERATIONS_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType())])
 
 
 def utc_date(ts: Column) -> Column:
@@ -74,15 +74,13 @@ def latest_counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return newest_versions(versions).select("batch_time", "name", "event_count")
 
 
-def current_generation(spark: SparkSession, root: str) -> int:
-    """The generation a job under ``root`` runs in; 0 until the first reset."""
-    marks = read_or_empty(spark, f"{root}/generations", GENERATIONS_SCHEMA)
-    latest = marks.agg(F.max("generation")).first()[0]
-    return int(latest or 0)
-
-
-def start_new_generation(spark: SparkSession, root: str) -> int:
-    """Begin a fresh generation: new checkpoints and empty tables, nothing deleted."""
-    nxt = current_generation(spark, root) + 1
-    spark.createDataFrame([(nxt,)], GENERATIONS_SCHEMA).write.mode("append").parquet(f"{root}/generations")
-    return nxt
+__all__ = [
+    "VERSIONED_COUNTS_SCHEMA",
+    "current_generation",
+    "latest_counts",
+    "newest_versions",
+    "read_or_empty",
+    "start_new_generation",
+    "utc_date",
+    "write_versions",
+]
