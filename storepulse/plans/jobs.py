@@ -103,8 +103,8 @@ def parse_topic_job(spark: SparkSession, records: DataFrame, out_path: str, stri
     """Parse event-topic records once into typed events and a quarantine of rejects.
 
     Each distinct record is parsed once; accepted and rejected records are
-    written as the two status partitions of one table at ``out_path``, so a
-    reject never stops the job. Returns (events, rejects) read from it. With
+    written as the two status partitions of one new table at ``out_path``
+    (which must not exist yet), so a reject never stops the job. Returns (events, rejects) read from it. With
     ``strict`` the job raises on the first rejected record instead.
     """
     parsed = messages.parsed_records(records)
@@ -115,7 +115,7 @@ def parse_topic_job(spark: SparkSession, records: DataFrame, out_path: str, stri
         F.when(~ok, F.col("value_text")).alias("value"),
         *[F.when(ok, F.col(c)).alias(c) for c in EVENT_COLUMNS],
     )
-    distinct_records(rows).write.mode("overwrite").partitionBy("status").parquet(out_path)
+    distinct_records(rows).write.partitionBy("status").parquet(out_path)
     table = spark.read.parquet(out_path)
     rejects = table.where(F.col("status") != ACCEPTED).select(
         *RECORD_KEY, F.col("status").alias("reason"), "value"

@@ -1,10 +1,11 @@
 """Versioned count tables and job generations on shared storage.
 
 A streaming job writes each micro-batch's counts as new versions of cells
-(kind, batch_time, name) into folders named by the micro-batch id. A retried
-micro-batch rewrites its own folders, so history never holds a doubled
-batch; readers keep the newest version of each cell. This is the layout of a
-wide-column store with cell versions, kept as plain Parquet.
+(kind, batch_time, name) into folders named by the micro-batch id; readers
+keep the newest version of each cell. A retried micro-batch writes the same
+versions again, which readers fold into one, so history never holds a
+doubled batch. This is the layout of a wide-column store with cell
+versions, kept as plain Parquet.
 
 A job's checkpoints and tables live under one generation folder; a replay
 starts a new generation instead of deleting anything, so nothing from before
@@ -40,9 +41,9 @@ def utc_date(ts: Column) -> Column:
 def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
     """Write (batch_time, kind, name, event_count) rows as versions of micro-batch ``epoch``.
 
-    Only the (kind, batch_date, epoch) folders this micro-batch touches are
-    replaced, so a retry leaves exactly one copy. Rows are counts, a few per
-    batch, so each folder gets one file.
+    Rows land in (kind, batch_date, epoch) folders, one file per folder. A
+    retried micro-batch appends the very same rows again; readers keep one
+    version per cell, so the repeat changes nothing and no file is removed.
     """
     rows = counts.select(
         "batch_time",
@@ -54,8 +55,7 @@ def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
     )
     (
         rows.repartition("kind", "batch_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("kind", "batch_date", "epoch")
         .parquet(path)
     )

@@ -228,3 +228,19 @@ def test_counting_stream_over_the_replay_producers_topic(spark, sf0001):
     job.run_available()
     lines = csv_queries.csv_scan_text(spark, sf0001).count()
     assert job.history().agg(F.sum("event_count")).first()[0] == 2 * lines
+
+
+def test_retry_after_the_history_write_changes_nothing(spark, topic_dir, static_records):
+    failed: list[int] = []
+
+    def fail_once(sink, epoch):
+        if sink == "history" and epoch == 1 and not failed:
+            failed.append(epoch)
+            raise RuntimeError("stopped after the history write, before the batch was committed")
+
+    job = new_job(spark, topic_dir, on_sink=fail_once)
+    with pytest.raises(Exception):
+        job.run_available()
+    again = EventCountsJob(spark, job.source, job.root, analytics=job.analytics, console=False, max_files_per_trigger=1)
+    again.run_available()
+    assert bag(again.history().collect()) == bag(messages.record_type_counts(static_records).collect())
