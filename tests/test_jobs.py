@@ -50,3 +50,15 @@ def test_default_watchlist_panel(spark, sf0001):
     rows = panel.orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 11))
     assert rows[0].brand == "samsung" and rows[-1].brand == "intel"
+
+
+def test_state_partitions_restore_the_session_setting(spark):
+    from storepulse.session import state_partitions
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with state_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
+    with state_partitions(spark, None):
+        assert spark.conf.get(key) == before
