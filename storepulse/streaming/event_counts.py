@@ -12,7 +12,8 @@ Each micro-batch's updated counts go, in order, to the console, to the
 analytics topic (one JSON message per batch, keyed event_type_agg, stamped
 with the batch time) and to the count history. Rejected records go to a
 quarantine table. Recovery rests on the checkpoints: a retried micro-batch
-rewrites its own history folders and may publish its messages again.
+writes the same history versions again, which readers fold into one, and
+may publish its messages again.
 """
 
 from __future__ import annotations
