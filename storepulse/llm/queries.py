@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +14,60 @@ from storepulse.llm.language_model import text_scores
 from storepulse.llm.near_copies import near_copies
 from storepulse.llm.near_vectors import near_vectors
 from storepulse.llm.nearest import nearest
+from storepulse.llm.packing import packed
+from storepulse.llm.pseudonyms import with_pseudonyms
+from storepulse.llm.repeated_lines import without_repeated_lines
+from storepulse.llm.toxicity import toxicity_scores, train
+from storepulse.llm.url_verdicts import Rule, url_verdicts
 from storepulse.sources.tables import read_table
 
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change me where pseudonyms must stay secret").encode()[:48]
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share at least 80 % of their distinct word pairs."""
-    return near_copies(read_table(spark, data_dir, "documents"), width=2, percent=80)
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that earlier documents have."""
+    return without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest(vectors.where("id % 50 = 0"), vectors, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document goes in training sequences of 2048 tokens."""
+    return packed(read_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """The toxicity classifier, learned from two thirds of the labels; the others are left for tests."""
+    return train(docs, labels.where(_share("doc_id", 3) != 1))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_scores(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", (_share("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose personal data is replaced by pseudonyms of the same format."""
+    return with_pseudonyms(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
 
 
 def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -36,17 +85,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_scores(read_table(spark, data_dir, "documents"), _share("doc_id", 10) != 0)
 
 
-def _share(column: str, parts: int) -> Column:
-    """A fixed part number from 0 to ``parts`` - 1 for each value of ``column``."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or else by its likeness to URLs that rules decide."""
+    return url_verdicts(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest embeddings of every fiftieth one, among all."""
-    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
-    return nearest(vectors.where("id % 50 = 0"), vectors, k=5)
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their distinct word pairs."""
+    return near_copies(read_table(spark, data_dir, "documents"), width=2, percent=80)
 
 
-def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of embeddings of one label whose cosine is at least 0.93."""
-    return near_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+def _share(column: str, parts: int) -> Column:
+    """A fixed part number from 0 to ``parts`` - 1 for each value of ``column``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
