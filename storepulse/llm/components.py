@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,18 @@ def components(links: DataFrame) -> DataFrame:
 def _ordered(links: DataFrame) -> DataFrame:
     """Distinct links with the larger node first, without links of a node to itself."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """The smallest row reachable from each row of a symmetric matrix of links."""
+    every = np.arange(len(linked))
+    root = every
+    rows = np.flatnonzero(linked.any(axis=1))
+    while len(rows):
+        low = root.copy()
+        low[rows] = np.minimum(root[rows], np.where(linked[rows], root, len(linked)).min(axis=1))
+        low = low[low]
+        if (low == root).all():
+            break
+        root = low
+    return root

@@ -10,8 +10,9 @@ therefore indexed once for each symbol left out, and any two signatures
 within the distance share a key. Pairs found so are confirmed on full sets.
 
 Groups of copies are never expanded into pairs. Equal sets become one node.
-A node is first compared with the smallest node it shares a key with; after
-that only pairs of nodes that aren't connected yet are looked at.
+A node is first compared with the most central node it shares a key with,
+which connects most of a group. Nodes left outside are then compared with the
+group's members and with each other inside tasks, block by block.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.components import components
+from storepulse.llm.components import components, roots
 from storepulse.llm.tables import map_batches, saved
 from storepulse.llm.words import mixed, word_slabs
 
 SYMBOLS, CHUNKS, MAX_DISTANCE = 64, 13, 25
+BLOCK_ROWS = 512  # nodes compared at once
 LONGS = [f"s{i}" for i in range(SYMBOLS // 8)]
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -133,8 +135,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     keyed = nodes.select("node", F.explode(_keys()).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    members = saved(keyed.join(shared.select("key", "lead"), "key"), "shared-keys")
+    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    members = saved(keyed.join(shared.select("key", "n"), "key"), "shared-keys")
+    central = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    leads = members.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).getField("node").alias("lead"))
+    members = saved(members.join(leads, "key").select("key", "node", "lead"), "led-keys")
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "print", F.col("first_id").alias("doc_id"))
     texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
@@ -143,23 +148,21 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     signs = F.struct(*LONGS)
     left, right = (nodes.select(F.col("node").alias(n), signs.alias(s)) for n, s in (("a", "x"), ("b", "y")))
-    close = _distance("x", "y") <= MAX_DISTANCE
     first = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    first = first.join(left, "a").join(right, "b").where(close).groupBy("a").agg(F.min("b").alias("b"))
+    first = first.join(left, "a").join(right, "b").withColumn("distance", _distance("x", "y")).where(F.col("distance") <= MAX_DISTANCE)
+    first = first.groupBy("a").agg(F.min(F.struct("distance", "b")).getField("b").alias("b"))
     links = saved(_confirmed(first, sets, percent), "first-links")
-    parts = components(links)
+    parts = saved(components(links), "first-groups")
 
     part = F.coalesce("component", "node")
-    placed = members.join(parts, "node", "left").select("key", "lead", "node", part.alias("part"))
-    leads = parts.select(F.col("node").alias("lead"), F.col("component").alias("lead_part"))
-    apart = placed.join(leads, "lead", "left").where("part <> coalesce(lead_part, lead)")
-    apart = apart.select("key", F.col("node").alias("a"), F.col("part").alias("part_a")).join(left, "a")
-    others = placed.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    others = others.join(apart.select("key").distinct(), "key", "left_semi").join(right, "b")
-    rest = apart.join(others, (apart["key"] == others["key"]) & (F.col("part_a") != F.col("part_b")) & close)
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = _confirmed(rest, sets, percent)
-    parts = components(links.unionByName(more))
+    placed = members.join(parts, "node", "left").select("lead", "node", part.alias("part"))
+    lead_parts = parts.select(F.col("node").alias("lead"), F.col("component").alias("lead_part"))
+    placed = placed.join(lead_parts, "lead", "left").withColumn("lead_part", F.coalesce("lead_part", "lead"))
+    apart = placed.where("part <> lead_part")
+    groups = apart.select("node", F.col("lead_part").alias("group"), F.lit(True).alias("outside")).distinct()
+    inside = sets.select("node").join(parts, "node", "left").select("node", part.alias("group"), F.lit(False).alias("outside"))
+    inside = inside.join(groups.select("group").distinct(), "group", "left_semi")
+    parts = components(links.unionByName(_joined(groups.unionByName(inside), sets, percent)))
 
     named = nodes.join(parts, "node", "left").select("print", "first_id", part.alias("part"))
     names = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
@@ -169,6 +172,62 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two ordered sets share at least ``percent`` of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _joined(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar in each group (node, group, outside), except two nodes that are both inside.
+
+    Small groups share a task. Large ones are cut into blocks, and every
+    block of nodes outside meets every other block once.
+    """
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("n"))
+    buckets = 1 + F.lit(grouped.count() // BLOCK_ROWS)
+    together = F.when(F.col("n") > BLOCK_ROWS // 2, F.col("group")).otherwise(-1 - F.pmod(F.xxhash64("group"), buckets))
+    grouped = saved(grouped.join(sizes, "group").select("node", "group", "outside", together.alias("task")), "outside-groups")
+    blocks = [F.ceil(F.count_if(F.col("outside") == x) / BLOCK_ROWS).cast("int").alias(name) for x, name in ((True, "out"), (False, "in"))]
+    rows = grouped.join(grouped.groupBy("task").agg(*blocks), "task")
+    rows = rows.withColumn("block", F.expr("int(if(outside, pmod(xxhash64(node), out), out + pmod(xxhash64(node), in)))"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, if(outside, out + in, out) - 1)")))
+    rows = rows.select("task", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "group", "outside")
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, group, outside = (np.asarray(table[c]) for c in ("node", "group", "outside"))
+        shingles = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in shingles])
+        both = _shared_counts(shingles)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        linked &= (group[:, None] == group) & (outside[:, None] | outside)
+        root = roots(linked)
+        found = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": node[found], "b": node[root[found]]})
+
+    return rows.join(sets, "node").groupBy("task", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two sets share, as products of membership matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    members, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    number = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], number[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, (first, first + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        both += held @ held.T
+    return both
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``percent`` of their union."""
 
@@ -176,8 +235,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         good = []
         for x, y in zip(batch["x"], batch["y"]):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            good.append(100 * both >= percent * (len(x) + len(y) - both))
+            good.append(_similar(x, y, percent))
         kept = batch.filter(pa.array(good, pa.bool_()))
         yield {"a": kept["a"], "b": kept["b"]}
 

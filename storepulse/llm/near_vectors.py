@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.components import components
+from storepulse.llm.components import components, roots
 from storepulse.llm.tables import map_batches, saved, with_package
 from storepulse.llm.vectors import directions, matrix, usable
 
@@ -127,14 +127,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         units = directions(matrix(table["embedding"]))
         cosine = units @ units.T
         active, found = range_search(cosine, flat_graph(cosine), least)
-        root = np.arange(len(ids))
-        while len(active):
-            low = root.copy()
-            low[active] = np.where(found, root, len(ids)).min(axis=1)
-            np.minimum.at(low, root, low[low])
-            if (low == root).all():
-                break
-            root = low
+        linked = np.zeros(cosine.shape, bool)
+        linked[active] = found
+        root = roots(linked | linked.T)
         return pa.table({"a": ids[active], "b": ids[root[active]]})
 
     tiles = with_package(_tiled(sharded, "shard")).groupBy("shard", "label", "size", "tile_a", "tile_b")
