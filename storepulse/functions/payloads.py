@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.functions.numbers import to_long
 from storepulse.schemas import EVENT_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -24,7 +25,8 @@ EVENT_PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in EVENT_COLUMNS] + [T.StructField(CORRUPT, T.StringType())]
 )
 OBJECT_CHECK_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])
-COUNTS_TYPE = T.MapType(T.StringType(), T.LongType())
+ENTRIES_TYPE = T.MapType(T.StringType(), T.StringType())
+END_MARK = "end of payload"
 
 ACCEPTED = "accepted"
 UNPARSABLE = "unparsable"
@@ -36,15 +38,25 @@ def parse_event_payload(text: Column) -> Column:
     return F.from_json(text, EVENT_PAYLOAD_SCHEMA, STRICT_JSON)
 
 
+def is_one_value(text: Column) -> Column:
+    """True when nothing but white space follows the text's first JSON value.
+
+    Spark's parser stops after that value, so the text is parsed once more as
+    the first of two array entries; the second must still be the end mark.
+    """
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(entries) == 2) & (F.get(entries, F.lit(1)) == END_MARK), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is valid JSON whose top level is an object."""
+    """True when the text is valid JSON whose top level is one object."""
     check = F.from_json(text, OBJECT_CHECK_SCHEMA, STRICT_JSON)
-    return F.coalesce(check.isNotNull() & check[CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(check.isNotNull() & check[CORRUPT].isNull(), F.lit(False)) & is_one_value(text)
 
 
 def payload_status(text: Column, parsed: Column) -> Column:
     """'accepted', 'unparsable' or 'no_event_type' for one event payload."""
-    valid = text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    valid = text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text)
     return (
         F.when(~F.coalesce(valid, F.lit(False)), F.lit(UNPARSABLE))
         .when(parsed["event_type"].isNull(), F.lit(NO_EVENT_TYPE))
@@ -68,8 +80,12 @@ def counts_to_json(counts: Column) -> Column:
 
 
 def parse_counts(text: Column) -> Column:
-    """Map of event type to count from a count payload; NULL unless a JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, COUNTS_TYPE, STRICT_JSON))
+    """Map of event type to count from a count payload; NULL unless a JSON object.
+
+    Entries whose value isn't a 64-bit integer are left out.
+    """
+    entries = F.map_filter(F.from_json(text, ENTRIES_TYPE, STRICT_JSON), lambda _, v: F.coalesce(to_long(v).isNotNull(), F.lit(False)))
+    return F.when(is_json_object(text), F.transform_values(entries, lambda _, v: to_long(v)))
 
 
 def json_entry_count(text: Column) -> Column:

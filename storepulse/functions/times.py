@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 # The two event_time layouts found in exports: '2026-09-01 00:00:47 UTC' and
 # '2026-09-01T00:00:47.123Z'. Both are UTC.
-SPACE_UTC_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
-ISO_Z_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+SPACE_UTC_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
+ISO_Z_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
-ROW_KEY_LAYOUT = r"^([0-9]+) ms$"
+ROW_KEY_LAYOUT = r"^([0-9]+) ms\z"
+
+
+LAST_MILLIS = 253402300799999  # the end of the year 9999
 
 
 def parse_event_time(text: Column) -> Column:
@@ -37,5 +40,5 @@ def row_key(batch_time: Column) -> Column:
 
 def row_key_time(key: Column) -> Column:
     """The instant named by a '<epoch ms> ms' row key, NULL for other keys."""
-    millis = F.regexp_extract(key, ROW_KEY_LAYOUT, 1)
-    return F.when(key.rlike(ROW_KEY_LAYOUT), F.timestamp_millis(millis.try_cast("bigint")))
+    millis = F.regexp_extract(key, ROW_KEY_LAYOUT, 1).try_cast("bigint")
+    return F.when(key.rlike(ROW_KEY_LAYOUT) & (millis <= LAST_MILLIS), F.timestamp_millis(millis))

@@ -53,18 +53,15 @@ def parsed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(records: DataFrame, columns: list[str], delay: str = "10 minutes") -> DataFrame:
+def accepted_records(records: DataFrame, columns: list[str]) -> DataFrame:
     """Accepted records, one per (topic, partition, offset), with ``columns``.
 
     Payloads are parsed before copies are dropped, so only the few columns a
     job needs cross the shuffle instead of the raw JSON.
     """
-    # A stream keeps the record timestamp for its watermark; a static frame
-    # reads it only when a job asks for it.
-    stamp = ["timestamp"] if records.isStreaming else []
-    keep = list(dict.fromkeys([*RECORD_KEY, *stamp, *columns]))
+    keep = list(dict.fromkeys([*RECORD_KEY, *columns]))
     rows = parsed_records(records).where(F.col("status") == ACCEPTED).select(*keep)
-    return distinct_records(rows, delay)
+    return distinct_records(rows)
 
 
 def typed_payload(rows: DataFrame) -> DataFrame:
@@ -86,15 +83,14 @@ def parse_events(records: DataFrame) -> DataFrame:
     return typed_payload(rows).select(*RECORD_KEY, *EVENT_COLUMNS)
 
 
-def rejected_records(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot be counted, with the reason, one per record position."""
-    stamp = ["timestamp"] if records.isStreaming else []
     rows = (
         parsed_records(records)
         .where(F.col("status") != ACCEPTED)
-        .select(*RECORD_KEY, *stamp, F.col("status").alias("reason"), F.col("value_text").alias("value"))
+        .select(*RECORD_KEY, F.col("status").alias("reason"), F.col("value_text").alias("value"))
     )
-    return distinct_records(rows, delay).select(*RECORD_KEY, "reason", "value")
+    return distinct_records(rows).select(*RECORD_KEY, "reason", "value")
 
 
 def check_no_rejects(records: DataFrame) -> None:
@@ -116,13 +112,13 @@ def event_messages(events: DataFrame) -> DataFrame:
     return events.select(F.lit(None).cast("binary").alias("key"), event_to_json(EVENT_COLUMNS).alias("value"))
 
 
-def record_type_counts(records: DataFrame, seconds: int = 2, delay: str = "10 minutes") -> DataFrame:
+def record_type_counts(records: DataFrame, seconds: int = 2) -> DataFrame:
     """(batch_time, event_type, event_count) of accepted records per interval of arrival.
 
     A record's batch is the interval of ``seconds`` holding its timestamp;
     batch_time is the interval end.
     """
-    rows = accepted_records(records, ["timestamp", "event_type"], delay)
+    rows = accepted_records(records, ["timestamp", "event_type"])
     return (
         rows.withColumn("batch_time", interval_end(F.col("timestamp"), seconds))
         .groupBy("batch_time", "event_type")

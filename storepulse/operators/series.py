@@ -24,23 +24,23 @@ def zero_filled(counts_col: str = "counts") -> list:
 
 
 def count_messages(
-    records: DataFrame, key: str = AGGREGATE_KEY, delay: str = "10 minutes", copies: bool = True
+    records: DataFrame, key: str = AGGREGATE_KEY, copies: bool = True
 ) -> DataFrame:
     """Analytics records that are points: the count key and a non-empty object."""
-    decoded = decode_messages(distinct_records(records.drop("timestampType"), delay, copies))
+    decoded = decode_messages(distinct_records(records.drop("timestampType"), copies))
     keyed = filter_message_key(decoded, key)
     return keyed.where(F.coalesce(json_entry_count(F.col("value")) > 0, F.lit(False)))
 
 
 def series_points(
-    records: DataFrame, key: str = AGGREGATE_KEY, delay: str = "10 minutes", copies: bool = True
+    records: DataFrame, key: str = AGGREGATE_KEY, copies: bool = True
 ) -> DataFrame:
     """(partition, offset, date, view, purchase, cart): one point per count message.
 
     date is the message's own timestamp, never the time of processing, so a
     rerun gives the same points.
     """
-    msgs = count_messages(records, key, delay, copies).withColumn("counts", parse_counts(F.col("value")))
+    msgs = count_messages(records, key, copies).withColumn("counts", parse_counts(F.col("value")))
     return msgs.select("partition", "offset", F.col("timestamp").alias("date"), *zero_filled())
 
 

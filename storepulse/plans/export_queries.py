@@ -21,7 +21,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def views_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per brand; NULL brand is its own group. The top brands are printed, most first."""
-    counts = brands.views_per_brand(_events(spark, data_dir))
+    counts = brands.views_per_brand(_events(spark, data_dir)).persist()  # one scan for printing and returning
     brands.show_ranked(counts, "view_count")
     return counts
 

@@ -116,7 +116,7 @@ def parse_topic_job(spark: SparkSession, records: DataFrame, out_path: str, stri
         *[F.when(ok, F.col(c)).alias(c) for c in EVENT_COLUMNS],
     )
     distinct_records(rows).write.partitionBy("status").parquet(out_path)
-    table = spark.read.parquet(out_path)
+    table = spark.read.schema(rows.schema).parquet(out_path)
     rejects = table.where(F.col("status") != ACCEPTED).select(
         *RECORD_KEY, F.col("status").alias("reason"), "value"
     )
@@ -136,9 +136,8 @@ def run_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_event_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the data folder's event topic: records that cannot be counted."""
-    _, rejects = parse_topic_job(spark, read_table(spark, data_dir, "event_messages"), fresh_dir(spark, "parsed_topic"))
-    return rejects
+    """The records of the data folder's event topic that cannot be counted, with the reason."""
+    return messages.rejected_records(read_table(spark, data_dir, "event_messages"))
 
 
 def brand_watchlist_job(

@@ -9,6 +9,7 @@ same jobs run on a processing-time trigger against Kafka.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def run_event_counts(spark: SparkSession, data_dir: str, console: bool = False,
     root = fresh_dir(spark, "event_counts")
     analytics = landed_topic(f"{root}/analytics") if publish else None
     job = EventCountsJob(
-        spark, event_topic(data_dir), root, analytics=analytics, console=console, partitions=cores(spark)
+        spark, event_topic(data_dir), root, analytics=analytics, console=console
     )
     job.run_available()
     return job
@@ -87,7 +88,7 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both aggregates of one parse: counts per type and views per top-level category."""
-    job = run_event_counts(spark, data_dir)
+    job = run_event_counts(spark, data_dir, console=True, publish=True)
     return job.counts(TYPE).withColumn("kind", F.lit(TYPE)).unionByName(
         job.counts(CATEGORY).withColumn("kind", F.lit(CATEGORY))
     ).select("batch_time", "kind", "name", "event_count")
@@ -107,8 +108,21 @@ def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the job and start it again on the same checkpoint; it resumes where it left off."""
-    job = run_event_counts(spark, data_dir)
+    """Stop the job between publishing and storing its first counts, and start it again; it resumes where it left off."""
+    root = fresh_dir(spark, "event_counts")
+    analytics = landed_topic(f"{root}/analytics")
+
+    def stop(sink: str, epoch: int) -> None:
+        if sink == "publish":
+            raise InterruptedError("stopped before the counts were stored")
+
+    stopped = EventCountsJob(spark, event_topic(data_dir), root, analytics=analytics, console=False, on_sink=stop)
+    try:
+        stopped.run_available()
+    except StreamingQueryException as error:
+        if "stopped before the counts were stored" not in str(error):
+            raise
+    job = EventCountsJob(spark, event_topic(data_dir), root, analytics=analytics, console=False)
     job.run_available()
     return pack_counts(job.history())
 
@@ -116,7 +130,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land(spark: SparkSession, source) -> DataFrame:
     root = fresh_dir(spark, "landed_topic")
     landing.land_topic(
-        spark, source, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW, partitions=cores(spark)
+        spark, source, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return landing.read_landed(spark, f"{root}/table")
 
@@ -134,7 +148,7 @@ def aggregate_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def _series(spark: SparkSession, data_dir: str) -> str:
     root = fresh_dir(spark, "live_series")
     live.start_live_series(
-        spark, analytics_topic(data_dir), f"{root}/series", f"{root}/checkpoint", AVAILABLE_NOW, partitions=cores(spark)
+        spark, analytics_topic(data_dir), f"{root}/series", f"{root}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return f"{root}/series"
 
@@ -153,8 +167,7 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str, seconds: int = 2)
     """Per event-time window of the payload, the number of records of each type."""
     root = fresh_dir(spark, "tumbling_counts")
     windows.start_tumbling_counts(
-        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, AVAILABLE_NOW,
-        partitions=cores(spark),
+        spark, event_topic(data_dir), f"{root}/counts", f"{root}/checkpoint", seconds, AVAILABLE_NOW
     ).awaitTermination()
     return windows.read_tumbling_counts(spark, f"{root}/counts")
 

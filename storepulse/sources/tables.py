@@ -18,5 +18,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The table at ``path`` read with ``schema``, or an empty frame if it is not there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.schemas import MESSAGE_SCHEMA, RECORD_KEY
+from storepulse.schemas import MESSAGE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,15 @@ class Topic:
 
 
 def kafka_topic(bootstrap_servers: str, topic: str, **options: str) -> Topic:
-    """A Kafka topic read from its earliest retained record, past lost offsets."""
+    """A Kafka topic read from its earliest retained record.
+
+    Reading fails when offsets were lost before they were read; pass
+    ``failOnDataLoss="false"`` to go on with what is left.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
     }
     opts.update(options)
     return Topic("kafka", options=opts)
@@ -53,7 +56,7 @@ def _reader(reader, topic: Topic, streaming: bool):
         if not streaming:
             reader = reader.option("endingOffsets", "latest")
         return reader
-    reader = reader.schema(MESSAGE_SCHEMA).option("ignoreCorruptFiles", "true")
+    reader = reader.schema(MESSAGE_SCHEMA)
     if topic.file_glob:
         reader = reader.option("pathGlobFilter", topic.file_glob)
     return reader
@@ -66,11 +69,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a stream from its earliest record.
-
-    Kafka sources skip offsets lost to retention instead of failing; landed
-    topics skip files that cannot be read.
-    """
+    """A topic as a stream from its earliest record; a file that cannot be read is an error."""
     reader = _reader(spark.readStream, topic, streaming=True)
     if max_files_per_trigger and topic.format != "kafka":
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -86,19 +85,12 @@ def may_hold_copies(topic: Topic) -> bool:
     return topic.format != "kafka"
 
 
-def distinct_records(records: DataFrame, delay: str = "10 minutes", copies: bool = True) -> DataFrame:
+def distinct_records(records: DataFrame, copies: bool = True) -> DataFrame:
     """Drop identical copies of a record, keeping one per (topic, partition, offset).
 
-    Copies of a record are identical rows, so on a static frame a hash
-    DISTINCT over the (already projected) columns drops them with a hash
-    aggregate and map-side combining. On a stream the copies are matched by
-    record key within a watermark on the record timestamp, so the state kept
-    for matching stays bounded; copies carry the same timestamp, so the delay
-    only has to cover how far apart they arrive. With ``copies=False`` (a
-    broker subscription) a stream only gets the watermark and keeps no
-    matching state.
+    Copies of a record are identical rows, so a hash DISTINCT over the
+    (already projected) columns drops them with map-side combining. With
+    ``copies=False`` the frame is returned as it is: streams append records
+    as they come, and readers of what they wrote drop the copies.
     """
-    if records.isStreaming:
-        marked = records.withWatermark("timestamp", delay)
-        return marked.dropDuplicatesWithinWatermark(list(RECORD_KEY)) if copies else marked
     return records.distinct() if copies else records

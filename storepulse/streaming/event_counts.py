@@ -1,52 +1,46 @@
 """The streaming count job: event topic -> per-batch counts -> console, topic, history.
 
-Records are parsed once. Every accepted record adds one count to its event
-type and, for a view with a non-blank category, one to its top-level
-category; both land in a single stateful aggregation keyed by
-(2-second window of the record timestamp, kind, name). The window is the
-record's batch, so a batch's counts do not depend on how the stream is cut
-into micro-batches or where it is restarted; counts start from zero in every
+Every record is parsed once. An accepted record counts for its event type and,
+if it is a view with a non-blank category, for its top-level category. A
+record's batch is the 2-second window of its arrival timestamp, so a batch's
+counts do not depend on how the stream is cut into micro-batches, on where it
+is restarted, or on how late a record comes. Counts start from zero in every
 batch and are never running totals.
 
-Each micro-batch's updated counts go, in order, to the console, to the
-analytics topic (one JSON message per batch, keyed event_type_agg, stamped
-with the batch time) and to the count history. Rejected records go to a
-quarantine table. Recovery rests on the checkpoints: a retried micro-batch
-writes the same history versions again, which readers fold into one, and
-may publish its messages again.
+Each micro-batch counts the batches it touched anew and hands them, in order,
+to the console, to the analytics topic (one JSON message per batch, keyed
+event_type_agg, stamped with the batch time) and to the count history.
+Rejected records go to a quarantine table. A batch is published once a later
+one has been seen, or when a finite run ends; records that come after that
+give a new message with a larger offset.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.payloads import ACCEPTED, counts_to_json
 from storepulse.functions.text import is_not_blank, top_level_category
-from storepulse.functions.times import row_key
+from storepulse.functions.times import interval_end, row_key
 from storepulse.operators.activity import pack_counts
 from storepulse.operators.messages import parsed_records
 from storepulse.operators.ranking import top_n_per_group
-from storepulse.operators.sizing import small_values
-from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS
-from storepulse.session import state_partitions
+from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS, RECORD_KEY
 from storepulse.sinks.topics import write_messages
-from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic, read_topic_stream
+from storepulse.sources.topics import Topic, read_topic, read_topic_stream
 from storepulse.streaming import state
 
 TYPE = "type"
 CATEGORY = "category"
+REJECTS_SCHEMA = "topic string, partition int, offset bigint, reason string, value string"
 
 
-def fan_out(parsed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """(batch_time, kind, name, event_count) counts of accepted records, per window.
-
-    Works on a static frame or a stream; on a stream the window's state is
-    dropped once the watermark passes its end.
-    """
+def counted_items(parsed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Record position, batch_time, kind and name of everything accepted records count for."""
     accepted = parsed.where(F.col("status") == ACCEPTED)
     is_category_view = (F.col("event_type") == "view") & is_not_blank(F.col("category_code"))
     entries = F.array(
@@ -56,13 +50,8 @@ def fan_out(parsed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
             F.struct(F.lit(CATEGORY).alias("kind"), top_level_category(F.col("category_code")).alias("name")),
         ),
     )
-    rows = accepted.select(
-        "timestamp", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")
-    ).select("timestamp", "e.kind", "e.name")
-    counts = rows.groupBy(F.window("timestamp", f"{int(seconds)} seconds"), "kind", "name").agg(
-        F.count(F.lit(1)).alias("event_count")
-    )
-    return counts.select(F.col("window.end").alias("batch_time"), "kind", "name", "event_count")
+    rows = accepted.select(*RECORD_KEY, "timestamp", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    return rows.select(*RECORD_KEY, interval_end(F.col("timestamp"), seconds).alias("batch_time"), "e.kind", "e.name")
 
 
 def type_rows(counts: DataFrame) -> DataFrame:
@@ -81,11 +70,11 @@ def preview(type_counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def landed_offset(batch_time, epoch: int):
     """Offset of a count message on a landed topic: batch time, then micro-batch.
 
-    Offsets rise with batch time; a later correction of a batch gets a larger
-    offset than the message it corrects, and a retried micro-batch writes the
+    Offsets rise with batch time; a later message of the same batch gets a
+    larger offset than the one before, and a retried micro-batch writes the
     very same offsets again, so its messages are copies that readers drop.
     """
-    return (F.unix_millis(batch_time) * F.lit(1 << 20) + F.lit(int(epoch) % (1 << 20))).alias("offset")
+    return (F.unix_seconds(batch_time) * F.lit(1 << 32) + F.lit(int(epoch))).alias("offset")
 
 
 def aggregate_messages(type_counts: DataFrame) -> DataFrame:
@@ -102,14 +91,11 @@ class EventCountsJob:
     """The streaming count job, with its state under ``root`` on shared storage.
 
     ``source`` is the event topic; ``analytics`` the topic count messages go
-    to (None to skip publishing). ``delay`` bounds how far behind the newest
-    record timestamp a copy or a record of an open batch may arrive; it keeps
-    the de-duplication and window state bounded. ``on_sink`` is called with
-    (sink name, micro-batch id) after each sink, for monitoring.
-    ``partitions`` fixes the number of state partitions on the first start.
-    ``seconds`` is the batch width and the default trigger interval;
-    ``console`` prints the schema and each micro-batch's counts; ``strict``
-    stops the job on the first rejected record instead of quarantining it.
+    to (None to skip publishing). ``on_sink`` is called with (sink name,
+    micro-batch id) after each sink, for monitoring. ``seconds`` is the batch
+    width and the default trigger interval; ``console`` prints the schema and
+    each batch's counts; ``strict`` stops the job on the first rejected
+    record instead of quarantining it.
     """
 
     def __init__(
@@ -119,26 +105,23 @@ class EventCountsJob:
         root: str,
         analytics: Topic | None = None,
         seconds: int = BATCH_SECONDS,
-        delay: str = "10 minutes",
         console: bool = True,
         preview_rows: int = PREVIEW_ROWS,
         strict: bool = False,
         max_files_per_trigger: int | None = None,
         on_sink: Callable[[str, int], None] | None = None,
-        partitions: int | None = None,
     ):
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
         self.analytics = analytics
         self.seconds = seconds
-        self.delay = delay
         self.console = console
         self.preview_rows = preview_rows
         self.strict = strict
         self.max_files_per_trigger = max_files_per_trigger
         self.on_sink = on_sink
-        self.partitions = partitions
+        self.newest: datetime.datetime | None = None
         self.generation = state.current_generation(spark, self.root)
 
     # --- layout ---------------------------------------------------------
@@ -157,133 +140,91 @@ class EventCountsJob:
     def reset(self) -> int:
         """Clear history and stream position: the next start rereads the topic from its start."""
         self.generation = state.start_new_generation(self.spark, self.root)
+        self.newest = None
         return self.generation
 
-    # --- the streams ----------------------------------------------------
-    def parsed_stream(self) -> DataFrame:
-        records = read_topic_stream(self.spark, self.source, self.max_files_per_trigger)
-        return parsed_records(distinct_records(records, self.delay, may_hold_copies(self.source)))
-
+    # --- the stream -------------------------------------------------------
     def start(self, trigger: dict | None = None):
-        """Start the count and quarantine queries; returns both query handles.
+        """Start the job; returns the query's handle.
 
         ``trigger`` defaults to one micro-batch every 2 seconds; pass
         ``{"availableNow": True}`` to process what is retained and stop.
         """
-        trigger = trigger or {"processingTime": f"{self.seconds} seconds"}
-        gen = self.generation_dir
-        counts_path = f"{gen}/counts"
-        checkpoint = f"{gen}/checkpoints/counts"
-        parsed = self.parsed_stream()
+        records = read_topic_stream(self.spark, self.source, self.max_files_per_trigger)
         if self.console:
-            parsed.printSchema()
-        counts = fan_out(parsed, self.seconds)
-        with state_partitions(self.spark, self.partitions):
-            counts_query = (
-                counts.writeStream.outputMode("update")
-                .option("checkpointLocation", checkpoint)
-                .trigger(**trigger)
-                .foreachBatch(lambda df, epoch: self._sink(df, epoch, counts_path, checkpoint))
-                .start()
-            )
-            rejects = parsed.where(F.col("status") != ACCEPTED).select(
-                "topic", "partition", "offset", F.col("status").alias("reason"), F.col("value_text").alias("value")
-            )
-            writer = rejects.writeStream.option("checkpointLocation", f"{gen}/checkpoints/rejects").trigger(**trigger)
-            if self.strict:
-                rejects_query = writer.foreachBatch(_fail_on_rows).start()
-            else:
-                rejects_query = writer.format("parquet").option("path", f"{gen}/rejects").start()
-        return counts_query, rejects_query
+            records.printSchema()
+        return (
+            records.writeStream.option("checkpointLocation", f"{self.generation_dir}/checkpoints/counts")
+            .trigger(**(trigger or {"processingTime": f"{self.seconds} seconds"}))
+            .foreachBatch(self._sink)
+            .start()
+        )
 
     def run_available(self) -> None:
-        """Process every retained record, then stop."""
-        for q in self.start({"availableNow": True}):
-            q.awaitTermination()
+        """Process every retained record, publish the newest batch too, then stop."""
+        self.start({"availableNow": True}).awaitTermination()
+        self.publish_newest()
 
-    # --- per micro-batch --------------------------------------------------
-    def _sink(self, updates: DataFrame, epoch: int, counts_path: str, checkpoint: str) -> None:
-        updates = updates.persist()
-        if updates.isEmpty():
-            updates.unpersist()
+    def publish_newest(self) -> None:
+        """Publish the batch that was held back because no later one had been seen."""
+        if self.analytics is None:
             return
-        types = type_rows(updates)
-        if self.console:
-            updates.where(F.col("kind") == CATEGORY).orderBy("batch_time", "name").show(self.preview_rows, False)
-            preview(types, self.preview_rows).orderBy("batch_time", "event_type").show(self.preview_rows, False)
-        self._notify("console", epoch)
-        if self.analytics is not None:
-            msgs = aggregate_messages(self._whole_batches(types, epoch, counts_path, checkpoint)).select(
-                "key", "value", "timestamp", F.lit(0).alias("partition"), landed_offset(F.col("timestamp"), epoch)
-            )
-            write_messages(msgs, self.analytics, ANALYTICS_TOPIC)
-        self._notify("publish", epoch)
-        state.write_versions(updates, counts_path, epoch)
-        self._notify("history", epoch)
-        updates.unpersist()
-
-    def _whole_batches(self, types: DataFrame, epoch: int, counts_path: str, checkpoint: str) -> DataFrame:
-        """All type counts of the batches this micro-batch touched.
-
-        A batch seen in an earlier micro-batch keeps its other types. They are
-        read from the state the previous micro-batch committed: it holds only
-        the windows the watermark has not closed yet, so the lookup costs the
-        same however long the stream has run. If that state cannot be read,
-        the history is read instead, pruned to the touched dates.
-        """
-        touched = types.select("batch_time", state.utc_date(F.col("batch_time")).alias("batch_date")).distinct()
-        earlier = self._earlier_from_state(epoch, checkpoint)
-        if earlier is None:
-            earlier = self._earlier_from_history(touched, epoch, counts_path)
-        earlier = earlier.join(touched.select("batch_time"), "batch_time", "left_semi")
-        now = types.select(
-            "batch_time",
-            F.col("event_type").alias("name"),
-            "event_count",
-            F.lit(TYPE).alias("kind"),
-            F.lit(int(epoch)).cast("bigint").alias("epoch"),
-        )
-        newest = state.newest_versions(earlier.select(*now.columns).unionByName(now))
-        return newest.select("batch_time", F.col("name").alias("event_type"), "event_count")
-
-    def _earlier_from_state(self, epoch: int, checkpoint: str) -> DataFrame | None:
-        """Type counts of the open windows as micro-batch ``epoch - 1`` left them.
+        rows = state.read_or_empty(self.spark, self.counts_path, state.HISTORY_SCHEMA).where(F.col("kind") == TYPE)
+        last = rows.orderBy(F.desc("batch_time"), F.desc("epoch")).select("batch_time", "counts", "epoch").first()
+        if last is not None:
+            self._publish(self.history().where(F.col("batch_time") == F.lit(last["batch_time"])), last["epoch"])
 
-        None when that state cannot be read; the first micro-batch has none.
-        """
-        if epoch == 0:
-            return self.spark.createDataFrame([], state.VERSIONED_COUNTS_SCHEMA).drop("batch_date")
+    # --- per micro-batch --------------------------------------------------
+    def _sink(self, records: DataFrame, epoch: int) -> None:
+        fields = ["status", "event_type", "category_code", "timestamp", *RECORD_KEY]
+        rejected = F.when(F.col("status") != ACCEPTED, F.col("value_text")).alias("value")
+        parsed = parsed_records(records).select(*fields, rejected).persist()
+        counts = None
         try:
-            meta = self.spark.read.format("state-metadata").load(checkpoint)
-            op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-            if op is None:
-                return None
-            rows = (
-                self.spark.read.format("statestore")
-                .option("batchId", epoch - 1)
-                .option("operatorId", op[0])
-                .load(checkpoint)
-            )
-            count_field = rows.schema["value"].dataType.fieldNames()[0]
-            return rows.where(F.col("key.kind") == TYPE).select(
-                F.col("key.window.end").alias("batch_time"),
-                F.col("key.name").alias("name"),
-                F.col(f"value.{count_field}").cast("bigint").alias("event_count"),
-                F.lit(TYPE).alias("kind"),
-                F.lit(int(epoch) - 1).cast("bigint").alias("epoch"),
-            )
-        except PySparkException:
-            return None
-
-    def _earlier_from_history(self, touched: DataFrame, epoch: int, counts_path: str) -> DataFrame:
-        """Type counts of the touched dates' batches from earlier micro-batches' history."""
-        earlier = state.read_or_empty(self.spark, counts_path, state.VERSIONED_COUNTS_SCHEMA).where(
-            (F.col("kind") == TYPE) & (F.col("epoch") < epoch)
+            self._quarantine(parsed.where(F.col("status") != ACCEPTED))
+            counts = state.whole_counts(counted_items(parsed, self.seconds), f"{self.generation_dir}/records")
+            types = type_rows(counts)
+            if self.console:
+                self._print(types)
+            self._notify("console", epoch)
+            if self.analytics is not None:
+                self._publish(self._complete(types, epoch), epoch)
+            self._notify("publish", epoch)
+            state.write_history(counts, self.counts_path, epoch)
+            self._notify("history", epoch)
+        finally:
+            parsed.unpersist()
+            if counts is not None:
+                counts.unpersist()
+
+    def _quarantine(self, rejected: DataFrame) -> None:
+        rows = rejected.select(*RECORD_KEY, F.col("status").alias("reason"), "value")
+        first = rows.first() if self.strict else None
+        if first:
+            raise ValueError(f"rejected record {first.topic}/{first.partition}/{first.offset}: {first.reason}")
+        rows.write.mode("append").parquet(self.rejects_path)
+
+    def _print(self, types: DataFrame) -> None:
+        """Print up to ``preview_rows`` event-type counts of every batch, oldest batch first."""
+        for row in preview(types, self.preview_rows).orderBy("batch_time", "event_type").toLocalIterator():
+            print(row.batch_time, row.event_type, row.event_count, sep="\t")
+
+    def _complete(self, types: DataFrame, epoch: int) -> DataFrame:
+        """The counts that can be published: of touched batches, and of the one held back before, all but the newest."""
+        if self.newest is None and epoch:
+            self.newest = self.history().agg(F.max("batch_time")).first()[0]
+        before, touched = self.newest, types.agg(F.max("batch_time")).first()[0]
+        self.newest = max((t for t in (before, touched) if t is not None), default=None)
+        if before is not None and self.newest != before:
+            held = self.history().where(F.col("batch_time") == F.lit(before))
+            types = types.unionByName(held.join(types.select("batch_time").distinct(), "batch_time", "left_anti"))
+        return types.where(F.col("batch_time") < F.lit(self.newest))
+
+    def _publish(self, types: DataFrame, epoch: int) -> None:
+        msgs = aggregate_messages(types).select(
+            "key", "value", "timestamp", F.lit(0).alias("partition"), landed_offset(F.col("timestamp"), epoch)
         )
-        dates = small_values(touched, "batch_date", 100_000)
-        if dates is not None:
-            earlier = earlier.where(F.col("batch_date").isin(dates))
-        return earlier
+        write_messages(msgs, self.analytics, ANALYTICS_TOPIC)
 
     def _notify(self, sink: str, epoch: int) -> None:
         if self.on_sink is not None:
@@ -304,21 +245,16 @@ class EventCountsJob:
         return packed.select("batch_time", row_key(F.col("batch_time")).alias("row_key"), "counts")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path)
-
-
-def _fail_on_rows(batch: DataFrame, epoch: int) -> None:
-    first = batch.limit(1).collect()
-    if first:
-        r = first[0]
-        raise ValueError(f"rejected record {r.topic}/{r.partition}/{r.offset}: {r.reason}")
+        """(topic, partition, offset, reason, value) of every record that could not be counted."""
+        return state.read_or_empty(self.spark, self.rejects_path, REJECTS_SCHEMA).distinct()
 
 
 def published_batches(spark: SparkSession, topic: Topic) -> DataFrame:
     """(key, value, timestamp): the newest count message of each batch on a landed topic.
 
-    A batch whose records spanned micro-batches, or a retried micro-batch,
-    has more than one message; the one with the largest offset is current.
+    A retried micro-batch repeats its messages, and records that came after
+    their batch was published give it another; the one with the largest
+    offset is current.
     """
     msgs = read_topic(spark, topic).where(F.col("key") == F.lit(AGGREGATE_KEY).cast("binary"))
     newest = msgs.groupBy("timestamp").agg(
@@ -327,6 +263,7 @@ def published_batches(spark: SparkSession, topic: Topic) -> DataFrame:
     return newest.select(F.lit(AGGREGATE_KEY).alias("key"), "value", "timestamp")
 
 
-def static_fan_out(records: DataFrame, seconds: int = BATCH_SECONDS, delay: str = "10 minutes") -> DataFrame:
-    """The job's counts computed over a static copy of the topic, for checks and backfills."""
-    return fan_out(parsed_records(distinct_records(records, delay)), seconds)
+def static_fan_out(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """(batch_time, kind, name, event_count) over a static copy of the topic, for checks and backfills."""
+    items = counted_items(parsed_records(records), seconds).distinct()
+    return items.groupBy("batch_time", "kind", "name").agg(F.count("*").alias("event_count"))

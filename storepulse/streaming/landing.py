@@ -1,9 +1,10 @@
 """Landing a topic: subscribe from the earliest record and keep every record as is.
 
-Identical copies of a record are dropped within a watermark on the record
-timestamp; nothing is parsed or filtered, so NULL, empty and malformed
-values are kept. The file sink commits each micro-batch exactly once, so
-the landed table does not depend on micro-batch boundaries or restarts.
+Nothing is parsed or filtered, so NULL, empty and malformed values are kept,
+and so is every record however late it comes. The stream appends without
+state; readers drop identical copies of a record. The file sink commits each
+micro-batch exactly once, so the landed table does not depend on micro-batch
+boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.schemas import MESSAGE_SCHEMA
-from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic_stream
+from storepulse.sources.topics import Topic, read_topic_stream
 
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -23,23 +23,21 @@ def land_topic(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str = "10 minutes",
     max_files_per_trigger: int | None = None,
-    partitions: int | None = None,
 ):
-    """Start a query appending the topic's distinct records to ``table_path``."""
-    records = distinct_records(read_topic_stream(spark, source, max_files_per_trigger), delay, may_hold_copies(source))
-    with state_partitions(spark, partitions):
-        return (
-            records.select(*LANDED_COLUMNS)
-            .writeStream.format("parquet")
-            .option("path", table_path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"}))
-            .start()
-        )
+    """Start a query appending the topic's records to ``table_path``."""
+    return (
+        read_topic_stream(spark, source, max_files_per_trigger)
+        .select(*LANDED_COLUMNS)
+        .writeStream.format("parquet")
+        .option("path", table_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "2 seconds"}))
+        .start()
+    )
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed records, one for each position."""
     schema = MESSAGE_SCHEMA.fieldNames()
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path).select(*[c for c in schema if c in LANDED_COLUMNS])
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path).select(*[c for c in schema if c in LANDED_COLUMNS]).distinct()

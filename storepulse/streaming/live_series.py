@@ -3,8 +3,8 @@
 Each count message (key event_type_agg, a non-empty JSON object) becomes one
 point dated by the message's own timestamp, with its view, purchase and
 cart counts (0 when absent). Points are appended to a series table by a
-file sink, exactly once per micro-batch; the dashboard reads the newest
-points from it.
+file sink, exactly once per micro-batch and without state, however late
+their messages come; readers drop the points of copied messages.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 
 from storepulse.operators.series import latest_points, series_points
 from storepulse.schemas import AGGREGATE_KEY, SERIES_LENGTH
-from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, may_hold_copies, read_topic_stream
+from storepulse.sources.topics import Topic, read_topic_stream
 
 POINT_SCHEMA = T.StructType(
     [
@@ -36,23 +35,21 @@ def start_live_series(
     checkpoint: str,
     trigger: dict | None = None,
     key: str = AGGREGATE_KEY,
-    delay: str = "10 minutes",
-    partitions: int | None = None,
 ):
     """Start a query appending one point per count message to ``series_path``."""
-    points = series_points(read_topic_stream(spark, source), key, delay, may_hold_copies(source))
-    with state_partitions(spark, partitions):
-        return (
-            points.writeStream.format("parquet")
-            .option("path", series_path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"}))
-            .start()
-        )
+    points = series_points(read_topic_stream(spark, source), key, copies=False)
+    return (
+        points.writeStream.format("parquet")
+        .option("path", series_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
 
 
 def read_series(spark: SparkSession, series_path: str) -> DataFrame:
-    return spark.read.schema(POINT_SCHEMA).parquet(series_path)
+    """Every point of the series table, one for each message position."""
+    return spark.read.schema(POINT_SCHEMA).parquet(series_path).distinct()
 
 
 def newest_points(spark: SparkSession, series_path: str, n: int = SERIES_LENGTH) -> DataFrame:

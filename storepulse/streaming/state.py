@@ -1,11 +1,12 @@
-"""Versioned count tables and job generations on shared storage.
+"""Count tables and job generations on shared storage.
 
-A streaming job writes each micro-batch's counts as new versions of cells
-(kind, batch_time, name) into folders named by the micro-batch id; readers
-keep the newest version of each cell. A retried micro-batch writes the same
-versions again, which readers fold into one, so history never holds a
-doubled batch. This is the layout of a wide-column store with cell
-versions, kept as plain Parquet.
+A streaming job appends the few fields it counts of every record, by date,
+and counts the touched batches anew from there. A batch's counts are therefore
+whole whenever they are written, however late or in what pieces its records
+arrive, and the stream itself holds no state. The history gets one row per
+batch; a batch touched again gets a newer row, and readers keep the newest. A
+retried micro-batch appends the same records and rows again, which changes
+nothing.
 
 A job's checkpoints and tables live under one generation folder; a replay
 starts a new generation instead of deleting anything, so nothing from before
@@ -18,17 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.operators.sizing import small_values
+from storepulse.schemas import RECORD_KEY
 from storepulse.sinks.generations import current_generation, start_new_generation
 from storepulse.sources.tables import read_or_empty
 
-VERSIONED_COUNTS_SCHEMA = T.StructType(
+HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("batch_time", T.TimestampType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("event_count", T.LongType()),
+        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("epoch", T.LongType()),
         T.StructField("kind", T.StringType()),
         T.StructField("batch_date", T.DateType()),
-        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -38,49 +40,67 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def write_versions(counts: DataFrame, path: str, epoch: int) -> None:
-    """Write (batch_time, kind, name, event_count) rows as versions of micro-batch ``epoch``.
+def whole_counts(entries: DataFrame, path: str) -> DataFrame:
+    """(batch_time, kind, name, event_count) of every batch that ``entries`` touch, earlier entries included.
 
-    Rows land in (kind, batch_date, epoch) folders, one file per folder. A
-    retried micro-batch appends the very same rows again; readers keep one
-    version per cell, so the repeat changes nothing and no file is removed.
+    ``entries`` are the counted items of new records: the record's position,
+    batch_time, kind and name. They are appended to the table at ``path``;
+    only the touched dates are read back.
     """
-    rows = counts.select(
-        "batch_time",
-        "name",
-        F.col("event_count").cast("bigint").alias("event_count"),
-        "kind",
-        utc_date(F.col("batch_time")).alias("batch_date"),
-        F.lit(int(epoch)).cast("bigint").alias("epoch"),
-    )
-    (
-        rows.repartition("kind", "batch_date")
-        .write.mode("append")
-        .partitionBy("kind", "batch_date", "epoch")
-        .parquet(path)
+    entries = entries.select(*RECORD_KEY, "batch_time", "kind", "name", utc_date(F.col("batch_time")).alias("batch_date")).persist()
+    try:
+        entries.write.mode("append").partitionBy("batch_date").parquet(path)
+        touched = entries.select("batch_time", "batch_date").distinct()
+        stored = entries.sparkSession.read.schema(entries.schema).parquet(path)
+        dates = small_values(touched, "batch_date", 100_000)
+        if dates is not None:
+            stored = stored.where(F.col("batch_date").isin(dates))
+        stored = stored.join(touched.select("batch_time"), "batch_time", "left_semi")
+        counts = stored.distinct().groupBy("batch_time", "kind", "name").agg(F.count("*").alias("event_count")).persist()
+        counts.count()
+        return counts
+    finally:
+        entries.unpersist()
+
+
+def write_history(counts: DataFrame, path: str, epoch: int) -> None:
+    """Write (batch_time, kind, name, event_count) rows of whole batches, one row per batch and kind."""
+    packed = counts.groupBy("batch_time", "kind").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", F.col("event_count").cast("bigint")))).alias("counts")
     )
+    rows = packed.withColumns({"epoch": F.lit(int(epoch)).cast("bigint"), "batch_date": utc_date(F.col("batch_time"))})
+    rows.repartition("kind", "batch_date").write.mode("append").partitionBy("kind", "batch_date").parquet(path)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest version of each (kind, batch_time, name) cell."""
-    return versions.groupBy("kind", "batch_time", "name").agg(
-        F.max_by("event_count", "epoch").alias("event_count")
-    )
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest history row of each batch and kind."""
+    return rows.groupBy("kind", "batch_date", "batch_time").agg(F.max("epoch").alias("epoch"), F.max_by("counts", "epoch").alias("counts"))
 
 
 def latest_counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """(batch_time, name, event_count) of one kind, newest versions only."""
-    versions = read_or_empty(spark, path, VERSIONED_COUNTS_SCHEMA).where(F.col("kind") == kind)
-    return newest_versions(versions).select("batch_time", "name", "event_count")
+    """(batch_time, name, event_count) of one kind, as the newest rows hold them."""
+    rows = newest_rows(read_or_empty(spark, path, HISTORY_SCHEMA).where(F.col("kind") == kind))
+    return rows.select("batch_time", F.explode("counts").alias("name", "event_count"))
+
+
+def compact_history(spark: SparkSession, path: str, compacted: str) -> DataFrame:
+    """Fold the history at ``path`` into a new table with one row per batch and one file per kind and date.
+
+    Nothing is deleted; readers move on to ``compacted``, which must not exist yet.
+    """
+    rows = newest_rows(read_or_empty(spark, path, HISTORY_SCHEMA)).select(HISTORY_SCHEMA.fieldNames())
+    rows.repartition("kind", "batch_date").write.partitionBy("kind", "batch_date").parquet(compacted)
+    return read_or_empty(spark, compacted, HISTORY_SCHEMA)
 
 
 __all__ = [
-    "VERSIONED_COUNTS_SCHEMA",
+    "HISTORY_SCHEMA",
+    "compact_history",
     "current_generation",
     "latest_counts",
-    "newest_versions",
     "read_or_empty",
     "start_new_generation",
     "utc_date",
-    "write_versions",
+    "whole_counts",
+    "write_history",
 ]

@@ -2,10 +2,9 @@
 
 Two flavours over the payload's event_time:
 
-* tumbling counts keep every window open, so a record counts in its own
-  window however late it arrives and a replay or backfill gives the same
-  result; the state holds one counter per (window, type), which grows with
-  the time span covered, not with the number of events;
+* tumbling counts take a record into its own window however late it arrives,
+  so a replay or backfill gives the same result; touched windows are counted
+  anew from a table of the few fields needed, and the stream holds no state;
 * watermarked counts finalise a window once the watermark passes its end,
   emit it once, and drop records that arrive after that.
 """
@@ -17,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.payloads import ACCEPTED
-from storepulse.functions.times import parse_event_time
+from storepulse.functions.times import interval_end, parse_event_time
 from storepulse.operators.messages import parsed_records
 from storepulse.schemas import BATCH_SECONDS, RECORD_KEY
 from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic_stream
+from storepulse.sources.topics import Topic, may_hold_copies, read_topic_stream
 from storepulse.streaming import state
 
 WINDOW_COUNT_SCHEMA = T.StructType(
@@ -33,14 +32,11 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def timed_records(records: DataFrame, delay: str = "10 minutes", copies: bool = True) -> DataFrame:
-    """Accepted records with event_ts, the payload's event_time as a timestamp."""
-    parsed = parsed_records(distinct_records(records, delay, copies))
-    return (
-        parsed.where(F.col("status") == ACCEPTED)
-        .select("event_type", parse_event_time(F.col("event_time")).alias("event_ts"))
-        .where(F.col("event_ts").isNotNull())
-    )
+def timed_records(records: DataFrame) -> DataFrame:
+    """Accepted records with event_ts, the payload's event_time as a timestamp, one per record position."""
+    parsed = parsed_records(records).where(F.col("status") == ACCEPTED)
+    timed = parsed.select(*RECORD_KEY, "event_type", parse_event_time(F.col("event_time")).alias("event_ts"))
+    return timed.where(F.col("event_ts").isNotNull()).distinct()
 
 
 def window_counts(timed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -58,28 +54,26 @@ def start_tumbling_counts(
     checkpoint: str,
     seconds: int = BATCH_SECONDS,
     trigger: dict | None = None,
-    delay: str = "10 minutes",
-    partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start a query keeping per-window counts as versioned cells at ``counts_path``."""
-    records = read_topic_stream(spark, source, max_files_per_trigger)
-    counts = window_counts(timed_records(records, delay, may_hold_copies(source)), seconds)
+    """Start a query keeping per-window counts as a history at ``counts_path``; the counted fields lie beside it."""
 
-    def sink(updates: DataFrame, epoch: int) -> None:
-        rows = updates.select(
-            F.col("window_end").alias("batch_time"), F.col("event_type").alias("name"), "event_count", F.lit("window").alias("kind")
-        )
-        state.write_versions(rows, counts_path, epoch)
+    def sink(records: DataFrame, epoch: int) -> None:
+        end = interval_end(F.col("event_ts"), seconds).alias("batch_time")
+        items = timed_records(records).select(*RECORD_KEY, end, F.lit("window").alias("kind"), F.col("event_type").alias("name"))
+        counts = state.whole_counts(items, f"{counts_path}-records")
+        try:
+            state.write_history(counts, counts_path, epoch)
+        finally:
+            counts.unpersist()
 
-    with state_partitions(spark, partitions):
-        return (
-            counts.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
-            .foreachBatch(sink)
-            .start()
-        )
+    return (
+        read_topic_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": f"{int(seconds)} seconds"}))
+        .foreachBatch(sink)
+        .start()
+    )
 
 
 def read_tumbling_counts(spark: SparkSession, counts_path: str) -> DataFrame:

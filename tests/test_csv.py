@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import csv
+import json
 import math
 import re
 
@@ -182,3 +183,15 @@ def test_replay_producer_sends_one_message_per_line(spark, sf001):
                 want.append(tuple(sorted({h: (f[i] if i < len(f) else "") for i, h in enumerate(header)}.items())))
     got = [tuple(sorted(json.loads(r.value).items())) for r in jobs.run_event_replay_producer_job(spark, sf001).collect()]
     assert collections.Counter(got) == collections.Counter(want)
+
+
+def test_wide_headers_and_repeated_names(spark):
+    from storepulse.sources.csv_lines import producer_messages, text_events
+
+    names = [f"c{i}" for i in range(38)] + ["brand", "price", "brand", "", ""]
+    rows = [("a.csv", 1, ",".join(names)), ("a.csv", 2, ",".join(map(str, range(len(names)))))]
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+    event = text_events(lines).first()
+    assert (event["brand"], event["price"], event["user_id"]) == ("40", "39", None)
+    sent = json.loads(producer_messages(lines).first()["value"])
+    assert sent == dict(zip(names, map(str, range(len(names)))))

@@ -152,7 +152,7 @@ def test_kafka_topics_read_from_the_earliest_offset():
     assert topic.format == "kafka"
     assert topic.options["subscribe"] == "shop-events"
     assert topic.options["startingOffsets"] == "earliest"
-    assert topic.options["failOnDataLoss"] == "false"
+    assert "failOnDataLoss" not in topic.options  # lost records are an error unless a job says otherwise
 
 
 def test_published_events_are_keyless_objects_of_the_nine_columns(spark, sf0001):
@@ -165,3 +165,16 @@ def test_published_events_are_keyless_objects_of_the_nine_columns(spark, sf0001)
     assert len(published) == spark.read.parquet(f"{sf0001}/shop_events.parquet").count()
     assert all(r.key is None and list(json.loads(r.value)) == list(EVENT_COLUMNS) for r in published)
     assert all(isinstance(x, str) for r in published for x in json.loads(r.value).values())
+
+
+def test_payloads_hold_one_json_value_and_integer_counts(spark):
+    from storepulse.functions.payloads import parse_counts
+    from storepulse.operators.messages import parsed_records
+
+    # Deliberately malformed payloads, made up for the test.
+    payloads = ['{"event_type":"view"}', '{"event_type":"view"} xyz', '{"event_type":"view"}{"event_type":"cart"}', '{"event_type":"view"},{}', ' {"event_type":"a"}\n']
+    rows = [(None, p.encode(), "t", 0, i, None, 0) for i, p in enumerate(payloads)]
+    got = parsed_records(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r.status for r in got] == ["accepted", "unparsable", "unparsable", "unparsable", "accepted"]
+    counts = spark.createDataFrame([('{"view":15,"note":"x","cart":1.5,"big":3000000000}',), ("{} {}",), ("{}",)], "v string")
+    assert [r[0] for r in counts.select(parse_counts(F.col("v"))).collect()] == [{"view": 15, "big": 3000000000}, None, {}]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from storepulse.operators import activity, messages
 from storepulse.plans import stream_queries
 from storepulse.schemas import MESSAGE_SCHEMA
-from storepulse.sources.topics import distinct_records, landed_topic
-from storepulse.streaming import landing, live_series, windows
+from storepulse.sources.topics import distinct_records, landed_topic, read_topic
+from storepulse.streaming import landing, live_series, state, windows
 from storepulse.streaming.event_counts import EventCountsJob, published_batches, static_fan_out
 from tests.conftest import bag
 
@@ -203,16 +203,58 @@ def test_watermark_finalises_windows_and_drops_late_records(spark):
     assert got == {(2, 2), (4, 2), (102, 1), (152, 1)}
 
 
-def test_publishing_reads_open_windows_from_the_state_store(spark, topic_dir, static_records, monkeypatch):
-    def no_history(*args, **kwargs):
-        raise AssertionError("the history lookup should not be needed")
+def newest_first(topic_dir: str) -> str:
+    """The same topic files, to be read in the opposite order."""
+    folder = tempfile.mkdtemp(prefix="storepulse-topic-")
+    for i, name in enumerate(sorted(os.listdir(topic_dir), reverse=True)):
+        path = os.path.join(folder, name)
+        pq.write_table(pq.read_table(os.path.join(topic_dir, name)), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    return folder
 
-    monkeypatch.setattr(EventCountsJob, "_earlier_from_history", no_history)
-    job = new_job(spark, topic_dir)
+
+def test_late_records_are_never_lost(spark, topic_dir, static_records):
+    folder, out = newest_first(topic_dir), tempfile.mkdtemp(prefix="storepulse-late-")
+    topic, now = landed_topic(folder), {"availableNow": True}
+    job = new_job(spark, folder)
     job.run_available()
-    sent = {r.timestamp: json.loads(r.value) for r in published_batches(spark, job.analytics).collect()}
-    packed = {r.batch_time: dict(r.counts) for r in activity.pack_counts(messages.record_type_counts(static_records)).collect()}
-    assert sent == packed
+    assert bag(job.history().collect()) == bag(messages.record_type_counts(static_records).collect())
+    landing.land_topic(spark, topic, f"{out}/t", f"{out}/t-ck", now, max_files_per_trigger=1).awaitTermination()
+    want = distinct_records(static_records).select(*landing.LANDED_COLUMNS)
+    assert bag(landing.read_landed(spark, f"{out}/t").collect()) == bag(want.collect())
+    windows.start_tumbling_counts(spark, topic, f"{out}/w", f"{out}/w-ck", 2, now, max_files_per_trigger=1).awaitTermination()
+    want = windows.window_counts(windows.timed_records(static_records))
+    assert bag(windows.read_tumbling_counts(spark, f"{out}/w").collect()) == bag(want.collect())
+
+
+def test_a_damaged_topic_file_is_an_error(spark, topic_dir):
+    folder = newest_first(topic_dir)
+    with open(os.path.join(folder, "part-001.parquet"), "r+b") as file:
+        file.truncate(100)  # damaged on purpose
+    with pytest.raises(Exception, match="part-001|Parquet|parquet"):
+        read_topic(spark, landed_topic(folder)).collect()
+
+
+def test_a_batch_split_over_micro_batches_is_sent_and_stored_once(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="storepulse-split-")
+    # Made-up view events, given as (offset, arrival second); the batch of second 2 comes in two files.
+    for i, records in enumerate([[(0, 0), (1, 2)], [(2, 3), (3, 4)]]):
+        rows = [(None, b'{"event_type":"view"}', "shop-events", 0, at, None, 0) for at, _ in records]
+        df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+        seconds = F.create_map(*[F.lit(x) for pair in records for x in pair])
+        path = os.path.join(folder, f"{i}.parquet")
+        pq.write_table(df.withColumn("timestamp", F.timestamp_seconds(seconds[F.col("offset").cast("int")])).toArrow(), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    job = new_job(spark, folder)
+    job.console = True
+    job.run_available()
+    sent = spark.read.parquet(job.analytics.path)
+    assert sorted((r.timestamp.second, json.loads(r.value)["view"]) for r in sent.collect()) == [(2, 1), (4, 2), (6, 1)]
+    printed = [line for line in capsys.readouterr().out.splitlines() if "\tview\t" in line]
+    assert {line.split("\t")[0][-2:] for line in printed} == {"02", "04", "06"}
+    rows = state.compact_history(spark, job.counts_path, f"{folder}-compact")
+    assert rows.where("kind = 'type'").count() == job.history_rows().count() == 3
+    assert bag(state.latest_counts(spark, f"{folder}-compact", "type").collect()) == bag(state.latest_counts(spark, job.counts_path, "type").collect())
 
 
 def test_counting_stream_over_the_replay_producers_topic(spark, sf0001):
