@@ -2,7 +2,8 @@
 
 Each n-gram a text holds counts once. Its feature is scaled by the naive
 Bayes log-count ratio: how much more often toxic than other training texts
-hold it. A logistic regression is fitted on the scaled features.
+hold it. N-grams that chance could have spread so are left out, and a logistic
+regression is fitted on the scaled features of the others.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from storepulse.llm.tables import map_batches
 
 SIZES = (4, 6)
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 MAX_SAMPLE = 2000  # labelled texts of either class that the classifier is fitted on
 SMOOTHING = 0.5
-MIN_RATIO = 1.0  # n-grams whose log ratio is nearer to 0 say nothing and would add up in long texts
+MIN_SURPRISE = 16  # log-likelihood statistic of an n-gram's counts; below it chance explains them, and it would add noise in long texts
 STEPS = 100
-SHRINKAGE = 1e-5
+SHRINKAGE = 1e-4
 _seen = np.zeros(1 << BUCKET_BITS, np.int64)
 
 
@@ -45,31 +46,43 @@ def ngram_buckets(text: str) -> np.ndarray:
 
 
 def fit(samples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights by bucket, and an intercept, for texts given by their buckets; a text's score is averaged over the root of its size."""
+    """Weights by bucket, and an intercept, for texts given by their distinct buckets."""
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
     if not len(toxic) or toxic.all() or not toxic.any():
         share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return np.zeros(1 << BUCKET_BITS), math.log(share / (1 - share))
-    sizes = np.array([len(s) for s in samples])
-    held = np.concatenate(samples)
-    owner = np.repeat(np.arange(len(samples)), sizes)
-    counts = [np.bincount(held[toxic[owner] == x], minlength=1 << BUCKET_BITS) + SMOOTHING for x in (True, False)]
-    ratio = np.log(counts[0] / (toxic.sum() + 2 * SMOOTHING)) - np.log(counts[1] / ((~toxic).sum() + 2 * SMOOTHING))
-    ratio[np.abs(ratio) < MIN_RATIO] = 0
-    norm = 1 / np.sqrt(np.maximum(1, sizes))
-    telling = ratio[held] != 0
-    held, owner = held[telling], owner[telling]
-    weight, bias = np.ones(1 << BUCKET_BITS), 0.0
+        return weights, math.log(share / (1 - share))
+    counts = np.zeros((2, len(weights)))
+    for buckets, row in zip(samples, toxic.astype(int)):
+        counts[row, buckets] += 1
+    texts = np.array([[(~toxic).sum()], [toxic.sum()]])
+    expected = counts.sum(axis=0) * texts / len(toxic)
+    surprise = 2 * (counts * np.log(np.maximum(counts, 1) / np.where(expected > 0, expected, 1))).sum(axis=0)
+    telling = surprise >= MIN_SURPRISE
+    shares = (counts[:, telling] + SMOOTHING) / (texts + 2 * SMOOTHING)
+    ratio = np.log(shares[1] / shares[0])
+
+    found = [buckets[telling[buckets]] for buckets in samples]
+    owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    held = np.searchsorted(np.flatnonzero(telling), np.concatenate(found))
+    damped = np.array([_damping(len(x)) for x in samples])
+    weight, bias = np.ones(len(ratio)), 0.0
     speed, size = np.zeros(len(weight) + 1), np.full(len(weight) + 1, 1e-12)
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     for step in range(1, STEPS + 1):
-        z = np.bincount(owner, (ratio * weight)[held], len(samples)) * norm + bias
+        z = np.bincount(owner, (ratio * weight)[held], len(samples)) * damped + bias
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) * share
-        slope = np.append(np.bincount(held, (error * norm)[owner], len(weight)) * ratio + SHRINKAGE * weight, error.sum())
+        slope = np.append(np.bincount(held, (error * damped)[owner], len(weight)) * ratio + SHRINKAGE * weight, error.sum())
         speed = 0.9 * speed + 0.1 * slope
         size = 0.99 * size + 0.01 * slope**2
         change = 0.1 * speed / (1 - 0.9**step) / np.sqrt(size / (1 - 0.99**step))
         weight, bias = weight - change[:-1], bias - change[-1]
-    return ratio * weight, bias
+    weights[telling] = ratio * weight
+    return weights, bias
+
+
+def _damping(size: int) -> float:
+    """What the summed weights of a text with ``size`` distinct buckets are multiplied by: long texts hold more n-grams by chance."""
+    return max(1, size) ** -0.25
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
@@ -99,7 +112,7 @@ def scores(texts: list[str | None], model: tuple[np.ndarray, float]) -> np.ndarr
     """How likely each whole text is toxic, from 0 to 1; null counts as empty."""
     weight, bias = model
     found = [ngram_buckets(text or "") for text in texts]
-    z = np.array([weight[x].sum() / max(1, len(x)) ** 0.5 + bias for x in found])
+    z = np.array([weight[x].sum(dtype=np.float64) * _damping(len(x)) + bias for x in found])
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
