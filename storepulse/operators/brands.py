@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.filters import filter_event_type
 from storepulse.operators.ranking import global_row_number, top_n_per_group
-from storepulse.operators.sizing import broadcast_if_small, small_values
+from storepulse.operators.sizing import small_values
 from storepulse.schemas import DEFAULT_WATCHLIST, REPORT_EVENT_TYPES, REPORT_METRICS, TOP_BRANDS
 
 
@@ -99,8 +99,8 @@ def watched_report(
     """
     names = small_values(watchlist, "brand", max_watched)
     if names is not None:
-        report = report.where(F.col("brand").isin(names))
-    joined = broadcast_if_small(watchlist, max_watched).join(report, "brand", "left")
+        report = F.broadcast(report.where(F.col("brand").isin(names)))  # a row per watched brand at most
+    joined = watchlist.join(report, "brand", "left")
     if strict:
         missing = joined.where(" OR ".join(f"{m} IS NULL" for m in REPORT_METRICS)).select("brand")
         gaps = [r.brand for r in missing.limit(20).collect()]

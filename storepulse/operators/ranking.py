@@ -11,24 +11,23 @@ from storepulse.session import storage_root
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    The rows are range-partitioned and sorted by Spark; each partition numbers
-    its own rows, and a prefix sum over the per-partition counts (one row per
-    partition) turns local numbers into global ones. The numbered rows are
-    checkpointed so that the counts and the numbers come from the same
-    partitioning. ``order`` must be a total order for the ranks to be stable.
+    The rows are range-partitioned and sorted by Spark; the identifier given
+    after the sort holds the partition and the position in it, and a prefix
+    sum over the per-partition counts (one row per partition) turns positions
+    into global numbers. The sorted rows are checkpointed so that the counts
+    and the positions come from the same partitioning. ``order`` must be a
+    total order for the ranks to be stable.
     """
     storage_root(df.sparkSession)
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    ).checkpoint(eager=True)
+    local = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    local = local.withColumns({"_part": F.shiftright("_id", 33), "_at": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))})
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        .withColumn(name, (F.col("_offset") + F.col("_at") + 1).cast("int"))
+        .drop("_id", "_part", "_at", "_offset")
     )
 
 

@@ -195,3 +195,26 @@ def test_wide_headers_and_repeated_names(spark):
     assert (event["brand"], event["price"], event["user_id"]) == ("40", "39", None)
     sent = json.loads(producer_messages(lines).first()["value"])
     assert sent == dict(zip(names, map(str, range(len(names)))))
+
+
+def test_line_problems(spark):
+    names = ",".join(EVENT_COLUMNS)
+    lines = [  # made up, most of them deliberately wrong
+        ("a", 1, "\ufeff" + names + "\r"),
+        ("a", 2, '2026-09-01 00:00:01 UTC,view,1,2,x,"b, ""c""",1e3,4,s\r'),
+        ("a", 3, ",,,,,,,,"),
+        ("a", 4, " \t\r"),
+        ("a", 5, ",,x,9223372036854775808,,,\"12,5\",1.0,"),
+        ("a", 6, ",view,P1"),
+        ("a", 6, ",view,P1"),
+        ("a", 7, ",,,,,,NaN,,,"),
+        ("b", 1, names.replace("brand", "Brand")),
+        ("c", 1, names + ",more"),
+        ("d", 1, ""),
+    ]
+    found = csv_lines.line_problems(spark.createDataFrame(lines, "file_name string, line_number long, line string")).collect()
+    got = sorted((r.file_name, r.line_number, r.problem) for r in found)
+    four = [("a", 5, p) for p in ("category_id", "price", "product_id", "user_id")]
+    short = [("a", 6, "field_count")] * 2 + [("a", 6, "product_id")] * 2
+    assert got == [*four, *short, ("a", 7, "field_count"), ("b", 1, "header"), ("c", 1, "header"), ("d", 1, "header")]
+    assert {r.line for r in found} <= {x[2] for x in lines}

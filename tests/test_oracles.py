@@ -10,6 +10,7 @@ import pytest
 
 from storepulse.plans import export_queries as X
 from storepulse.plans import jobs as J
+from storepulse.plans import session_queries as E
 from storepulse.plans import store_queries as S
 from storepulse.plans import stream_queries as Q
 from storepulse.plans import topic_queries as T
@@ -55,6 +56,8 @@ CASES = [
     (J.table_reset, X.BRAND_REPORT_SQL),
     (J.run_brand_watchlist_job, S.BRAND_PANEL_SQL),
     (Q.micro_batch_counts, Q.MICRO_BATCH_COUNTS_SQL),
+    (E.history_audit_job, E.HISTORY_AUDIT_SQL),
+    (E.related_products_job, E.RELATED_PRODUCTS_SQL),
 ]
 
 
