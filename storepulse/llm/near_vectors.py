@@ -5,9 +5,10 @@ almost surely meet in one. On each shard a flat graph is built: a vector's
 neighbours are its nearest ones, without those that are nearer to a neighbour
 already taken (robust pruning). A greedy walk from the shard's medoid leads to
 each vector's surroundings; from there the search goes on through all
-neighbours within range. The adjacency found on all shards is united, and an
-exact count within each connected group then gives the links themselves, also
-those that the search passed over.
+neighbours within range. Dense groups can hide each other from the graph, so
+groups that hold a pair within range are joined afterwards. The adjacency found
+on all shards is united, and an exact count within each connected group then
+gives the links themselves, also those that the search passed over.
 """
 
 from __future__ import annotations
@@ -130,7 +131,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         linked = np.zeros(cosine.shape, bool)
         linked[active] = found
         root = roots(linked | linked.T)
-        return pa.table({"a": ids[active], "b": ids[root[active]]})
+        passed_over = (cosine >= least) & (root[:, None] != root)
+        if passed_over.any():
+            root = roots(linked | linked.T | passed_over | passed_over.T)
+        joined = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": ids[joined], "b": ids[root[joined]]})
 
     tiles = with_package(_tiled(sharded, "shard")).groupBy("shard", "label", "size", "tile_a", "tile_b")
     reach = components(tiles.applyInArrow(search, "a long, b long"))

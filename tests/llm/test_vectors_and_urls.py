@@ -52,6 +52,16 @@ def test_near_vectors_match_brute_force(spark, vectors):
     assert near_vectors(rows.limit(0)).collect() == []
 
 
+def test_dense_groups_within_reach_are_joined(spark):
+    chance = np.random.default_rng(7)
+    axes = np.eye(64)
+    centres = [axes[0], 0.95 * axes[0] + np.sqrt(1 - 0.95**2) * axes[1], axes[2]]
+    every = np.concatenate([c + chance.normal(scale=s / 8, size=(n, 64)) for c, n, s in zip(centres, (80, 80, 250), (0.05, 0.05, 0.5))])
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(every)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(rows).collect()}
+    assert [got[i] for i in range(160)] == [(159, 0)] * 160
+
+
 def test_url_rules_and_models(spark):
     rules = [Rule("allow", "com"), Rule("block", "bad.com", "/x/"), Rule("block", "net")]
     urls = [f"http://good{i}.com/news/{i}" for i in range(60)] + [f"http://cheap{i}.net/pills/{i}" for i in range(60)]
