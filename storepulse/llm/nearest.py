@@ -51,6 +51,7 @@ def _tile(queries: tuple, candidates: tuple, k: int):
     bound = lost[:, None] + lost2 + 3 * lost[:, None] * lost2 + 1e-6
     cosine[ids[:, None] == others] = -9
     low = cosine - bound
+    low = low[:, np.unique(others, return_index=True)[1]]  # a repeated id must not take several of the k places
     floor = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(ids), -8.0)
     row, column = np.nonzero((cosine + bound >= floor[:, None]) & (cosine > -8))
     exact = np.einsum("ij,ij->i", units[row], units2[column])

@@ -34,6 +34,13 @@ def test_nearest_match_brute_force(spark, vectors):
             assert got[query, rank] == (best, pytest.approx(cosine[best]))
 
 
+def test_repeated_candidates_leave_room_for_others(spark):
+    candidates = [(1, [1.0, 0.01])] * 9 + [(i, [1.0, i / 10]) for i in range(2, 12)]
+    schema = "id long, vector array<double>"
+    got = nearest(spark.createDataFrame([(0, [1.0, 0.0])], schema), spark.createDataFrame(candidates, schema).coalesce(1))
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_near_vectors_match_brute_force(spark, vectors):
     rows = spark.createDataFrame(vectors + ODD, "vec_id long, embedding array<float>, label int")
     units = np.array([v for _, v, _ in vectors])
