@@ -1,8 +1,9 @@
 """Dropping lines that repeat across documents, with variable parts generalised.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their first three. Numbers count as equal everywhere. The lines at a leaf
-share one template, the most frequent word at each place; a line belongs to it
+their first three. Numbers count as equal, except in lines made mostly of them,
+such as the rows of a table: those repeat only with the same numbers. The other
+lines at a leaf share one template, the most frequent word at each place; a line belongs to it
 when it agrees at 85 % of its places, so names or dates in boilerplate don't
 hide it. Lines outside their leaf's template are compared whole.
 """
@@ -16,16 +17,22 @@ from storepulse.llm.tables import saved
 
 LEADING_WORDS = 3
 MIN_AGREEMENT = 0.85
+VARIABLE_WORD = r"0\S*|(?<!\S)[^\s\p{L}0]+(?!\S)"  # with numbers written as 0: a word with a number, or without any letter
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, mark, place, line, form, leaf) for every line of three words or more; ``mark`` tells texts of one doc_id apart."""
-    text = F.regexp_replace("text", "[0-9]+", "0")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     rows = rows.withColumn("line", F.trim("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    start = F.substring_index("line", " ", LEADING_WORDS)
-    return rows.where(words >= LEADING_WORDS).withColumns({"form": F.xxhash64("line"), "leaf": F.xxhash64(words, start)})
+    rows = rows.where(words >= LEADING_WORDS).withColumn("general", F.regexp_replace("line", "[0-9]+", "0"))
+    other_digits = (F.octet_length("general") > F.length("general")) & F.rlike("general", F.lit(r"\p{Nd}"))
+    mostly = 2 * F.regexp_count("general", F.lit(VARIABLE_WORD)) >= F.regexp_count("general", F.lit(r"\S+"))
+    rows = rows.withColumn("numeric", (F.contains("general", F.lit("0")) | other_digits) & mostly)
+    rows = rows.withColumn("line", F.when(F.col("numeric"), F.col("line")).otherwise(F.col("general")))
+    leaf = F.when(F.col("numeric"), F.xxhash64("line")).otherwise(F.xxhash64(words, F.substring_index("line", " ", LEADING_WORDS)))
+    rows = rows.withColumns({"form": F.xxhash64("line"), "leaf": leaf})
+    return rows.drop("general", "numeric")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -131,6 +131,13 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
     assert got == {3: "a line of its own", 1: rows[1][1], 2: rows[2][1], 4: "", 5: None, 6: "", None: lines}
 
 
+def test_rows_of_numbers_repeat_only_with_equal_values(spark):
+    texts = ["12 40 7\n| 1 | 20 |\n1 2 3 4 5 6 7 8 9\nPage 3 of the 2020 report", "93 5 61\n| 4 | 31 |\n1 2 3 4 5 6 7 8 10\n12 40 7\nPage 4 of the 2021 report"]
+    rows = spark.createDataFrame([(i, text, "", "", "") for i, text in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in without_repeated_lines(rows).collect()}
+    assert got == {0: texts[0], 1: "93 5 61\n| 4 | 31 |\n1 2 3 4 5 6 7 8 10"}
+
+
 def test_best_fit_respects_room_and_conflicts(docs):
     chance = random.Random(5)
     sizes = sorted((chance.randint(1, 100) for _ in range(400)), reverse=True)
