@@ -7,7 +7,7 @@ many places as its share of all documents calls for, so no source crowds a
 sequence. Open sequences are kept in order of the room left; the search
 starts at the tightest and goes on until one is compatible.
 
-Documents are packed in groups of some ten thousand that chance puts
+Their parts are packed in groups of some ten thousand that chance puts
 together; groups share nothing, so any number of tasks can pack at once.
 """
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.tables import with_package
+from storepulse.llm.tables import saved, with_package
 
 GROUP_ROWS = 16384
 SOURCE_SLACK = 1.5  # places for a source in each sequence, as a multiple of its mean number there
@@ -66,18 +66,22 @@ def packed(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     """(sequence_id, place, doc_id, first_word, n_tokens): where each part of each document goes.
 
     ``docs`` holds doc_id, text and source, and may hold ``cluster``, a
-    duplicate cluster; without it documents of equal text form one. A
+    duplicate cluster; where it is missing or null, documents of equal text
+    form one. A
     document takes a token for each word and one for its end. Longer ones than ``capacity``
     are cut into parts that fill a sequence, and a rest. Null and empty texts
     take one token; rows without doc_id or source are packed like others;
     repeated rows are packed each. Other columns are not read.
     """
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)) + 1
-    cluster = F.col("cluster").cast("string") if "cluster" in docs.columns else F.xxhash64("text")
+    cluster = F.xxhash64("text").cast("string")
+    if "cluster" in docs.columns:
+        cluster = F.coalesce(F.col("cluster").cast("string"), cluster)
     rows = docs.select("doc_id", F.xxhash64("source").alias("source"), F.xxhash64(cluster).alias("cluster"), tokens.alias("tokens"))
+    rows = saved(rows, "document-tokens")
+    groups = 1 + (rows.agg(F.sum(F.expr(f"(tokens - 1) div {capacity} + 1"))).first()[0] or 0) // GROUP_ROWS
     rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.expr(f"int((tokens - 1) div {capacity})"))))
     rows = rows.withColumns({"first_word": F.col("part") * capacity, "n_tokens": F.least(F.lit(capacity), F.expr(f"tokens - part * {capacity}"))})
-    groups = 1 + docs.count() // GROUP_ROWS
     rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "part"), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:

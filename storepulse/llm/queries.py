@@ -49,8 +49,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document goes in training sequences of 2048 tokens."""
-    return packed(read_table(spark, data_dir, "documents"), capacity=2048)
+    """Where each document goes in training sequences of 2048 tokens, near copies in different ones."""
+    docs = read_table(spark, data_dir, "documents")
+    clusters = near_copies(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return packed(docs.join(clusters, "doc_id", "left"), capacity=2048)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:

@@ -13,11 +13,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_pairs, language_model
+from storepulse.llm import byte_pairs, language_model, packing
 from storepulse.llm.language_model import text_scores
 from storepulse.llm.near_copies import near_copies
 from storepulse.llm.packing import best_fit, packed
 from storepulse.llm.pseudonyms import disguised, permuted, with_pseudonyms
+from storepulse.llm.queries import packed_documents
 from storepulse.llm.repeated_lines import without_repeated_lines
 from storepulse.llm.toxicity import toxicity_scores, train, without_toxic
 
@@ -138,6 +139,20 @@ def test_rows_of_numbers_repeat_only_with_equal_values(spark):
     assert got == {0: texts[0], 1: "93 5 61\n| 4 | 31 |\n1 2 3 4 5 6 7 8 10"}
 
 
+def test_near_copies_go_to_different_sequences(spark, tmp_path):
+    base = [f"word{i}" for i in range(100)]
+    texts = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 100, 10)]
+    rows = spark.createDataFrame([(i, text, "en", "s", "") for i, text in enumerate(texts)], SCHEMA)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    assert len({r["sequence_id"] for r in packed_documents(spark, str(tmp_path)).collect()}) == len(texts)
+
+
+def test_parts_of_long_documents_are_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ROWS", 4)
+    rows = packed(spark.createDataFrame([(1, "word " * 400, "en", "s", "")], SCHEMA), capacity=10).collect()
+    assert len(rows) == 41 and len({r["sequence_id"] >> 32 for r in rows}) > 4
+
+
 def test_best_fit_respects_room_and_conflicts(docs):
     chance = random.Random(5)
     sizes = sorted((chance.randint(1, 100) for _ in range(400)), reverse=True)
