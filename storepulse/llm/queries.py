@@ -9,12 +9,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.alignment import aligned_tokens, with_link_counts
 from storepulse.llm.byte_pairs import token_digests, tokens
 from storepulse.llm.language_model import text_scores
+from storepulse.llm.languages import language_models, text_languages, vocabulary
 from storepulse.llm.near_copies import near_copies
 from storepulse.llm.near_vectors import near_vectors
 from storepulse.llm.nearest import nearest
 from storepulse.llm.packing import packed
+from storepulse.llm.part_codes import books_digest, part_codes, with_label_errors
 from storepulse.llm.pseudonyms import with_pseudonyms
 from storepulse.llm.repeated_lines import without_repeated_lines
 from storepulse.llm.toxicity import toxicity_scores, train
@@ -23,6 +26,8 @@ from storepulse.sources.tables import read_table
 
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change me where pseudonyms must stay secret").encode()[:48]
 
+PIECES = "piece_bpe_32k.model"
+
 URL_RULES = (
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
@@ -72,13 +77,13 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pseudonyms(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
 
 
-def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def token_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Byte-pair token counts of whole documents, with digests of their ids and of the decoded bytes.
 
-    ``vocabulary`` is the path of a rank file; by default the multilingual
+    ``ranks_path`` is the path of a rank file; by default the multilingual
     one in the folder that TOKENIZER_DIR names.
     """
-    ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken", ranks_path)
     return token_digests(tokens(read_table(spark, data_dir, "documents"), ranks))
 
 
@@ -97,6 +102,43 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_table(spark, data_dir, "documents"), width=2, percent=80)
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for each embedding, its error, that of its label, and a digest of the codebooks."""
+    coded, books = part_codes(read_table(spark, data_dir, "embeddings"))
+    code = F.lower(F.hex("code")).alias("code")
+    return with_label_errors(coded).select("vec_id", code, "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common its links are in all of them.
+
+    ``byte_level`` and ``pieces`` are the paths of a byte-level BPE vocabulary
+    and a SentencePiece model; by default those in the folder that
+    TOKENIZER_DIR names.
+    """
+    aligned = aligned_tokens(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json", byte_level), _tokenizer_file(PIECES, pieces))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str, pieces: str | None = None) -> DataFrame:
+    """The language of each document, learned from four fifths of those whose language is known.
+
+    ``pieces`` is the path of a SentencePiece model whose vocabulary the
+    language models share; by default the one in the folder that TOKENIZER_DIR
+    names.
+    """
+    docs, names = read_table(spark, data_dir, "documents"), vocabulary(_tokenizer_file(PIECES, pieces))
+    held_out = _share("doc_id", 5) == 0
+    found = text_languages(docs, language_models(docs.where(~held_out), names), names)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _tokenizer_file(name: str, path: str | None) -> bytes:
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_bytes()
+
+
 def _share(column: str, parts: int) -> Column:
     """A fixed part number from 0 to ``parts`` - 1 for each value of ``column``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
