@@ -12,7 +12,7 @@ next probability.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_LETTERS = 1 << 17  # letters of words that are cut at once
 ROUNDS = 3
 SMOOTHING = 0.1
-HELD_WORDS = 1 << 18  # words counted or scored before a task starts afresh with them
+HELD_WORDS = 1 << 19  # words counted or scored before a task starts afresh with them
 
 
 class Pieces:
@@ -171,20 +171,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """(lang, word, n): how often each word occurs in the texts of each language."""
 
     def count(batches):
-        held: Counter[tuple[str, str]] = Counter()
+        held: defaultdict[str, Counter[str]] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                for word, n in Counter(words_of(text)).items():
-                    held[lang, word] += n
-                if len(held) > HELD_WORDS:
-                    yield rows(held)
-                    held.clear()
-        if held:
-            yield rows(held)
-
-    def rows(held):
-        langs, words = zip(*held)
-        return pa.RecordBatch.from_pydict({"lang": langs, "word": words, "n": list(held.values())})
+                held[lang].update(words_of(text))
+                if len(held[lang]) > HELD_WORDS:
+                    yield rows(lang, held.pop(lang))
+        for lang, words in held.items():
+            yield rows(lang, words)
+
+    def rows(lang, words):
+        return pa.RecordBatch.from_pydict({"lang": [lang] * len(words), "word": list(words), "n": list(words.values())})
 
     return with_package(texts).mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
