@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.functions.numbers import to_long
 from storepulse.schemas import EVENT_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -20,13 +19,12 @@ STRICT_JSON = {
 
 # Every field is read as text: a JSON string as is, any other value as its
 # compact JSON text. Numbers in event payloads arrive quoted, so typed fields
-# would silently read as NULL.
-EVENT_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in EVENT_COLUMNS] + [T.StructField(CORRUPT, T.StringType())]
-)
+# would silently read as NULL. The payload is read as the first of two array
+# entries, since Spark's parser stops after the first value: the second entry
+# is found only if nothing else follows the payload.
+END_MARK = "end_of_payload"
+EVENT_PAYLOAD_TYPE = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in (*EVENT_COLUMNS, END_MARK)]))
 OBJECT_CHECK_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])
-ENTRIES_TYPE = T.MapType(T.StringType(), T.StringType())
-END_MARK = "end of payload"
 
 ACCEPTED = "accepted"
 UNPARSABLE = "unparsable"
@@ -34,8 +32,8 @@ NO_EVENT_TYPE = "no_event_type"
 
 
 def parse_event_payload(text: Column) -> Column:
-    """Struct of the nine event fields as text, plus the corrupt-record column."""
-    return F.from_json(text, EVENT_PAYLOAD_SCHEMA, STRICT_JSON)
+    """The payload's nine event fields as text in entry 0, and the end mark in entry 1; see :func:`payload_status`."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), EVENT_PAYLOAD_TYPE, STRICT_JSON)
 
 
 def is_one_value(text: Column) -> Column:
@@ -54,12 +52,13 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(check.isNotNull() & check[CORRUPT].isNull(), F.lit(False)) & is_one_value(text)
 
 
-def payload_status(text: Column, parsed: Column) -> Column:
-    """'accepted', 'unparsable' or 'no_event_type' for one event payload."""
-    valid = text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text)
+def payload_status(parsed: Column) -> Column:
+    """'accepted', 'unparsable' or 'no_event_type' for one payload, as :func:`parse_event_payload` reads it."""
+    event, mark = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))[END_MARK]
+    whole = (F.size(parsed) == 2) & event.isNotNull() & mark.isNotNull()
     return (
-        F.when(~F.coalesce(valid, F.lit(False)), F.lit(UNPARSABLE))
-        .when(parsed["event_type"].isNull(), F.lit(NO_EVENT_TYPE))
+        F.when(~F.coalesce(whole, F.lit(False)), F.lit(UNPARSABLE))
+        .when(event["event_type"].isNull(), F.lit(NO_EVENT_TYPE))
         .otherwise(F.lit(ACCEPTED))
     )
 
@@ -82,10 +81,11 @@ def counts_to_json(counts: Column) -> Column:
 def parse_counts(text: Column) -> Column:
     """Map of event type to count from a count payload; NULL unless a JSON object.
 
-    Entries whose value isn't a 64-bit integer are left out.
+    Entries whose value isn't a 64-bit integer are left out, quoted numbers
+    too: a variant keeps the type that each value has in the text.
     """
-    entries = F.map_filter(F.from_json(text, ENTRIES_TYPE, STRICT_JSON), lambda _, v: F.coalesce(to_long(v).isNotNull(), F.lit(False)))
-    return F.when(is_json_object(text), F.transform_values(entries, lambda _, v: to_long(v)))
+    entries = F.map_filter(F.from_json(text, "map<string,variant>", STRICT_JSON), lambda _, v: F.schema_of_variant(v) == "BIGINT")
+    return F.when(is_json_object(text), F.transform_values(entries, lambda _, v: F.try_variant_get(v, "$", "bigint")))
 
 
 def json_entry_count(text: Column) -> Column:

@@ -48,8 +48,8 @@ def parsed_records(records: DataFrame) -> DataFrame:
         *RECORD_KEY,
         "timestamp",
         "value_text",
-        payload_status(F.col("value_text"), F.col("p")).alias("status"),
-        *[F.col("p")[c].alias(c) for c in EVENT_COLUMNS],
+        payload_status(F.col("p")).alias("status"),
+        *[F.get("p", F.lit(0))[c].alias(c) for c in EVENT_COLUMNS],
     )
 
 

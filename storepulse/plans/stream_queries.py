@@ -129,9 +129,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, source) -> DataFrame:
     root = fresh_dir(spark, "landed_topic")
-    landing.land_topic(
-        spark, source, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW
-    ).awaitTermination()
+    landing.keep_landing(spark, source, root, AVAILABLE_NOW)
     return landing.read_landed(spark, f"{root}/table")
 
 

@@ -1,45 +1,44 @@
 """Generations: replacing stored data without deleting anything.
 
-A table or job folder holds numbered generations. Writing a new generation
-and then recording its number makes it current; readers only ever see the
-current one, and an interrupted write leaves the previous one current.
-Older generations stay on storage for an operator to remove.
+A table or job folder holds numbered generations. A run first claims a number
+that no other run has, then writes its folder, then marks it as finished;
+readers only ever see the finished generation with the largest number. An
+interrupted run leaves the previous one current, and of two overlapping runs
+the one that claimed its number later wins. Older generations stay on storage
+for an operator to remove.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from storepulse.sources.tables import read_or_empty
+from storepulse.sinks.files import create_once, numbers_in
 
-MARKS = "_generations"
-MARK_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType()), T.StructField("folder", T.StringType())])
 
+def claim_generation(spark: SparkSession, root: str) -> int:
+    """A generation number under ``root`` that this call alone has got."""
+    number = max(numbers_in(spark, f"{root}/_claimed"), default=0) + 1
+    while not create_once(spark, f"{root}/_claimed/{number}"):
+        number += 1
+    return number
 
-def current_generation(spark: SparkSession, root: str) -> int:
-    """The current generation under ``root``; 0 until one is recorded."""
-    marks = read_or_empty(spark, f"{root}/{MARKS}", MARK_SCHEMA)
-    latest = marks.agg(F.max("generation")).first()[0]
-    return int(latest or 0)
+
+def finish_generation(spark: SparkSession, root: str, generation: int) -> None:
+    """Show ``generation`` to readers; a later one that is finished already stays current."""
+    create_once(spark, f"{root}/_finished/{generation}")
 
 
-def current_folder(spark: SparkSession, root: str) -> str | None:
-    """The folder of the current generation under ``root``, None before the first."""
-    marks = read_or_empty(spark, f"{root}/{MARKS}", MARK_SCHEMA)
-    row = marks.orderBy(F.col("generation").desc()).select("folder").first()
-    return None if row is None else f"{root}/{row[0]}"
+def current_generation(spark: SparkSession, root: str) -> int:
+    """The current generation under ``root``; 0 until one is finished."""
+    return max(numbers_in(spark, f"{root}/_finished"), default=0)
 
 
-def record_generation(spark: SparkSession, root: str, generation: int, folder: str | None = None) -> None:
-    """Make ``generation`` (stored in ``folder`` under ``root``) the current one."""
-    row = (int(generation), folder or f"generation={int(generation)}")
-    spark.createDataFrame([row], MARK_SCHEMA).write.mode("append").parquet(f"{root}/{MARKS}")
+def generation_folder(root: str, generation: int) -> str:
+    return f"{root}/generation={generation}"
 
 
 def start_new_generation(spark: SparkSession, root: str) -> int:
-    """Record and return a fresh generation number under ``root``."""
-    nxt = current_generation(spark, root) + 1
-    record_generation(spark, root, nxt)
-    return nxt
+    """Claim and return a new generation under ``root`` that is current at once."""
+    generation = claim_generation(spark, root)
+    finish_generation(spark, root, generation)
+    return generation

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storepulse.schemas import REPORT_SCHEMA
-from storepulse.sinks.generations import current_folder, current_generation, record_generation
+from storepulse.sinks.generations import claim_generation, current_generation, finish_generation, generation_folder
 
 
 def replace_table(df: DataFrame, path: str) -> str:
@@ -20,19 +18,19 @@ def replace_table(df: DataFrame, path: str) -> str:
     deleted.
     """
     spark = df.sparkSession
-    generation = current_generation(spark, path) + 1
-    folder = f"generation={generation}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{path}/{folder}")
-    record_generation(spark, path, generation, folder)
-    return f"{path}/{folder}"
+    generation = claim_generation(spark, path)
+    folder = generation_folder(path, generation)
+    df.write.parquet(folder)
+    finish_generation(spark, path, generation)
+    return folder
 
 
 def read_table_generation(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current content of a table written by :func:`replace_table`."""
-    folder = current_folder(spark, path)
-    if folder is None:
+    generation = current_generation(spark, path)
+    if not generation:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(generation_folder(path, generation))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

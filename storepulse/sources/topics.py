@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.schemas import MESSAGE_SCHEMA
 
@@ -68,12 +69,23 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.load(topic.path) if topic.path else reader.load()
 
 
-def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a stream from its earliest record; a file that cannot be read is an error."""
+def read_topic_stream(
+    spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None, skipped: list[str] | None = None
+) -> DataFrame:
+    """A topic as a stream from its earliest record.
+
+    A file that cannot be read is an error, unless it is one of ``skipped``,
+    which aren't opened.
+    """
     reader = _reader(spark.readStream, topic, streaming=True)
     if max_files_per_trigger and topic.format != "kafka":
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(topic.path) if topic.path else reader.load()
+    records = reader.load(topic.path) if topic.path else reader.load()
+    if skipped:
+        # Spark leaves out whole files by this filter; it knows local ones with one slash.
+        names = [*skipped, *(path.replace("file:///", "file:/") for path in skipped)]
+        records = records.where(~F.col("_metadata.file_path").isin(names))
+    return records
 
 
 def may_hold_copies(topic: Topic) -> bool:

@@ -7,20 +7,21 @@ counts do not depend on how the stream is cut into micro-batches, on where it
 is restarted, or on how late a record comes. Counts start from zero in every
 batch and are never running totals.
 
-Each micro-batch counts the batches it touched anew and hands them, in order,
-to the console, to the analytics topic (one JSON message per batch, keyed
-event_type_agg, stamped with the batch time) and to the count history.
-Rejected records go to a quarantine table. A batch is published once a later
-one has been seen, or when a finite run ends; records that come after that
-give a new message with a larger offset.
+Each micro-batch counts only the records that it reads for the first time, so
+its cost doesn't grow with the stream. It adds these counts to those of the
+same batches before and hands the sums, in order, to the console, to the
+analytics topic (one JSON message per batch, keyed event_type_agg, stamped
+with the batch time) and, as increments, to the count history. Rejected
+records go to a quarantine table. A batch is published once a later one has
+been seen, or when a finite run ends; a batch gets another message, with a
+larger offset, only if later records change its counts.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.payloads import ACCEPTED, counts_to_json
@@ -30,12 +31,17 @@ from storepulse.operators.activity import pack_counts
 from storepulse.operators.messages import parsed_records
 from storepulse.operators.ranking import top_n_per_group
 from storepulse.schemas import AGGREGATE_KEY, ANALYTICS_TOPIC, BATCH_SECONDS, PREVIEW_ROWS, RECORD_KEY
+from storepulse.sinks.files import create_once, exists
+from storepulse.sinks.generations import current_generation, start_new_generation
 from storepulse.sinks.topics import write_messages
-from storepulse.sources.topics import Topic, read_topic, read_topic_stream
+from storepulse.sources.tables import read_or_empty
+from storepulse.sources.topics import Topic, may_hold_copies, read_topic, read_topic_stream
 from storepulse.streaming import state
+from storepulse.streaming.positions import first_seen
 
 TYPE = "type"
 CATEGORY = "category"
+KEPT_MICROS = 600_000_000  # how long after a batch its counts are kept at hand for records that still come
 REJECTS_SCHEMA = "topic string, partition int, offset bigint, reason string, value string"
 
 
@@ -67,6 +73,11 @@ def preview(type_counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return ranked.drop("_n")
 
 
+def category_rows(counts: DataFrame) -> DataFrame:
+    """Category rows of fanned-out counts, as (batch_time, event_type, event_count) for :func:`preview`."""
+    return counts.where(F.col("kind") == CATEGORY).select("batch_time", F.col("name").alias("event_type"), "event_count")
+
+
 def landed_offset(batch_time, epoch: int):
     """Offset of a count message on a landed topic: batch time, then micro-batch.
 
@@ -87,6 +98,14 @@ def aggregate_messages(type_counts: DataFrame) -> DataFrame:
     )
 
 
+def _micros(time: Column) -> Column:
+    return F.unix_micros(time)
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
 class EventCountsJob:
     """The streaming count job, with its state under ``root`` on shared storage.
 
@@ -121,8 +140,7 @@ class EventCountsJob:
         self.strict = strict
         self.max_files_per_trigger = max_files_per_trigger
         self.on_sink = on_sink
-        self.newest: datetime.datetime | None = None
-        self.generation = state.current_generation(spark, self.root)
+        self.generation = current_generation(spark, self.root)
 
     # --- layout ---------------------------------------------------------
     @property
@@ -137,10 +155,19 @@ class EventCountsJob:
     def rejects_path(self) -> str:
         return f"{self.generation_dir}/rejects"
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.generation_dir}/checkpoints/counts"
+
+    def _kept_path(self, epoch: int) -> str:
+        return f"{self.generation_dir}/kept/epoch={epoch}"
+
+    def _sent_mark(self, epoch: int) -> str:
+        return f"{self.generation_dir}/sent/{epoch}"
+
     def reset(self) -> int:
         """Clear history and stream position: the next start rereads the topic from its start."""
-        self.generation = state.start_new_generation(self.spark, self.root)
-        self.newest = None
+        self.generation = start_new_generation(self.spark, self.root)
         return self.generation
 
     # --- the stream -------------------------------------------------------
@@ -152,9 +179,9 @@ class EventCountsJob:
         """
         records = read_topic_stream(self.spark, self.source, self.max_files_per_trigger)
         if self.console:
-            records.printSchema()
+            parsed_records(records).printSchema()
         return (
-            records.writeStream.option("checkpointLocation", f"{self.generation_dir}/checkpoints/counts")
+            records.writeStream.option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"processingTime": f"{self.seconds} seconds"}))
             .foreachBatch(self._sink)
             .start()
@@ -166,36 +193,72 @@ class EventCountsJob:
         self.publish_newest()
 
     def publish_newest(self) -> None:
-        """Publish the batch that was held back because no later one had been seen."""
-        if self.analytics is None:
+        """Publish the batch that was held back because no later one had been seen, unless that has been done."""
+        epoch = state.last_micro_batch(self.spark, self.checkpoint)
+        if self.analytics is None or epoch is None or exists(self.spark, self._sent_mark(epoch)):
             return
-        rows = state.read_or_empty(self.spark, self.counts_path, state.HISTORY_SCHEMA).where(F.col("kind") == TYPE)
-        last = rows.orderBy(F.desc("batch_time"), F.desc("epoch")).select("batch_time", "counts", "epoch").first()
-        if last is not None:
-            self._publish(self.history().where(F.col("batch_time") == F.lit(last["batch_time"])), last["epoch"])
+        kept = self._kept(epoch)
+        newest = kept.agg(_micros(F.max("batch_time"))).first()[0]
+        if newest is not None:
+            self._publish(type_rows(kept).where(F.col("batch_time") == _instant(newest)), epoch)
+        create_once(self.spark, self._sent_mark(epoch))
 
     # --- per micro-batch --------------------------------------------------
     def _sink(self, records: DataFrame, epoch: int) -> None:
         fields = ["status", "event_type", "category_code", "timestamp", *RECORD_KEY]
         rejected = F.when(F.col("status") != ACCEPTED, F.col("value_text")).alias("value")
-        parsed = parsed_records(records).select(*fields, rejected).persist()
-        counts = None
+        parsed = parsed_records(records).select(*fields, rejected)
+        copies = may_hold_copies(self.source)
+        parsed = (parsed.distinct() if copies else parsed).persist()
+        fresh = first_seen(parsed, f"{self.generation_dir}/positions", epoch) if copies else parsed
+        added = state.count_items(counted_items(fresh, self.seconds)).persist()
+        sums = None
         try:
-            self._quarantine(parsed.where(F.col("status") != ACCEPTED))
-            counts = state.whole_counts(counted_items(parsed, self.seconds), f"{self.generation_dir}/records")
-            types = type_rows(counts)
+            self._quarantine(fresh.where(F.col("status") != ACCEPTED))
+            sums, newest, before = self._summed(added, epoch)
+            touched = sums.where("touched")
             if self.console:
-                self._print(types)
+                self._print(touched)
             self._notify("console", epoch)
-            if self.analytics is not None:
-                self._publish(self._complete(types, epoch), epoch)
+            if self.analytics is not None and newest is not None:
+                held_back = before if epoch and not exists(self.spark, self._sent_mark(epoch - 1)) else None
+                due = F.col("touched") if held_back is None else F.col("touched") | (F.col("batch_time") == _instant(held_back))
+                self._publish(type_rows(sums.where(due & (F.col("batch_time") < _instant(newest)))), epoch)
+                if before == newest and held_back is None and touched.where(F.col("batch_time") == _instant(newest)).isEmpty():
+                    create_once(self.spark, self._sent_mark(epoch))  # sent before and not changed since
             self._notify("publish", epoch)
-            state.write_history(counts, self.counts_path, epoch)
+            state.append_counts(added, self.counts_path, epoch)
             self._notify("history", epoch)
         finally:
-            parsed.unpersist()
-            if counts is not None:
-                counts.unpersist()
+            for frame in (parsed, added, sums):
+                if frame is not None:
+                    frame.unpersist()
+
+    def _kept(self, epoch: int) -> DataFrame:
+        """The counts of the newest batches after micro-batch ``epoch``."""
+        return read_or_empty(self.spark, self._kept_path(epoch), state.COUNTS_SCHEMA).distinct()
+
+    def _summed(self, added: DataFrame, epoch: int) -> tuple[DataFrame, int | None, int | None]:
+        """Whole counts of the batches in ``added`` and of recent ones, then the newest batch now and before.
+
+        ``touched`` marks batches with new counts. Earlier counts come from the
+        table that the last micro-batch kept; only for records that are later
+        than that table reaches is the history read. Times are in microseconds.
+        """
+        low, high = added.agg(_micros(F.min("batch_time")), _micros(F.max("batch_time"))).first()
+        kept = self._kept(epoch - 1) if epoch else self.spark.createDataFrame([], state.COUNTS_SCHEMA)
+        before = kept.agg(_micros(F.max("batch_time"))).first()[0] if epoch else None
+        newest = max((t for t in (high, before) if t is not None), default=None)
+        if before is not None and low is not None and low <= before - KEPT_MICROS:
+            between = _instant(low), _instant(before - KEPT_MICROS)
+            older = state.stored_counts(self.spark, self.counts_path, between, before=epoch)
+            kept = kept.unionByName(older.join(added.select("batch_time").distinct(), "batch_time", "left_semi"))
+        new = added.select("batch_time", F.lit(True).alias("touched")).distinct()
+        sums = state.added_up(kept.unionByName(added)).join(new, "batch_time", "left")
+        sums = sums.withColumn("touched", F.coalesce("touched", F.lit(False))).persist()
+        recent = sums.where(F.col("batch_time") > _instant((newest or 0) - KEPT_MICROS))
+        recent.select(state.COUNTS_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self._kept_path(epoch))
+        return sums, newest, before
 
     def _quarantine(self, rejected: DataFrame) -> None:
         rows = rejected.select(*RECORD_KEY, F.col("status").alias("reason"), "value")
@@ -204,21 +267,11 @@ class EventCountsJob:
             raise ValueError(f"rejected record {first.topic}/{first.partition}/{first.offset}: {first.reason}")
         rows.write.mode("append").parquet(self.rejects_path)
 
-    def _print(self, types: DataFrame) -> None:
-        """Print up to ``preview_rows`` event-type counts of every batch, oldest batch first."""
-        for row in preview(types, self.preview_rows).orderBy("batch_time", "event_type").toLocalIterator():
-            print(row.batch_time, row.event_type, row.event_count, sep="\t")
-
-    def _complete(self, types: DataFrame, epoch: int) -> DataFrame:
-        """The counts that can be published: of touched batches, and of the one held back before, all but the newest."""
-        if self.newest is None and epoch:
-            self.newest = self.history().agg(F.max("batch_time")).first()[0]
-        before, touched = self.newest, types.agg(F.max("batch_time")).first()[0]
-        self.newest = max((t for t in (before, touched) if t is not None), default=None)
-        if before is not None and self.newest != before:
-            held = self.history().where(F.col("batch_time") == F.lit(before))
-            types = types.unionByName(held.join(types.select("batch_time").distinct(), "batch_time", "left_anti"))
-        return types.where(F.col("batch_time") < F.lit(self.newest))
+    def _print(self, counts: DataFrame) -> None:
+        """Print up to ``preview_rows`` category counts and event-type counts of every batch, oldest batch first."""
+        for kind, rows in ((CATEGORY, category_rows(counts)), (TYPE, type_rows(counts))):
+            for row in preview(rows, self.preview_rows).orderBy("batch_time", "event_type").toLocalIterator():
+                print(row.batch_time, kind, row.event_type, row.event_count, sep="\t")
 
     def _publish(self, types: DataFrame, epoch: int) -> None:
         msgs = aggregate_messages(types).select(
@@ -246,7 +299,7 @@ class EventCountsJob:
 
     def rejects(self) -> DataFrame:
         """(topic, partition, offset, reason, value) of every record that could not be counted."""
-        return state.read_or_empty(self.spark, self.rejects_path, REJECTS_SCHEMA).distinct()
+        return read_or_empty(self.spark, self.rejects_path, REJECTS_SCHEMA).distinct()
 
 
 def published_batches(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.schemas import MESSAGE_SCHEMA
 from storepulse.sources.topics import Topic, read_topic_stream
+from storepulse.streaming.supervisor import keep_running
 
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -24,10 +25,11 @@ def land_topic(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    skipped: list[str] | None = None,
 ):
-    """Start a query appending the topic's records to ``table_path``."""
+    """Start a query appending the topic's records to ``table_path``; files in ``skipped`` are left out."""
     return (
-        read_topic_stream(spark, source, max_files_per_trigger)
+        read_topic_stream(spark, source, max_files_per_trigger, skipped)
         .select(*LANDED_COLUMNS)
         .writeStream.format("parquet")
         .option("path", table_path)
@@ -37,6 +39,19 @@ def land_topic(
     )
 
 
+def keep_landing(spark: SparkSession, source: Topic, root: str, trigger: dict | None = None, **settings) -> None:
+    """Land a topic under ``root`` until the stream ends, going on after read errors.
+
+    The records lie in ``table``, the list of damaged files in ``skipped``;
+    ``settings`` are those of :func:`keep_running`.
+    """
+
+    def start(skipped: list[str]):
+        return land_topic(spark, source, f"{root}/table", f"{root}/checkpoint", trigger, skipped=skipped)
+
+    keep_running(spark, source, start, f"{root}/skipped", **settings)
+
+
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed records, one for each position."""
     schema = MESSAGE_SCHEMA.fieldNames()

@@ -1,16 +1,13 @@
-"""Count tables and job generations on shared storage.
-
-A streaming job appends the few fields it counts of every record, by date,
-and counts the touched batches anew from there. A batch's counts are therefore
-whole whenever they are written, however late or in what pieces its records
-arrive, and the stream itself holds no state. The history gets one row per
-batch; a batch touched again gets a newer row, and readers keep the newest. A
-retried micro-batch appends the same records and rows again, which changes
-nothing.
-
-A job's checkpoints and tables live under one generation folder; a replay
-starts a new generation instead of deleting anything, so nothing from before
-the reset is read again.
+"""Count histories that grow by increments, on shared storage.
+
+Each micro-batch counts the records that it reads for the first time and
+appends these increments; a batch's counts are the sum of its increments,
+however late or in what pieces its records arrive. A retried micro-batch
+appends the same rows again, which readers drop as copies.
+
+A snapshot folds everything up to a micro-batch into a small table. Readers
+take the newest snapshot together with the increments of later micro-batches,
+so a running job can be compacted.
 """
 
 from __future__ import annotations
@@ -19,88 +16,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.operators.sizing import small_values
-from storepulse.schemas import RECORD_KEY
-from storepulse.sinks.generations import current_generation, start_new_generation
+from storepulse.sinks.files import create_once, numbers_in
+from storepulse.sinks.generations import claim_generation, current_generation, finish_generation, generation_folder
 from storepulse.sources.tables import read_or_empty
 
-HISTORY_SCHEMA = T.StructType(
+COUNT_KEYS = ["kind", "batch_time", "name"]
+COUNTS_SCHEMA = T.StructType(
     [
-        T.StructField("batch_time", T.TimestampType()),
-        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("epoch", T.LongType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("batch_date", T.DateType()),
+        T.StructField("batch_time", T.TimestampType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("event_count", T.LongType()),
     ]
 )
+INCREMENTS_SCHEMA = T.StructType([*COUNTS_SCHEMA, T.StructField("epoch", T.LongType()), T.StructField("span", T.LongType())])
+SPAN = 1000  # micro-batches whose increments share a folder
+
+
+def count_items(items: DataFrame) -> DataFrame:
+    """(kind, batch_time, name, event_count) of counted items."""
+    return items.groupBy(*COUNT_KEYS).agg(F.count("*").alias("event_count"))
 
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+def added_up(counts: DataFrame) -> DataFrame:
+    """One row for each item, with the sum of its counts."""
+    return counts.groupBy(*COUNT_KEYS).agg(F.sum("event_count").alias("event_count"))
 
 
-def whole_counts(entries: DataFrame, path: str) -> DataFrame:
-    """(batch_time, kind, name, event_count) of every batch that ``entries`` touch, earlier entries included.
+def append_counts(counts: DataFrame, path: str, epoch: int) -> None:
+    """Append the counts that micro-batch ``epoch`` adds to the history at ``path``."""
+    rows = counts.withColumns({"epoch": F.lit(int(epoch)).cast("bigint"), "span": F.lit(int(epoch) // SPAN).cast("bigint")})
+    rows.write.mode("append").partitionBy("span").parquet(f"{path}/increments")
 
-    ``entries`` are the counted items of new records: the record's position,
-    batch_time, kind and name. They are appended to the table at ``path``;
-    only the touched dates are read back.
+
+def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The newest snapshot of a history, and the micro-batch that it reaches; nothing and -1 without one."""
+    generation = current_generation(spark, f"{path}/snapshots")
+    if not generation:
+        return spark.createDataFrame([], COUNTS_SCHEMA), -1
+    folder = generation_folder(f"{path}/snapshots", generation)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts"), numbers_in(spark, f"{folder}/reaches")[0]
+
+
+def stored_counts(spark: SparkSession, path: str, between: tuple[Column, Column] | None = None, before: int | None = None) -> DataFrame:
+    """(kind, batch_time, name, event_count) of the history at ``path``.
+
+    ``between`` limits it to batches from one time to another, and ``before``
+    to what earlier micro-batches than that have added.
     """
-    entries = entries.select(*RECORD_KEY, "batch_time", "kind", "name", utc_date(F.col("batch_time")).alias("batch_date")).persist()
-    try:
-        entries.write.mode("append").partitionBy("batch_date").parquet(path)
-        touched = entries.select("batch_time", "batch_date").distinct()
-        stored = entries.sparkSession.read.schema(entries.schema).parquet(path)
-        dates = small_values(touched, "batch_date", 100_000)
-        if dates is not None:
-            stored = stored.where(F.col("batch_date").isin(dates))
-        stored = stored.join(touched.select("batch_time"), "batch_time", "left_semi")
-        counts = stored.distinct().groupBy("batch_time", "kind", "name").agg(F.count("*").alias("event_count")).persist()
-        counts.count()
-        return counts
-    finally:
-        entries.unpersist()
-
-
-def write_history(counts: DataFrame, path: str, epoch: int) -> None:
-    """Write (batch_time, kind, name, event_count) rows of whole batches, one row per batch and kind."""
-    packed = counts.groupBy("batch_time", "kind").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", F.col("event_count").cast("bigint")))).alias("counts")
-    )
-    rows = packed.withColumns({"epoch": F.lit(int(epoch)).cast("bigint"), "batch_date": utc_date(F.col("batch_time"))})
-    rows.repartition("kind", "batch_date").write.mode("append").partitionBy("kind", "batch_date").parquet(path)
-
-
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """The newest history row of each batch and kind."""
-    return rows.groupBy("kind", "batch_date", "batch_time").agg(F.max("epoch").alias("epoch"), F.max_by("counts", "epoch").alias("counts"))
+    snapshot, reached = _snapshot(spark, path)
+    rows = read_or_empty(spark, f"{path}/increments", INCREMENTS_SCHEMA).where((F.col("span") >= max(0, reached) // SPAN) & (F.col("epoch") > reached))
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    if between is not None:
+        snapshot, rows = (x.where(F.col("batch_time").between(*between)) for x in (snapshot, rows))
+    once = rows.groupBy(*COUNT_KEYS, "epoch").agg(F.max("event_count").alias("event_count")).drop("epoch")
+    return added_up(snapshot.unionByName(once))
 
 
 def latest_counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """(batch_time, name, event_count) of one kind, as the newest rows hold them."""
-    rows = newest_rows(read_or_empty(spark, path, HISTORY_SCHEMA).where(F.col("kind") == kind))
-    return rows.select("batch_time", F.explode("counts").alias("name", "event_count"))
+    """(batch_time, name, event_count) of one kind."""
+    return stored_counts(spark, path).where(F.col("kind") == kind).drop("kind")
 
 
-def compact_history(spark: SparkSession, path: str, compacted: str) -> DataFrame:
-    """Fold the history at ``path`` into a new table with one row per batch and one file per kind and date.
+def compact_counts(spark: SparkSession, path: str) -> int:
+    """Fold the history at ``path`` into a new snapshot; returns the micro-batch that it reaches.
 
-    Nothing is deleted; readers move on to ``compacted``, which must not exist yet.
+    The job that writes the history may go on meanwhile: its newest
+    micro-batch, which may be unfinished, stays out. Increments that the
+    snapshot holds aren't read again and can be removed by folder.
+    """
+    increments = read_or_empty(spark, f"{path}/increments", INCREMENTS_SCHEMA)
+    newest = increments.agg(F.max("epoch")).first()[0]
+    if not newest:
+        return -1
+    generation = claim_generation(spark, f"{path}/snapshots")
+    folder = generation_folder(f"{path}/snapshots", generation)
+    stored_counts(spark, path, before=newest).write.parquet(f"{folder}/counts")
+    create_once(spark, f"{folder}/reaches/{newest - 1}")
+    finish_generation(spark, f"{path}/snapshots", generation)
+    return newest - 1
+
+
+def last_micro_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of the last micro-batch that the stream with this checkpoint has finished.
+
+    Spark keeps the marks of the newest hundred or so only, so this doesn't
+    slow down as a stream grows old.
     """
-    rows = newest_rows(read_or_empty(spark, path, HISTORY_SCHEMA)).select(HISTORY_SCHEMA.fieldNames())
-    rows.repartition("kind", "batch_date").write.partitionBy("kind", "batch_date").parquet(compacted)
-    return read_or_empty(spark, compacted, HISTORY_SCHEMA)
-
-
-__all__ = [
-    "HISTORY_SCHEMA",
-    "compact_history",
-    "current_generation",
-    "latest_counts",
-    "read_or_empty",
-    "start_new_generation",
-    "utc_date",
-    "whole_counts",
-    "write_history",
-]
+    return max(numbers_in(spark, f"{checkpoint}/commits"), default=None)

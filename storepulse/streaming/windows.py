@@ -3,8 +3,8 @@
 Two flavours over the payload's event_time:
 
 * tumbling counts take a record into its own window however late it arrives,
-  so a replay or backfill gives the same result; touched windows are counted
-  anew from a table of the few fields needed, and the stream holds no state;
+  so a replay or backfill gives the same result; each micro-batch appends what
+  its own new records add to the windows' counts;
 * watermarked counts finalise a window once the watermark passes its end,
   emit it once, and drop records that arrive after that.
 """
@@ -20,8 +20,9 @@ from storepulse.functions.times import interval_end, parse_event_time
 from storepulse.operators.messages import parsed_records
 from storepulse.schemas import BATCH_SECONDS, RECORD_KEY
 from storepulse.session import state_partitions
-from storepulse.sources.topics import Topic, may_hold_copies, read_topic_stream
+from storepulse.sources.topics import Topic, distinct_records, may_hold_copies, read_topic_stream
 from storepulse.streaming import state
+from storepulse.streaming.positions import first_seen
 
 WINDOW_COUNT_SCHEMA = T.StructType(
     [
@@ -32,11 +33,11 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def timed_records(records: DataFrame) -> DataFrame:
+def timed_records(records: DataFrame, copies: bool = True) -> DataFrame:
     """Accepted records with event_ts, the payload's event_time as a timestamp, one per record position."""
     parsed = parsed_records(records).where(F.col("status") == ACCEPTED)
     timed = parsed.select(*RECORD_KEY, "event_type", parse_event_time(F.col("event_time")).alias("event_ts"))
-    return timed.where(F.col("event_ts").isNotNull()).distinct()
+    return distinct_records(timed.where(F.col("event_ts").isNotNull()), copies)
 
 
 def window_counts(timed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -56,16 +57,19 @@ def start_tumbling_counts(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start a query keeping per-window counts as a history at ``counts_path``; the counted fields lie beside it."""
+    """Start a query keeping per-window counts as a history at ``counts_path``."""
+
+    copies = may_hold_copies(source)
 
     def sink(records: DataFrame, epoch: int) -> None:
-        end = interval_end(F.col("event_ts"), seconds).alias("batch_time")
-        items = timed_records(records).select(*RECORD_KEY, end, F.lit("window").alias("kind"), F.col("event_type").alias("name"))
-        counts = state.whole_counts(items, f"{counts_path}-records")
+        timed = timed_records(records, copies).persist()
         try:
-            state.write_history(counts, counts_path, epoch)
+            fresh = first_seen(timed, f"{counts_path}/positions", epoch) if copies else timed
+            end = interval_end(F.col("event_ts"), seconds).alias("batch_time")
+            items = fresh.select(F.lit("window").alias("kind"), end, F.col("event_type").alias("name"))
+            state.append_counts(state.count_items(items), counts_path, epoch)
         finally:
-            counts.unpersist()
+            timed.unpersist()
 
     return (
         read_topic_stream(spark, source, max_files_per_trigger)

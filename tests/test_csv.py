@@ -98,7 +98,7 @@ def odd_lines(spark):
 
 def _round_trip(lines):
     msgs = csv_lines.producer_messages(lines)
-    parsed = msgs.select(parse_event_payload(F.col("value")).alias("p")).select(
+    parsed = msgs.select(parse_event_payload(F.col("value"))[0].alias("p")).select(
         *[F.col("p")[c].alias(c) for c in EVENT_COLUMNS]
     )
     return typed_payload(parsed)

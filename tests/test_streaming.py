@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from storepulse.operators import activity, messages
 from storepulse.plans import stream_queries
 from storepulse.schemas import MESSAGE_SCHEMA
-from storepulse.sources.topics import distinct_records, landed_topic, read_topic
-from storepulse.streaming import landing, live_series, state, windows
+from storepulse.sources.topics import distinct_records, landed_topic, read_topic, read_topic_stream
+from storepulse.streaming import landing, live_series, positions, state, supervisor, windows
 from storepulse.streaming.event_counts import EventCountsJob, published_batches, static_fan_out
 from tests.conftest import bag
 
@@ -252,9 +254,7 @@ def test_a_batch_split_over_micro_batches_is_sent_and_stored_once(spark, capsys)
     assert sorted((r.timestamp.second, json.loads(r.value)["view"]) for r in sent.collect()) == [(2, 1), (4, 2), (6, 1)]
     printed = [line for line in capsys.readouterr().out.splitlines() if "\tview\t" in line]
     assert {line.split("\t")[0][-2:] for line in printed} == {"02", "04", "06"}
-    rows = state.compact_history(spark, job.counts_path, f"{folder}-compact")
-    assert rows.where("kind = 'type'").count() == job.history_rows().count() == 3
-    assert bag(state.latest_counts(spark, f"{folder}-compact", "type").collect()) == bag(state.latest_counts(spark, job.counts_path, "type").collect())
+    assert job.history_rows().count() == 3
 
 
 def test_counting_stream_over_the_replay_producers_topic(spark, sf0001):
@@ -286,3 +286,133 @@ def test_retry_after_the_history_write_changes_nothing(spark, topic_dir, static_
     again = EventCountsJob(spark, job.source, job.root, analytics=job.analytics, console=False, max_files_per_trigger=1)
     again.run_available()
     assert bag(again.history().collect()) == bag(messages.record_type_counts(static_records).collect())
+
+
+def made_up_records(folder: str, number: int, records: list[tuple[int, int]]) -> None:
+    """Land view events made up for the test, given as (offset, arrival second), as one topic file."""
+    rows = [(None, b'{"event_type":"view","category_code":"audio.speaker"}', "shop-events", 0, at, second) for at, second in records]
+    keys = pa.array([r[0] for r in rows], pa.binary())
+    times = pa.array([r[5] * 1_000_000 for r in rows], pa.timestamp("us", tz="UTC"))
+    columns = [keys, [r[1] for r in rows], [r[2] for r in rows], pa.array([0] * len(rows), pa.int32()), [r[4] for r in rows], times, pa.array([0] * len(rows), pa.int32())]
+    path = os.path.join(folder, f"{number:03d}.parquet")
+    pq.write_table(pa.table(columns, MESSAGE_SCHEMA.fieldNames()), path)
+    os.utime(path, (1_000_000 + number, 1_000_000 + number))
+
+
+def test_a_resumed_job_sends_only_what_changed(spark):
+    folder = tempfile.mkdtemp(prefix="storepulse-ledger-")
+    made_up_records(folder, 0, [(0, 10), (1, 12)])
+    made_up_records(folder, 1, [(2, 13), (3, 1000)])
+    job = new_job(spark, folder)
+    messages_of = lambda: sorted((r.timestamp.timestamp(), json.loads(r.value)["view"]) for r in spark.read.parquet(job.analytics.path).collect())
+    job.run_available()
+    sent = [(12, 1), (14, 2), (1002, 1)]
+    assert messages_of() == sent
+    again = EventCountsJob(spark, job.source, job.root, analytics=job.analytics, console=False)
+    again.run_available()
+    assert messages_of() == sent
+    made_up_records(folder, 2, [(1, 12), (3, 1000)])  # copies only
+    again.run_available()
+    assert messages_of() == sent
+    made_up_records(folder, 3, [(4, 11), (5, 1004)])  # one very late record, one new batch
+    again.run_available()
+    assert messages_of() == sorted([*sent, (12, 2), (1006, 1)])
+    assert {r.batch_time.timestamp(): r.event_count for r in again.history().collect()} == {12: 2, 14: 2, 1002: 1, 1006: 1}
+
+
+def test_a_running_jobs_history_can_be_compacted(spark):
+    folder = tempfile.mkdtemp(prefix="storepulse-compact-")
+    job = new_job(spark, folder)
+    want = {}
+    for number in range(4):
+        made_up_records(folder, number, [(10 * number, 1), (10 * number + 1, 100 * number + 1)])
+        job.run_available()
+        want = {2: number + 1, **{100 * n + 2: 1 for n in range(1, number + 1)}}
+        want[2] += 1  # the first file's second record arrives in the first batch too
+        if number in (1, 2):
+            assert state.compact_counts(spark, job.counts_path) == number - 1
+        assert {r.batch_time.timestamp(): r.event_count for r in job.history().collect()} == want
+    made_up_records(folder, 4, [(99, 1)])  # later than the counts at hand reach, so the snapshot is read
+    job.run_available()
+    assert {r.batch_time.timestamp(): r.event_count for r in job.history().collect()} == want | {2: want[2] + 1}
+
+
+def test_positions_of_a_long_stream_stay_a_few_ranges(spark):
+    folder = tempfile.mkdtemp(prefix="storepulse-ranges-")
+    path, seen = f"{folder}/positions", set()
+    chance = random.Random(6)
+    for epoch in range(5):
+        offsets = {chance.randrange(70_000 * epoch, 70_000 * (epoch + 1)) for _ in range(300)} | set(range(70_000 * epoch, 70_000 * epoch + 3000))
+        offsets |= set(chance.sample(sorted(seen), min(len(seen), 200)))  # copies of earlier records
+        records = spark.createDataFrame([("t", i % 2, i // 2) for i in offsets], "topic string, partition int, offset bigint")
+        fresh = {2 * r.offset + r.partition for r in positions.first_seen(records, path, epoch).collect()}
+        assert fresh == offsets - seen
+        seen |= offsets
+    ranges = spark.read.schema(positions.RANGES).parquet(f"{path}/epoch=4").collect()
+    held = {2 * i + r.partition for r in ranges for i in range(r.first, r.last + 1)}
+    assert held == seen and len(ranges) < 2000
+
+
+def test_the_job_runs_on_its_two_second_trigger_and_prints(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="storepulse-trigger-")
+    made_up_records(folder, 0, [(0, 1), (1, 3)])
+    job = new_job(spark, folder)
+    job.console = True
+    query = job.start()
+    try:
+        query.processAllAvailable()
+        made_up_records(folder, 1, [(2, 5)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.batch_time.timestamp(): r.event_count for r in job.history().collect()} == {2: 1, 4: 1, 6: 1}
+    printed = capsys.readouterr().out
+    assert printed.count(" |-- category_code: string") == 1
+    assert [line.split("\t")[1:] for line in printed.splitlines() if "\t" in line][:4] == [["category", "audio", "1"]] * 2 + [["type", "view", "1"]] * 2
+
+
+def test_a_damaged_file_is_listed_and_everything_else_lands(spark, topic_dir):
+    folder, out = newest_first(topic_dir), tempfile.mkdtemp(prefix="storepulse-damaged-")
+    whole = [os.path.join(folder, name) for name in ("part-000.parquet", "part-002.parquet")]
+    with open(os.path.join(folder, "part-001.parquet"), "r+b") as file:
+        file.truncate(100)  # damaged on purpose
+    landing.keep_landing(spark, landed_topic(folder), out, {"availableNow": True})
+    want = distinct_records(spark.read.schema(MESSAGE_SCHEMA).parquet(*whole)).select(*landing.LANDED_COLUMNS)
+    assert bag(landing.read_landed(spark, f"{out}/table").collect()) == bag(want.collect())
+    assert [r.path.rsplit("/", 1)[1] for r in supervisor.skipped_files(spark, f"{out}/skipped").collect()] == ["part-001.parquet"]
+
+
+def test_a_stream_is_started_again_after_other_errors(spark, topic_dir):
+    out, starts = tempfile.mkdtemp(prefix="storepulse-restart-"), []
+
+    def start(skipped):
+        starts.append(skipped)
+
+        def sink(records, epoch):
+            if len(starts) < 3:
+                raise ConnectionError("storage is away, made up for the test")
+            records.write.mode("append").parquet(f"{out}/t")
+
+        stream = read_topic_stream(spark, landed_topic(topic_dir)).writeStream.option("checkpointLocation", f"{out}/ck")
+        return stream.trigger(availableNow=True).foreachBatch(sink).start()
+
+    settings = {"skipped_path": f"{out}/skipped", "pause": 0.01}
+    with pytest.raises(Exception, match="storage is away"):
+        supervisor.keep_running(spark, landed_topic(topic_dir), start, attempts=2, **settings)
+    supervisor.keep_running(spark, landed_topic(topic_dir), start, attempts=2, **settings)
+    assert len(starts) == 3 and spark.read.parquet(f"{out}/t").count() == read_topic(spark, landed_topic(topic_dir)).count()
+
+
+def test_newest_points_come_from_their_own_small_table(spark):
+    folder, out = tempfile.mkdtemp(prefix="storepulse-analytics-"), tempfile.mkdtemp(prefix="storepulse-series-")
+    count = lambda i: json.dumps({"view": i, "cart": "7"}).encode()  # made up for the test; the quoted number is no count
+    for number, ids in enumerate([range(40, 60), range(20, 45), [70, 41, 70]]):
+        rows = [(b"event_type_agg", count(i), "shop-analytics", 0, i, None, 0) for i in ids]
+        df = spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumn("timestamp", F.timestamp_seconds(F.col("offset")))
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        now = {"availableNow": True}
+        live_series.start_live_series(spark, landed_topic(f"{folder}/topic"), f"{out}/s", f"{out}/ck", now).awaitTermination()
+    newest = live_series.newest_points(spark, f"{out}/s")
+    assert [(r.view, r.cart) for r in newest.orderBy("position").collect()] == [(i, 0) for i in [*range(46, 60), 70]]
+    assert all("_newest/0/2" in path for path in newest.inputFiles())
+    assert live_series.newest_points(spark, f"{out}/s", 30).count() == 30
