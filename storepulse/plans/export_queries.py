@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.payloads import event_to_json
 from storepulse.operators import activity, brands, cells, filters
 from storepulse.schemas import EVENT_COLUMNS, TOP_BRANDS
+from storepulse.session import fresh_dir
 from storepulse.sources.tables import read_table
 
 EVENTS = "shop_events"
@@ -21,7 +22,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def views_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per brand; NULL brand is its own group. The top brands are printed, most first."""
-    counts = brands.views_per_brand(_events(spark, data_dir)).persist()  # one scan for printing and returning
+    path = fresh_dir(spark, "views_per_brand")  # one scan for printing and returning
+    brands.views_per_brand(_events(spark, data_dir)).write.parquet(path)
+    counts = spark.read.parquet(path)
     brands.show_ranked(counts, "view_count")
     return counts
 

@@ -135,9 +135,20 @@ def run_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
+def quarantine_job(spark: SparkSession, records: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the event-topic records that can't be counted to a new table at ``path``, with the reason.
+
+    With ``strict`` the first such record raises instead.
+    """
+    if strict:
+        messages.check_no_rejects(records)
+    messages.rejected_records(records).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_event_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the data folder's event topic that cannot be counted, with the reason."""
-    return messages.rejected_records(read_table(spark, data_dir, "event_messages"))
+    """Quarantine the records of the data folder's event topic that can't be counted."""
+    return quarantine_job(spark, read_table(spark, data_dir, "event_messages"), fresh_dir(spark, "quarantine"))
 
 
 def brand_watchlist_job(

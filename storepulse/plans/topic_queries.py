@@ -96,16 +96,6 @@ FROM (SELECT date, view, purchase, cart FROM ({POINTS_SQL}) ORDER BY date DESC,
 
 # --- event topic ------------------------------------------------------------
 
-def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed event rows of the accepted event records."""
-    return messages.parse_events(_records(spark, data_dir, EVENT_MESSAGES))
-
-
-def event_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event records that cannot be counted, with the reason."""
-    return messages.rejected_records(_records(spark, data_dir, EVENT_MESSAGES))
-
-
 def message_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand report built from the event topic; '' brands count as missing."""
     return brands.brand_report(messages.message_events(_records(spark, data_dir, EVENT_MESSAGES)))

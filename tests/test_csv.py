@@ -6,6 +6,7 @@ import collections
 import csv
 import json
 import math
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -218,3 +219,31 @@ def test_line_problems(spark):
     short = [("a", 6, "field_count")] * 2 + [("a", 6, "product_id")] * 2
     assert got == [*four, *short, ("a", 7, "field_count"), ("b", 1, "header"), ("c", 1, "header"), ("d", 1, "header")]
     assert {r.line for r in found} <= {x[2] for x in lines}
+
+
+def test_raw_files_read_like_a_dict_reader(spark, tmp_path):
+    """Files made up for the test: different headers, quoted line breaks, and splits that begin inside quotes."""
+    names = list(EVENT_COLUMNS)
+    chance = random.Random(4)
+    values = ["plain", "", 'with "quotes"', "a, comma", "two\nlines", "\n\n", "ends\n", "é", "x" * 40]
+    for i in range(4):
+        header = names if i < 2 else [*names[3:], "surplus", *names[:2]]
+        with open(tmp_path / f"export-{i}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\r\n" if i == 3 else "\n")
+            writer.writerow(header)
+            for _ in range(120):
+                writer.writerow([chance.choice(values[:4] if i == 0 else values) for _ in header])
+    want = collections.Counter()
+    for path in tmp_path.iterdir():
+        with open(path, newline="", encoding="utf-8") as file:
+            want.update(tuple(row.get(name) for name in names) for row in csv.DictReader(file))
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        got = csv_lines.read_csv_files_text(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 1
+        assert collections.Counter(tuple(row) for row in got.collect()) == want
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.operators import brands
-from storepulse.plans import jobs, store_queries
+from storepulse.plans import export_queries, jobs, store_queries
+from storepulse.schemas import EVENT_SCHEMA, REPORT_SCHEMA
+from storepulse.sinks.generations import claim_generation, current_generation, finish_generation
 from storepulse.sinks.tables import read_report, replace_table
 from tests.conftest import bag
 
@@ -62,3 +64,35 @@ def test_state_partitions_restore_the_session_setting(spark):
     assert spark.conf.get(key) == before
     with state_partitions(spark, None):
         assert spark.conf.get(key) == before
+
+
+def test_overlapping_runs_claim_different_generations(spark, tmp_path):
+    root = str(tmp_path)
+    earlier, later = claim_generation(spark, root), claim_generation(spark, root)
+    assert earlier < later and current_generation(spark, root) == 0
+    finish_generation(spark, root, later)
+    finish_generation(spark, root, earlier)
+    assert current_generation(spark, root) == later
+    replace_table(spark.createDataFrame([("a", 1, None, None)], REPORT_SCHEMA), root)
+    assert current_generation(spark, root) == later + 1
+
+
+def test_brand_counts_see_rows_added_between_calls(spark, tmp_path):
+    def add(brand, n):  # view events made up for the test
+        row = ("", "view", 1, None, None, brand, None, 1, None)
+        spark.createDataFrame([row] * n, EVENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/shop_events.parquet")
+
+    queries = export_queries.views_per_brand, export_queries.brands_by_count, store_queries.report_upsert
+    spark.createDataFrame([], "table_name string, row_key string, family string, qualifier string, value string, ts_millis long").write.parquet(f"{tmp_path}/store_cells.parquet")
+    add("a", 3)
+    assert [[r.view_count for r in query(spark, str(tmp_path)).collect()] for query in queries] == [[3]] * 3
+    add("a", 5)
+    assert [[r.view_count for r in query(spark, str(tmp_path)).collect()] for query in queries] == [[8]] * 3
+
+
+def test_rejects_go_to_a_quarantine_table(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    got = jobs.quarantine_job(spark, records, f"{tmp_path}/q")
+    assert got.count() > 0 and bag(got.collect()) == bag(spark.read.parquet(f"{tmp_path}/q").collect())
+    with pytest.raises(ValueError, match="rejected record"):
+        jobs.quarantine_job(spark, records, f"{tmp_path}/strict", strict=True)

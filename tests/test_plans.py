@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from storepulse.operators import brands
 from storepulse.plans import csv_queries, export_queries, store_queries, topic_queries
 
 
@@ -32,7 +33,7 @@ def test_brand_report_scans_the_events_once_with_pushed_filters(spark, sf001):
 
 
 def test_views_per_brand_prunes_columns_and_aggregates_map_side(spark, sf001):
-    p = plan(export_queries.views_per_brand(spark, sf001))
+    p = plan(brands.views_per_brand(spark.read.parquet(f"{sf001}/shop_events.parquet")))
     assert "EqualTo(event_type,view)" in p
     assert "ReadSchema: struct<event_type:string,brand:string>" in p
     assert p.count("HashAggregate") >= 2
@@ -56,7 +57,7 @@ def test_message_copies_are_dropped_after_parsing(spark, sf001):
         export_queries.event_type_counts,
         export_queries.category_view_counts,
         export_queries.top_brands,
-        topic_queries.parse_events,
+        topic_queries.message_brand_report,
         topic_queries.latest_points,
         store_queries.cells_to_table,
         csv_queries.csv_scan_typed,
