@@ -12,7 +12,9 @@ within the distance share a key. Pairs found so are confirmed on full sets.
 Groups of copies are never expanded into pairs. Equal sets become one node.
 A node is first compared with the most central node it shares a key with,
 which connects most of a group. Nodes left outside are then compared with the
-group's members and with each other inside tasks, block by block.
+group's members and with each other inside tasks, block by block: first by
+their signatures and then, for those that have one within the distance in
+another part, by their sets. So sets are only written for likely copies.
 """
 
 from __future__ import annotations
@@ -139,30 +141,32 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     members = saved(keyed.join(shared.select("key", "n"), "key"), "shared-keys")
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
     leads = members.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).getField("node").alias("lead"))
-    members = saved(members.join(leads, "key").select("key", "node", "lead"), "led-keys")
-
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "print", F.col("first_id").alias("doc_id"))
-    texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
-    sets = map_batches(texts, _written(width), "print binary, shingles binary").dropDuplicates(["print"])
-    sets = saved(sets.join(wanted.select("node", "print"), "print").select("node", "shingles"), "shingle-sets")
+    members = saved(members.join(leads, "key").select("node", "lead", (F.col("n") > 2).alias("others")), "led-keys")
 
     signs = F.struct(*LONGS)
     left, right = (nodes.select(F.col("node").alias(n), signs.alias(s)) for n, s in (("a", "x"), ("b", "y")))
-    first = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    first = first.join(left, "a").join(right, "b").withColumn("distance", _distance("x", "y")).where(F.col("distance") <= MAX_DISTANCE)
-    first = first.groupBy("a").agg(F.min(F.struct("distance", "b")).getField("b").alias("b"))
+    close = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+    close = close.join(left, "a").join(right, "b").withColumn("distance", _distance("x", "y")).where(F.col("distance") <= MAX_DISTANCE)
+    close = saved(close.select("a", "b", "distance"), "close-leads")
+    first = close.groupBy("a").agg(F.min(F.struct("distance", "b")).getField("b").alias("b"))
+    sets = _shingle_sets(docs, nodes, first.select(F.explode(F.array("a", "b")).alias("node")), width)
     links = saved(_confirmed(first, sets, percent), "first-links")
     parts = saved(components(links), "first-groups")
 
     part = F.coalesce("component", "node")
-    placed = members.join(parts, "node", "left").select("lead", "node", part.alias("part"))
+    placed = members.where("node <> lead").groupBy("node", "lead").agg(F.max("others").alias("others"))
+    near_lead = close.select(F.col("a").alias("node"), F.col("b").alias("lead"), F.lit(True).alias("close"))
+    placed = placed.join(near_lead, ["node", "lead"], "left").where("others OR close")  # others were alone with a lead that is too far
+    placed = placed.join(parts, "node", "left").select("lead", "node", part.alias("part"))
     lead_parts = parts.select(F.col("node").alias("lead"), F.col("component").alias("lead_part"))
     placed = placed.join(lead_parts, "lead", "left").withColumn("lead_part", F.coalesce("lead_part", "lead"))
-    apart = placed.where("part <> lead_part")
-    groups = apart.select("node", F.col("lead_part").alias("group"), F.lit(True).alias("outside")).distinct()
-    inside = sets.select("node").join(parts, "node", "left").select("node", part.alias("group"), F.lit(False).alias("outside"))
-    inside = inside.join(groups.select("group").distinct(), "group", "left_semi")
-    parts = components(links.unionByName(_joined(groups.unionByName(inside), sets, percent)))
+    groups = placed.where("part <> lead_part").select("node", "part", F.col("lead_part").alias("group"), F.lit(True).alias("outside")).distinct()
+    inside = members.select("node").distinct().join(parts, "node", "left")
+    inside = inside.select("node", part.alias("part"), part.alias("group"), F.lit(False).alias("outside"))
+    inside = inside.join(groups.select("group").distinct(), "group", "left_semi").select(groups.columns)
+    likely = saved(_likely(groups.unionByName(inside), nodes), "likely-copies")
+    sets = _shingle_sets(docs, nodes, likely.select("node"), width)
+    parts = components(links.unionByName(_joined(likely, sets, percent)))
 
     named = nodes.join(parts, "node", "left").select("print", "first_id", part.alias("part"))
     names = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
@@ -180,34 +184,66 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def _joined(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is similar in each group (node, group, outside), except two nodes that are both inside.
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, shingles): the full sets of the ``wanted`` nodes, made from one document of each."""
+    wanted = nodes.join(wanted.distinct(), "node", "left_semi").select("node", "print", F.col("first_id").alias("doc_id"))
+    texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    sets = map_batches(texts, _written(width), "print binary, shingles binary").dropDuplicates(["print"])
+    return saved(sets.join(wanted.select("node", "print"), "print").select("node", "shingles"), "shingle-sets")
+
+
+def _likely(grouped: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that have another part's node within the distance, by the two blocks in which they meet.
 
-    Small groups share a task. Large ones are cut into blocks, and every
-    block of nodes outside meets every other block once.
+    ``grouped`` (node, part, group, outside) lists each group's members and the
+    nodes outside that share a key with one; two inside nodes aren't compared.
+    Small groups share a task. Large ones are cut into blocks, and every block
+    of nodes outside meets every other block once.
     """
     sizes = grouped.groupBy("group").agg(F.count("*").alias("n"))
+    grouped = saved(grouped.join(sizes, "group"), "outside-groups")
     buckets = 1 + F.lit(grouped.count() // BLOCK_ROWS)
     together = F.when(F.col("n") > BLOCK_ROWS // 2, F.col("group")).otherwise(-1 - F.pmod(F.xxhash64("group"), buckets))
-    grouped = saved(grouped.join(sizes, "group").select("node", "group", "outside", together.alias("task")), "outside-groups")
+    grouped = grouped.withColumn("task", together).drop("n")
     blocks = [F.ceil(F.count_if(F.col("outside") == x) / BLOCK_ROWS).cast("int").alias(name) for x, name in ((True, "out"), (False, "in"))]
     rows = grouped.join(grouped.groupBy("task").agg(*blocks), "task")
     rows = rows.withColumn("block", F.expr("int(if(outside, pmod(xxhash64(node), out), out + pmod(xxhash64(node), in)))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, if(outside, out + in, out) - 1)")))
-    rows = rows.select("task", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "group", "outside")
+    rows = rows.select("task", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "part", "group", "outside")
+
+    def screen(table: pa.Table) -> pa.Table:
+        symbols = np.stack([np.asarray(table[name]) for name in LONGS], axis=1).view(np.uint8).T
+        differing = np.zeros((len(table), len(table)), np.uint8)
+        for symbol in np.ascontiguousarray(symbols):
+            differing += symbol[:, None] != symbol
+        near = (_comparable(table) & (differing <= MAX_DISTANCE)).any(axis=1)
+        return table.drop_columns(LONGS).filter(pa.array(near))
+
+    schema = "task long, low int, high int, node long, part long, group long, outside boolean"
+    signed = rows.join(nodes.select("node", *LONGS), "node").select(*rows.columns, *LONGS)
+    return signed.groupBy("task", "low", "high").applyInArrow(screen, schema)
+
+
+def _comparable(table: pa.Table) -> np.ndarray:
+    """Which rows can join two parts: those of one group and different parts, unless both are inside."""
+    part, group, outside = (np.asarray(table[c]) for c in ("part", "group", "outside"))
+    return (group[:, None] == group) & (part[:, None] != part) & (outside[:, None] | outside)
+
+
+def _joined(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar among the nodes of each two blocks."""
 
     def compare(table: pa.Table) -> pa.Table:
-        node, group, outside = (np.asarray(table[c]) for c in ("node", "group", "outside"))
+        node = np.asarray(table["node"])
         shingles = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in shingles])
         both = _shared_counts(shingles)
-        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-        linked &= (group[:, None] == group) & (outside[:, None] | outside)
+        linked = _comparable(table) & (100 * both >= percent * (sizes[:, None] + sizes - both))
         root = roots(linked)
         found = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": node[found], "b": node[root[found]]})
 
-    return rows.join(sets, "node").groupBy("task", "low", "high").applyInArrow(compare, "a long, b long")
+    return likely.join(sets, "node").groupBy("task", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
