@@ -2,10 +2,13 @@
 
 A count c is stored as its level 1 + floor(log2 c): the n-gram is inserted
 once for each level up to its own, and a reader probes level after level
-until one is missing. The filter holds words and word pairs, is built in
-segments on the cluster and broadcast; it never takes more than
-``FILTER_BYTES``, because each segment leaves out the rarest n-grams that
-would overfill it, at any corpus size by the same rule.
+until one is missing. The filter holds all words and word pairs of the
+training texts and grows with them. It is built in segments on the cluster.
+Segments are broadcast, as many at once as take ``BROADCAST_BYTES``; while all
+fit, one pass over the texts scores them, otherwise each lot of segments gets
+a pass and the parts of the scores are added up. That works because a token's
+probability needs one segment only: a rare word's pairs lie in the segment of
+the word, and a frequent word's count is known everywhere.
 
 Exact word counts are kept besides: the most frequent words are broadcast (a
 fixed number of them), all others are joined to the words of each text.
@@ -13,6 +16,9 @@ fixed number of them), all others are joined to the words of each text.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +27,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.tables import map_batches, saved, with_package
 from storepulse.llm.words import mixed, word_slabs
 
-FILTER_BYTES = 1 << 26
+BROADCAST_BYTES = 1 << 27
 PROBES = 4
 BITS_PER_ENTRY = 8
 FREQUENT_WORDS = 1 << 19
@@ -53,10 +59,18 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _placed(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segment of each key, named by its first ``bits`` bits, and the 32 bits after those, which it is known by there."""
-    segment = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-    return segment, (keys >> np.uint64(32 - bits)) & np.uint64(0xFFFFFFFF)
+def _among(sorted_words: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word would be in ``sorted_words``, and whether it is there."""
+    if not len(sorted_words):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    place = np.minimum(np.searchsorted(sorted_words, words), len(sorted_words) - 1)
+    return place, sorted_words[place] == words
+
+
+def _addresses(keys: np.ndarray, homes: np.ndarray, bits: int) -> np.ndarray:
+    """A segment, named by the first ``bits`` bits of ``homes``, followed by 32 bits that each key is known by there."""
+    segment = homes >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
+    return segment << np.uint64(32) | (keys >> np.uint64(32 - bits)) & np.uint64(0xFFFFFFFF)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -90,77 +104,116 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[begins], np.add.reduceat(counts, begins) if len(keys) else counts
 
 
-def ngram_filter(texts: DataFrame, n_tokens: int) -> np.ndarray:
-    """The filter's segments, one row of bytes each, for the words and word pairs of ``texts``."""
-    bits = max(0, int(np.ceil(np.log2(max(1, n_tokens / TOKENS_PER_SEGMENT)))))
-    bits = min(bits, 20)
-    needed = 2 ** int(np.ceil(np.log2(max(64, 3 * n_tokens * BITS_PER_ENTRY / 8))))
-    size = max(8, min(FILTER_BYTES, needed) >> bits)
+class Segments(NamedTuple):
+    """Some segments of a filter: for each segment, where it starts in ``flat`` (-1 if it isn't here) and its last bit's number."""
+
+    bits: int
+    starts: np.ndarray
+    masks: np.ndarray
+    flat: np.ndarray
+
+
+def ngram_filter(texts: DataFrame, n_tokens: int, frequent: np.ndarray) -> tuple[DataFrame, int]:
+    """A table of the filter's segments (segment, size, bloom) for ``texts``, and how many bits name a segment.
+
+    Every segment gets the size that all its n-grams need. Pairs that end in
+    one of the ``frequent`` words are spread over all segments.
+    """
+    bits = min(20, max(0, int(np.ceil(np.log2(max(1, n_tokens / TOKENS_PER_SEGMENT))))))
+    bits_per_entry = BITS_PER_ENTRY
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def gather(batches):
         held, n = [], 0
         for batch in batches:
             for _, words, at in _ended(batch.column(0)):
-                held.append(np.concatenate([words, _pairs(words, at)]))
-                n += len(held[-1])
+                pairs = _pairs(words, at)
+                homes = np.where(_among(shared.value, words)[1], pairs, words)
+                held += [_addresses(words, words, bits), _addresses(pairs, homes, bits)]
+                n += 2 * len(words)
                 if n > 1 << 21:
-                    yield from split(held)
+                    yield split(held)
                     held, n = [], 0
         if held:
-            yield from split(held)
+            yield split(held)
 
     def split(held):
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        segment, short = _placed(keys, bits)
+        segment = (keys >> np.uint64(32)).astype(np.int64)
         begins = np.flatnonzero(np.diff(segment, prepend=-1))
-        keys, counts = short.astype(np.uint32), counts.astype(np.uint32)
+        keys, counts = keys.astype(np.uint32), counts.astype(np.uint32)
         rows = [(segment[a], keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(begins, [*begins[1:], len(keys)])]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["segment", "keys", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["segment", "keys", "counts"])
 
     def fill(table: pa.Table) -> pa.Table:
         parts = zip(table["keys"].to_pylist(), table["counts"].to_pylist())
         keys, counts = _summed([(np.frombuffer(k, np.uint32).astype(np.uint64), np.frombuffer(c, np.uint32).astype(np.int64)) for k, c in parts])
-        level = np.frexp(counts.astype(np.float64))[1]
-        most = level.max()
-        entries = np.cumsum([level[level == i].sum() for i in range(most, 0, -1)])
-        least = most - int(np.searchsorted(entries, size * 8 // BITS_PER_ENTRY, "right")) + 1
-        bloom = np.zeros(size * 8, bool)
-        for i in range(1, most + 1):
-            for bit in _bits(keys[level >= max(i, least)], i, size):
+        level = _level(counts)
+        size = 2 ** int(np.ceil(np.log2(max(64, level.sum() * bits_per_entry))))
+        bloom = np.zeros(size, bool)
+        for i in range(1, level.max() + 1):
+            for bit in _bits(keys[level >= i], i, np.uint64(size - 1)):
                 bloom[bit] = True
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bloom, bitorder="little").tobytes()], pa.binary())})
+        packed = np.packbits(bloom, bitorder="little").tobytes()
+        return pa.table({"segment": table["segment"][:1], "size": [len(packed)], "bloom": pa.array([packed], pa.binary())})
 
     parts = with_package(texts).mapInArrow(gather, "segment int, keys binary, counts binary")
-    made = parts.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toArrow()
-    segments = np.zeros((2**bits, size), np.uint8)
-    for segment, row in zip(made["segment"].to_pylist(), made["bits"].to_pylist()):
-        segments[segment] = np.frombuffer(row, np.uint8)
-    return segments
-
-
-def _bits(keys: np.ndarray, level: int, size: int):
-    """The positions of ``keys`` at ``level`` within their segment of ``size`` bytes."""
+    return saved(parts.groupBy("segment").applyInArrow(fill, "segment int, size long, bloom binary"), "ngram-filter"), bits
+
+
+def segment_lots(table: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of segments (first and last) that take about ``BROADCAST_BYTES`` each, one segment at least."""
+    lots, room = [], 0
+    for segment, size in sorted(table.select("segment", "size").collect()):
+        if size > room:
+            lots.append((segment, segment))
+            room = BROADCAST_BYTES
+        lots[-1] = lots[-1][0], segment
+        room -= size
+    return lots or [(0, 0)]
+
+
+def loaded(table: DataFrame, bits: int, first: int, last: int) -> Segments:
+    """The segments from ``first`` to ``last``, ready for probes."""
+    rows = table.where(F.col("segment").between(first, last)).select("segment", "bloom").toArrow()
+    starts, masks = np.full(2**bits, -1), np.zeros(2**bits, np.uint64)
+    blooms = rows["bloom"].to_pylist()
+    sizes = np.array([len(b) for b in blooms], np.int64)
+    segments = rows["segment"].to_numpy()
+    starts[segments], masks[segments] = np.cumsum(sizes) - sizes, (8 * sizes - 1).astype(np.uint64)
+    return Segments(bits, starts, masks, np.frombuffer(b"".join(blooms), np.uint8))
+
+
+def _bits(keys: np.ndarray, level: int, mask: np.ndarray):
+    """The positions of ``keys`` at ``level`` within segments whose last bits are ``mask``."""
     start = mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 % 2**64))
     step = (start >> np.uint64(32)) | np.uint64(1)
     for i in range(PROBES):
-        yield ((start + np.uint64(i) * step) & np.uint64(size * 8 - 1)).astype(np.int64)
+        yield ((start + np.uint64(i) * step) & mask).astype(np.int64)
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts.astype(np.float64))[1]
+
+
+def _middle(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have each level."""
+    return np.where(levels > 1, 0.75 * 2.0**levels - 0.5, levels)
 
 
-def stored_counts(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The counts the filter gives for ``keys``: the middle of the highest level found, 0 without any."""
-    bits, size = int(np.log2(len(segments))), segments.shape[1]
-    flat = segments.reshape(-1)
-    base, keys = _placed(keys, bits)
-    base *= size
-    levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+def stored_counts(segments: Segments, addresses: np.ndarray) -> np.ndarray:
+    """The counts that the filter gives: the middle of the highest level found, 0 without any or if the segment isn't here."""
+    segment, keys = (addresses >> np.uint64(32)).astype(np.int64), addresses & np.uint64(0xFFFFFFFF)
+    base, mask = segments.starts[segment], segments.masks[segment]
+    levels, left, level = np.zeros(len(keys), np.int64), np.flatnonzero(base >= 0), 1
     while len(left):
         found = np.ones(len(left), bool)
-        for bit in _bits(keys[left], level, size):
-            found &= (flat[base[left] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        for bit in _bits(keys[left], level, mask[left]):
+            found &= (segments.flat[base[left] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
         left = left[found]
         levels[left] = level
         level += 1
-    return np.where(levels > 1, 0.75 * 2.0**levels - 0.5, levels)
+    return _middle(levels)
 
 
 def text_scores(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -180,40 +233,65 @@ def text_scores(docs: DataFrame, training: F.Column) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(np.asarray(known["word"]).view(np.uint64))
-    model = {
-        "words": np.asarray(known["word"]).view(np.uint64)[order],
-        "counts": np.asarray(known["n"])[order],
-        "filter": ngram_filter(texts, total),
-    }
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words, times = np.asarray(known["word"]).view(np.uint64)[order], np.asarray(known["n"])[order]
     below = np.log10(total + 0.1 * (distinct + 1))
-
-    def score(batch: pa.RecordBatch):
-        model = shared.value
-        for first, words, at in _ended(batch["text"]):
-            place = np.minimum(np.searchsorted(model["words"], words), max(0, len(model["words"]) - 1))
-            frequent = model["words"][place] == words if len(model["words"]) else np.zeros(len(words), bool)
-            n = np.where(frequent, model["counts"][place], 0) if len(model["words"]) else np.zeros(len(words), np.int64)
-            base = np.where(frequent, np.log10(n + 0.1) - below, 0.0)
-            single = stored_counts(model["filter"], words)
-            before = np.roll(single, 1)
-            before[at[:-1]] = stored_counts(model["filter"], np.array([END]))[0]
-            pair = np.minimum(stored_counts(model["filter"], _pairs(words, at)), np.minimum(single, before))
-            likely = (pair + PAIR_WEIGHT * (single + 0.1) / 10**below) / (before + PAIR_WEIGHT)
-            rows = len(at) - 1
-            rest = [_signed(words[a:b][~frequent[a:b]]) for a, b in zip(at[:-1], at[1:])]
-            yield {
-                "row": batch["row"][first : first + rows],
-                "n_tokens": np.diff(at),
-                "n_frequent": np.add.reduceat(frequent, at[:-1], dtype=np.int64),
-                "base": np.add.reduceat(base, at[:-1]),
-                "score": np.add.reduceat(np.log10(likely), at[:-1]),
-                "rest": pa.array(rest, pa.list_(pa.int64())),
-            }
+    table, bits = ngram_filter(texts, total, words)
+    lots = segment_lots(table)
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast((words, times))
+
+    def log_chances(segments, words, at, place, known):
+        """Each token's log10 probability; 0 for tokens whose segment isn't here."""
+        pairs = _pairs(words, at)
+        addresses = _addresses(pairs, np.where(known, pairs, words), segments.bits)
+        single = stored_counts(segments, _addresses(words, words, segments.bits))
+        if known.any():
+            single[known] = _middle(_level(frequent.value[1][place[known]]))
+        pair = np.minimum(stored_counts(segments, addresses), single)
+        # Every token of a text, its end included, is the one before another, so it can bring its own share of the divisor.
+        likely = (pair + PAIR_WEIGHT * (single + 0.1) / 10**below) / (single + PAIR_WEIGHT)
+        return np.where(segments.starts[(addresses >> np.uint64(32)).astype(np.int64)] >= 0, np.log10(likely), 0.0)
+
+    def score(shared):
+        def rate(batch: pa.RecordBatch):
+            for first, words, at in _ended(batch["text"]):
+                place, known = _among(frequent.value[0], words)
+                base = np.zeros(len(words))
+                base[known] = np.log10(frequent.value[1][place[known]] + 0.1) - below
+                rest = [_signed(words[a:b][~known[a:b]]) for a, b in zip(at[:-1], at[1:])]
+                yield {
+                    "row": batch["row"][first : first + len(at) - 1],
+                    "n_tokens": np.diff(at),
+                    "n_frequent": np.add.reduceat(known, at[:-1], dtype=np.int64),
+                    "base": np.add.reduceat(base, at[:-1]),
+                    "score": np.add.reduceat(log_chances(shared.value, words, at, place, known), at[:-1]),
+                    "rest": pa.array(rest, pa.list_(pa.int64())),
+                }
+
+        return rate
+
+    def rest_of_score(shared):
+        def rate(batch: pa.RecordBatch):
+            for first, words, at in _ended(batch["text"]):
+                found = log_chances(shared.value, words, at, *_among(frequent.value[0], words))
+                yield {"id": batch["row"].field("id")[first : first + len(at) - 1], "more": np.add.reduceat(found, at[:-1])}
+
+        return rate
 
     rows = docs.select(F.struct("doc_id", (~chosen).alias("held_out"), F.monotonically_increasing_id().alias("id")).alias("row"), "text")
+    if len(lots) > 1:
+        rows = saved(rows, "numbered-texts")  # every pass must number them alike
     kind = "row struct<doc_id: long, held_out: boolean, id: long>"
-    scored = saved(map_batches(rows, score, kind + ", n_tokens long, n_frequent long, base double, score double, rest array<long>"), "scored-texts")
+    shared = context.broadcast(loaded(table, bits, *lots[0]))
+    scored = saved(map_batches(rows, score(shared), kind + ", n_tokens long, n_frequent long, base double, score double, rest array<long>"), "scored-texts")
+    parts = []
+    for lot in lots[1:]:
+        shared.unpersist()
+        shared = context.broadcast(loaded(table, bits, *lot))
+        parts.append(saved(map_batches(rows, rest_of_score(shared), "id long, more double"), "scored-parts"))
+    if parts:
+        more = reduce(DataFrame.unionByName, parts).groupBy("id").agg(F.sum("more").alias("more"))
+        scored = scored.withColumn("id", F.col("row.id")).join(more, "id").withColumn("score", F.col("score") + F.col("more")).drop("id", "more")
     rare = scored.select("row.id", F.explode("rest").alias("word")).groupBy("id", "word").agg(F.count("*").alias("times"))
     rare = rare.join(counts, "word", "left")
     rare = rare.groupBy("id").agg(

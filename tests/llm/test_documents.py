@@ -108,15 +108,41 @@ def test_base_scores_match_exact_counts(docs, monkeypatch, frequent):
 
 
 def test_filter_returns_counts_of_the_right_size(spark):
-    texts = spark.createDataFrame([(" ".join(["often"] * 64 + ["thrice"] * 3 + ["once"]),)], "text string")
-    segments = language_model.ngram_filter(texts, 69)
     import pyarrow as pa
 
+    texts = spark.createDataFrame([(" ".join(["often"] * 64 + ["thrice"] * 3 + ["once"]),)], "text string")
+    segments = language_model.loaded(*language_model.ngram_filter(texts, 69, np.zeros(0, np.uint64)), 0, 0)
     _, words, _ = next(language_model._ended(pa.array(["often thrice once never"])))
-    often, thrice, once, never, _ = language_model.stored_counts(segments, words)
+    often, thrice, once, never, _ = language_model.stored_counts(segments, language_model._addresses(words, words, 0))
     assert 64 <= often < 128 and 2 <= thrice < 4 and once == 1 and never == 0
 
 
+@pytest.mark.parametrize(("frequent", "broadcast"), [(1 << 19, 1 << 27), (1 << 19, 3000), (5, 3000), (0, 1)])
+def test_scores_equal_a_model_of_exact_counts(docs, monkeypatch, frequent, broadcast):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(language_model, "TOKENS_PER_SEGMENT", 5000)
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 256)  # so wide that no n-gram is found by chance
+    tokens = {r["doc_id"]: [None, *words_of(r["text"]), None] for r in docs.collect()}
+    single, pair = collections.Counter(), collections.Counter()
+    for i, words in tokens.items():
+        if i % 2:
+            single.update(words[1:])
+            pair.update(zip(words, words[1:]))
+    total = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def middle(n: int) -> float:
+        return n if n < 2 else 0.75 * 2 ** n.bit_length() - 0.5
+
+    for row in text_scores(docs, F.col("doc_id") % 2 == 1).collect():
+        words = tokens[row["doc_id"]]
+        want = 0.0
+        for before, word in zip(words, words[1:]):
+            both = min(middle(pair[before, word]), middle(single[word]))
+            want += math.log10((both + 4 * (middle(single[word]) + 0.1) / total) / (middle(single[before]) + 4))
+        assert row["score"] == pytest.approx(want)
+
+
 def test_repeated_lines_stay_in_the_first_document_only(spark):
     lines = "Call us on 555 today for more\n"
     rows = [
