@@ -58,10 +58,10 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def _sets(width: int):
     def of(batch: pa.RecordBatch):
-        ids = batch.column(0)
+        ids, marks = batch["doc_id"], batch["mark"]
         for first, words, at in word_slabs(batch.column(1)):
             sets = [shingle_set(words[a:b], width) for a, b in zip(at[:-1], at[1:])]
-            yield ids[first : first + len(sets)], sets
+            yield ids[first : first + len(sets)], marks[first : first + len(sets)], sets
 
     return of
 
@@ -77,9 +77,9 @@ def _signed(width: int):
     sets_of = _sets(width)
 
     def rows(batch: pa.RecordBatch):
-        for ids, sets in sets_of(batch):
+        for ids, marks, sets in sets_of(batch):
             longs = np.frombuffer(b"".join(map(signature, sets)), np.int64).reshape(len(sets), -1)
-            yield {"doc_id": ids, "n_shingles": [len(s) for s in sets], "print": pa.array(map(_print_of, sets), pa.binary())} | {
+            yield {"doc_id": ids, "mark": marks, "n_shingles": [len(s) for s in sets], "print": pa.array(map(_print_of, sets), pa.binary())} | {
                 name: longs[:, i] for i, name in enumerate(LONGS)
             }
 
@@ -90,7 +90,7 @@ def _written(width: int):
     sets_of = _sets(width)
 
     def rows(batch: pa.RecordBatch):
-        for _, sets in sets_of(batch):
+        for *_, sets in sets_of(batch):
             yield {"print": pa.array(map(_print_of, sets), pa.binary()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
 
     return rows
@@ -121,17 +121,18 @@ def _distance(left: str, right: str) -> F.Column:
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, kept, mark) for every row of ``docs`` (doc_id, text).
 
     Documents are linked when their shingle sets share at least ``percent``
     of their union; ``component_id`` is the smallest doc_id reachable by
     links and ``kept`` marks the row that has it. Texts that are null or
     hold no word, and rows without a doc_id, are linked with nothing and
-    kept. Rows that repeat a doc_id and text share its result. Other columns
+    kept. Rows that repeat a doc_id and text share its result; ``mark``, the
+    text's xxhash64, tells different texts of one doc_id apart. Other columns
     are not read.
     """
-    docs = docs.select("doc_id", "text")
-    signed = saved(map_batches(docs, _signed(width), "doc_id long, n_shingles long, print binary, " + ", ".join(f"{s} long" for s in LONGS)), "signatures")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    signed = saved(map_batches(docs, _signed(width), "doc_id long, mark long, n_shingles long, print binary, " + ", ".join(f"{s} long" for s in LONGS)), "signatures")
     nodes = signed.where("print IS NOT NULL AND doc_id IS NOT NULL").groupBy("print")
     nodes = nodes.agg(F.min("doc_id").alias("first_id"), *(F.min(s).alias(s) for s in LONGS))
     nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
@@ -171,9 +172,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     named = nodes.join(parts, "node", "left").select("print", "first_id", part.alias("part"))
     names = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "part").select("print", "component_id")
-    found = signed.select("doc_id", "n_shingles", "print").join(named, "print", "left")
+    found = signed.select("doc_id", "mark", "n_shingles", "print").join(named, "print", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.expr("doc_id <=> component_id"))
+    found = found.select("doc_id", "n_shingles", component.alias("component_id"), "mark")
+    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "mark")
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:

@@ -9,6 +9,11 @@ neighbours within range. Dense groups can hide each other from the graph, so
 groups that hold a pair within range are joined afterwards. The adjacency found
 on all shards is united, and an exact count within each connected group then
 gives the links themselves, also those that the search passed over.
+
+Two close vectors that share no pivot are missed. An audit therefore compares
+a sample with all vectors of its label. As long as it finds a link between
+groups, the search runs again with twice as many shards for each vector, up to
+all of them, where nothing can be missed.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ from storepulse.llm.vectors import directions, matrix, usable
 
 SHARD_ROWS = 512  # wanted rows of a label in a shard
 MAX_PIVOTS = 2048  # vectors sampled as pivots
-OVERLAP = 4
+OVERLAP = 4  # shards that each vector joins at first
+AUDITED = 1024  # vectors that are compared with all others of their label
 BLOCK_ROWS = 768  # larger groups are split, and each two parts meet in a tile
 DEGREE, POOL, SPREAD = 24, 48, 1.2
 
@@ -84,35 +90,15 @@ def _tiled(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("tile_a", F.least("part", "other")).withColumn("tile_b", F.greatest("part", "other")).drop("parts", "other")
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
-
-    Vectors are linked when their labels are equal and their cosine is at
-    least ``least``. ``n_links`` counts the other rows linked directly,
-    ``component_id`` is the smallest vec_id reachable by links, and ``kept``
-    marks the row that has it. Rows without a label or a vec_id, and vectors
-    without a direction (null, zero, or with null or non-finite components),
-    are linked with nothing and kept. Equal vectors are searched once and
-    count as often as they occur. Other columns are not read.
-    """
-    vectors = vectors.select("vec_id", "label", "embedding")
-    valid = vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable("embedding"))
-    nodes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()).withColumn("size", F.size("embedding")), "distinct-vectors")
-
-    largest = nodes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
-    pivots = nodes.orderBy(F.xxhash64("node"), "node").limit(min(MAX_PIVOTS, 1 + largest // SHARD_ROWS)).select("embedding").toArrow()
-    by_size: dict[int, list] = {}
-    for pivot in pivots["embedding"].to_pylist():
-        by_size.setdefault(len(pivot), []).append(pivot)
-    centres = {size: directions(np.array(rows, np.float64)) for size, rows in by_size.items()}
+def _reached(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, least: float) -> DataFrame:
+    """(node, component) of the nodes that the search links, when each joins the shards of its ``overlap`` nearest pivots."""
 
     def assign(batch: pa.RecordBatch):
         sizes = np.asarray(batch["size"])
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
             centre = centres.get(size, np.ones((1, size)))
-            nearest = np.argsort(-(directions(matrix(part["embedding"])) @ centre.T), axis=1)[:, :OVERLAP]
+            nearest = np.argsort(-(directions(matrix(part["embedding"])) @ centre.T), axis=1)[:, :overlap]
             yield {"label": part["label"], "size": part["size"], "node": part["node"], "embedding": part["embedding"], "pivots": list(nearest.astype(np.int32))}
 
     kind = nodes.schema["label"].dataType.simpleString()
@@ -138,7 +124,62 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         return pa.table({"a": ids[joined], "b": ids[root[joined]]})
 
     tiles = with_package(_tiled(sharded, "shard")).groupBy("shard", "label", "size", "tile_a", "tile_b")
-    reach = components(tiles.applyInArrow(search, "a long, b long"))
+    return components(tiles.applyInArrow(search, "a long, b long"))
+
+
+def _missed(nodes: DataFrame, reach: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between different components, for a fixed sample of nodes and all others of their labels."""
+    placed = nodes.join(reach, "node", "left").select("node", "size", "embedding", F.xxhash64("label").alias("label"), F.coalesce("component", "node").alias("component"))
+    placed = saved(placed, "audited-vectors")
+    sample = placed.orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(AUDITED).toArrow().combine_chunks()
+    sizes = np.asarray(sample["size"])
+    audited = {}
+    for size in np.unique(sizes):
+        part = sample.filter(pa.array(sizes == size))
+        audited[size] = directions(matrix(part["embedding"])), *(np.asarray(part[c]) for c in ("node", "label", "component"))
+
+    def compare(batch: pa.RecordBatch):
+        for first in range(0, len(batch), 4096):
+            rows = batch.slice(first, 4096)
+            for size, (units, node, label, component) in audited.items():
+                part = rows.filter(pa.array(np.asarray(rows["size"]) == size))
+                if len(part):
+                    apart = (np.asarray(part["label"])[:, None] == label) & (np.asarray(part["component"])[:, None] != component)
+                    a, b = np.nonzero(apart & (directions(matrix(part["embedding"])) @ units.T >= least))
+                    yield {"a": np.asarray(part["node"])[a], "b": node[b]}
+
+    return map_batches(placed, compare, "a long, b long")
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
+
+    Vectors are linked when their labels are equal and their cosine is at
+    least ``least``. ``n_links`` counts the other rows linked directly,
+    ``component_id`` is the smallest vec_id reachable by links, and ``kept``
+    marks the row that has it. Rows without a label or a vec_id, and vectors
+    without a direction (null, zero, or with null or non-finite components),
+    are linked with nothing and kept. Equal vectors are searched once and
+    count as often as they occur. Other columns are not read.
+    """
+    vectors = vectors.select("vec_id", "label", "embedding")
+    valid = vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable("embedding"))
+    nodes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()).withColumn("size", F.size("embedding")), "distinct-vectors")
+
+    largest = nodes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+    pivots = nodes.orderBy(F.xxhash64("node"), "node").limit(min(MAX_PIVOTS, 1 + largest // SHARD_ROWS)).select("embedding").toArrow()
+    by_size: dict[int, list] = {}
+    for pivot in pivots["embedding"].to_pylist():
+        by_size.setdefault(len(pivot), []).append(pivot)
+    centres = {size: directions(np.array(rows, np.float64)) for size, rows in by_size.items()}
+
+    overlap = OVERLAP
+    while True:
+        reach = _reached(nodes, centres, overlap, least)
+        if overlap >= pivots.num_rows or _missed(nodes, reach, least).isEmpty():
+            break
+        overlap *= 2
 
     grouped = nodes.select("node", "copies", "size", "embedding").join(reach, "node")
     members = grouped.groupBy("component").agg(F.count("*").alias("members"))

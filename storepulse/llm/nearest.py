@@ -21,6 +21,7 @@ from storepulse.llm.tables import map_batches, with_package
 from storepulse.llm.vectors import directions, matrix, usable
 
 BLOCK_ROWS = 1024
+TASK_ROWS = 4 * BLOCK_ROWS  # candidates whose blocks share a task
 
 
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
@@ -94,7 +95,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     left = _blocks(ready(queries).repartition("id"), "query")
     right = _blocks(ready(candidates), "candidate").withColumnRenamed("length", "size")
-    tiles = right.crossJoin(left).where("length = size").drop("size")
+    tasks = 1 + candidates.count() // TASK_ROWS
+    right = right.withColumn("task", F.pmod(F.xxhash64("candidate_ids"), F.lit(tasks)).cast("int")).repartition(tasks, "size", "task")
+    left = left.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "length", "task")
+    tiles = right.join(left, (F.col("length") == F.col("size")) & (left["task"] == right["task"])).drop("size", "task")
     found = with_package(tiles).mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

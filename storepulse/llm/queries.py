@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from storepulse.llm.toxicity import toxicity_scores, train
 from storepulse.llm.url_verdicts import Rule, url_verdicts
 from storepulse.sources.tables import read_table
 
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change me where pseudonyms must stay secret").encode()[:48]
+PSEUDONYM_KEY = (os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(24)).encode()[:48]  # without a key of one's own, pseudonyms hold for one session
 
 PIECES = "piece_bpe_32k.model"
 
@@ -57,7 +58,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document goes in training sequences of 2048 tokens, near copies in different ones."""
     docs = read_table(spark, data_dir, "documents")
     clusters = near_copies(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
-    return packed(docs.join(clusters, "doc_id", "left"), capacity=2048)
+    return packed(docs.select("doc_id", "text", "source").join(clusters, "doc_id", "left"), capacity=2048)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
@@ -99,7 +100,7 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their distinct word pairs."""
-    return near_copies(read_table(spark, data_dir, "documents"), width=2, percent=80)
+    return near_copies(read_table(spark, data_dir, "documents"), width=2, percent=80).drop("mark")
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:

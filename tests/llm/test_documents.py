@@ -71,13 +71,13 @@ def test_near_copies_match_brute_force(docs):
             if both and 100 * both >= 80 * len(sets[a] | sets[b]):
                 a, b = top(a), top(b)
                 parent[max(a, b)] = min(a, b)
-        got = {r["doc_id"]: tuple(r)[1:] for r in near_copies(docs, width).collect()}
+        got = {r["doc_id"]: tuple(r)[1:4] for r in near_copies(docs, width).collect()}
         assert got == {i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
 def test_near_copies_of_odd_rows(spark):
     rows = [(None, "a b c", "", "", ""), (4, "a b c", "", "", ""), (4, "a b c", "", "", ""), (5, None, "", "", "")]
-    got = sorted(map(tuple, near_copies(spark.createDataFrame(rows, SCHEMA), 2).collect()), key=str)
+    got = sorted(map(tuple, near_copies(spark.createDataFrame(rows, SCHEMA), 2).drop("mark").collect()), key=str)
     assert got == sorted([(None, 2, None, True), (4, 2, 4, True), (4, 2, 4, True), (5, 0, 5, True)], key=str)
 
 

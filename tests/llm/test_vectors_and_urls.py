@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import storepulse.llm.near_vectors as near_vectors_module
 from storepulse.llm.near_vectors import near_vectors
 from storepulse.llm.nearest import nearest
 from storepulse.llm.url_verdicts import Rule, url_verdicts
@@ -69,6 +70,25 @@ def test_dense_groups_within_reach_are_joined(spark):
     assert [got[i] for i in range(160)] == [(159, 0)] * 160
 
 
+def test_links_between_shards_are_found_by_the_audit(spark, monkeypatch):
+    """Pairs in random directions, made up so that many share none of their nearest pivots at first."""
+    chance = np.random.default_rng(3)
+    base = chance.normal(size=(1500, 64))
+    near = base + chance.normal(scale=0.36, size=base.shape)
+    every = np.concatenate([base, near]).astype(np.float32)
+    units = every / np.linalg.norm(every.astype(float), axis=1)[:, None]
+    linked = units @ units.T >= 0.93
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(every)], "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(near_vectors_module, "SHARD_ROWS", 8)
+    monkeypatch.setattr(near_vectors_module, "OVERLAP", 1)
+    found = {}
+    for audited in (1, 3000):
+        monkeypatch.setattr(near_vectors_module, "AUDITED", audited)
+        found[audited] = sum(r["n_links"] for r in near_vectors(rows).collect())
+    want = linked.sum() - len(units)
+    assert found[1] < 0.9 * want and found[3000] == want > 500
+
+
 def test_url_rules_and_models(spark):
     rules = [Rule("allow", "com"), Rule("block", "bad.com", "/x/"), Rule("block", "net")]
     urls = [f"http://good{i}.com/news/{i}" for i in range(60)] + [f"http://cheap{i}.net/pills/{i}" for i in range(60)]
