@@ -23,7 +23,7 @@ from storepulse.plans.topic_queries import (
 )
 from storepulse.session import fresh_dir
 from storepulse.sources.topics import landed_topic
-from storepulse.streaming import landing, live_series as live, windows
+from storepulse.streaming import archive, landing, live_series as live, windows
 from storepulse.streaming.event_counts import (
     CATEGORY,
     TYPE,
@@ -143,6 +143,20 @@ def aggregate_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(spark, analytics_topic(data_dir))
 
 
+def event_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event topic as a typed event table in which repeated sends of an event count once."""
+    root = fresh_dir(spark, "event_archive")
+    archive.start_archive(spark, event_topic(data_dir), root, AVAILABLE_NOW).awaitTermination()
+    return archive.archived_events(spark, root)
+
+
+def traffic_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which views, carts or purchases were far from usual: outages and surges."""
+    root = fresh_dir(spark, "traffic_alerts")
+    archive.start_hourly_traffic(spark, event_topic(data_dir), root, AVAILABLE_NOW).awaitTermination()
+    return archive.traffic_alerts(spark, root)
+
+
 def _series(spark: SparkSession, data_dir: str) -> str:
     root = fresh_dir(spark, "live_series")
     live.start_live_series(
@@ -221,6 +235,21 @@ FROM event_messages
 """
 EVENT_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL
 AGGREGATE_STREAM_SOURCE_SQL = LANDED_EVENTS_SQL.replace("event_messages", "agg_messages")
+TRAFFIC_ALERTS_SQL = f"""
+WITH span AS (SELECT min(epoch_us("timestamp")) AS low, max(epoch_us("timestamp")) AS high FROM event_messages),
+hours AS (SELECT unnest(generate_series(low // 3600000000, high // 3600000000)) AS h, low, high FROM span),
+counts AS (
+  SELECT epoch_us("timestamp") // 3600000000 AS h, event_type, count(*) AS n FROM ({EVENT_RECORDS_SQL})
+  WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY ALL),
+grid AS (
+  SELECT h, low, high, t.event_type, coalesce(n, 0) AS n
+  FROM hours CROSS JOIN (VALUES ('view'), ('cart'), ('purchase')) t(event_type) LEFT JOIN counts USING (h, event_type)),
+judged AS (
+  SELECT a.h, a.event_type, a.n, sum(b.n) / 7 AS usual FROM grid a JOIN grid b ON a.event_type = b.event_type AND (a.h - b.h) % 24 = 0 AND a.h - b.h BETWEEN 24 AND 168
+  WHERE a.h * 3600000000 >= a.low + 7 * 86400000000 AND (a.h + 1) * 3600000000 <= a.high GROUP BY ALL)
+SELECT timezone('UTC', make_timestamp((h + 1) * 3600000000)) AS hour_end, event_type, n AS event_count, usual AS usual_count
+FROM judged WHERE n > 2 * usual OR n < usual / 2
+"""
 LIVE_SERIES_SQL = POINTS_SQL
 LIVE_SERIES_JOB_SQL = LATEST_POINTS_SQL
 TUMBLING_WINDOW_COUNTS_SQL = rf"""
