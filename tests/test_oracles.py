@@ -42,7 +42,7 @@ CASES = [
     (T.zero_filled_series, T.ZERO_FILLED_SERIES_SQL),
     (T.stamp_points, T.STAMP_POINTS_SQL),
     (T.latest_points, T.LATEST_POINTS_SQL),
-    (T.event_message_rejects, T.EVENT_MESSAGE_REJECTS_SQL),
+    (J.run_event_message_rejects, T.EVENT_MESSAGE_REJECTS_SQL),
     (T.message_brand_report, T.MESSAGE_BRAND_REPORT_SQL),
     (T.batch_row_key, T.BATCH_ROW_KEY_SQL),
     (T.history_cells_export, T.HISTORY_CELLS_EXPORT_SQL),
