@@ -158,6 +158,26 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
     assert got == {3: "a line of its own", 1: rows[1][1], 2: rows[2][1], 4: "", 5: None, 6: "", None: lines}
 
 
+def test_all_families_of_a_leaf_are_found(spark):
+    """Made-up boilerplate of one length and with the same first words, each line with another word changed."""
+    chance = random.Random(8)
+    start, lines = ["please", "note", "that"], []
+    for family in range(4):
+        base = [f"f{chr(97 + family)}{chr(97 + i)}" for i in range(17)]
+        for _ in range(5 + family):
+            changed = list(base)
+            changed[chance.randrange(17)] = "".join(chance.choices("xyz", k=9))
+            lines.append((family, start + changed))
+    lines += [(None, start + ["".join(chance.choices("pqrst", k=8)) for _ in range(17)]) for _ in range(30)]
+    chance.shuffle(lines)
+    texts = [("\t" if i % 2 else " ").join(words) for i, (_, words) in enumerate(lines)]
+    rows = spark.createDataFrame([(i, text, "", "", "") for i, text in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in without_repeated_lines(rows).collect()}
+    for i, (_, words) in enumerate(lines):
+        repeated = any(sum(a != b for a, b in zip(words, other)) <= 3 for _, other in lines[:i])
+        assert got[i] == ("" if repeated else texts[i])
+
+
 def test_rows_of_numbers_repeat_only_with_equal_values(spark):
     texts = ["12 40 7\n| 1 | 20 |\n1 2 3 4 5 6 7 8 9\nPage 3 of the 2020 report", "93 5 61\n| 4 | 31 |\n1 2 3 4 5 6 7 8 10\n12 40 7\nPage 4 of the 2021 report"]
     rows = spark.createDataFrame([(i, text, "", "", "") for i, text in enumerate(texts)], SCHEMA)
