@@ -26,10 +26,11 @@ FORMATS = {
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+.-])[2-9]\d\d[2-9]\d{6}(?![\w.-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
     "insurance": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()))
+_LAND = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")  # country codes: those of one and two digits; all others have three
 _MARK = re.compile("[0-9@=:]|AKIA")  # all formats hold one of these; most lines don't
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to the end of 2099
 
@@ -77,6 +78,15 @@ def _in_place(text: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in text)
 
 
+def _day(text: str, order: str) -> int | None:
+    """The number of the day that the digits of ``text`` name in this order, if there is one in the range of dates."""
+    try:
+        day = datetime.datetime.strptime(re.sub(r"\D", "", text), order).toordinal() - _FIRST_DAY
+    except ValueError:
+        return None
+    return day if 0 <= day < _DAYS else None
+
+
 def pseudonym(kind: str, found: str, key: bytes) -> str:
     """What stands for ``found`` of format ``kind``; a value that fails the format's checks stays."""
     key = kind.encode()[:8] + key
@@ -88,16 +98,18 @@ def pseudonym(kind: str, found: str, key: bytes) -> str:
         start = re.match(r"password\s?[=:]\s?|AKIA|", found).end()
         return found[:start] + _respelled(found[start:], key, bool(re.fullmatch("[0-9a-f]+", found[start:])))
     if kind == "date":
-        parts = [int(x) for x in re.split(r"\D", found)]
-        year_first = parts[0] > 31
-        try:
-            day = datetime.date(*(parts if year_first else parts[::-1])).toordinal() - _FIRST_DAY
-        except ValueError:
-            return found
-        if not 0 <= day < _DAYS:
+        order = "%Y%m%d" if found[:4].isdigit() else "%d%m%Y"
+        day = _day(found, order)
+        if day is None and "/" in found:  # the month may come first, if the day can't be a month
+            order = "%m%d%Y"
+            day = _day(found, order)
+        if day is None:
             return found
-        day = datetime.date.fromordinal(permuted(day, _DAYS, key) + _FIRST_DAY)
-        return _in_place(found, day.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+        while True:
+            day = permuted(day, _DAYS, key)
+            date = datetime.date.fromordinal(day + _FIRST_DAY)
+            if order != "%m%d%Y" or date.day > 12:
+                return _in_place(found, date.strftime(order))
     if kind == "address":
         parts = [int(x) for x in found.split(".")]
         if max(parts) > 255:
@@ -109,8 +121,7 @@ def pseudonym(kind: str, found: str, key: bytes) -> str:
             return found
         digits = _respelled(digits[:-1], key)
         return _in_place(found, digits + _check_digit(digits))
-    land = len(re.match(r"\+?(\d*)", found)[1]) if found.startswith("+") else 0
-    land = land if land <= 3 else 1
+    land = _LAND.match(digits).end() if found.startswith("+") else 0
     return _in_place(found, digits[:land] + _respelled(digits[land:], key))
 
 

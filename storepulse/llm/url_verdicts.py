@@ -20,6 +20,7 @@ from storepulse.llm.tables import saved
 ORDER = 4  # characters in a run: three of context and the next one
 BACKING = 2.0  # how many sightings of a context the next shorter one counts as
 ALPHABET = 64
+PARTS = ["host", "path", "tail"]
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,13 +32,14 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def _parts(url: str) -> tuple[Column, Column]:
-    """Host and path of a URL; both are empty when it is null or has no ``://``."""
+def _parts(url: str) -> tuple[Column, Column, Column]:
+    """Host and path of a URL, both empty when it is null or has no ``://``, and what else it holds."""
     mark = F.instr(url, "://")
     rest = F.when(mark > 0, F.substring(url, mark + 3, F.length(url))).otherwise("")
     rest = F.coalesce(rest, F.lit(""))
     host = F.translate(F.regexp_extract(rest, r"\A[^/?#]*", 0), CAPITALS, SMALL)
-    return host, F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1)
+    tail = F.when(mark > 0, F.regexp_extract(rest, r"(?s)\A[^?#]*(.*)", 1)).otherwise(F.col(url))
+    return host, F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1), F.coalesce(tail, F.lit(""))
 
 
 def _ruled(rules: Sequence[Rule]) -> Column:
@@ -54,8 +56,8 @@ def _ruled(rules: Sequence[Rule]) -> Column:
 
 
 def _runs(urls: DataFrame) -> DataFrame:
-    """One row for each character of host and path, and for their end, with the characters before it."""
-    letters = F.split(F.concat(F.lit("\t" * (ORDER - 1)), "host", "path", F.lit("\n")), "")
+    """One row for each character of host, path and tail, and for their end, with the characters before it."""
+    letters = F.split(F.concat(F.lit("\t" * (ORDER - 1)), "host", "path", "tail", F.lit("\n")), "")
     urls = urls.select("id", "verdict", "tested", F.posexplode(letters).alias("at", "letter"), letters.alias("letters"))
     run = F.concat(*(F.get("letters", F.col("at") - i) for i in range(ORDER - 1, -1, -1)))
     return urls.where(F.col("at") >= ORDER - 1).select("id", "verdict", "tested", run.alias("run"))
@@ -89,22 +91,24 @@ def url_verdicts(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     URLs are allowed when ``score``, their mean log ratio by character,
     reaches the threshold; if rules accept or reject no URL at all, there is
     nothing to learn and they are allowed. Null URLs, and those without
-    ``://``, have an empty host and path and are judged by the models.
+    ``://``, have an empty host and path and are judged by the models, which
+    read all of a URL but its scheme.
     Repeated rows are kept; other columns are not read.
     """
-    host, path = _parts("url")
-    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("ruled", _ruled(rules))
-    distinct = urls.select("host", "path", "ruled.verdict").distinct()
-    distinct = distinct.withColumns({"id": F.monotonically_increasing_id(), "tested": F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0})
+    parts = [part.alias(name) for part, name in zip(_parts("url"), PARTS)]
+    urls = pages.select("page_id", *parts).withColumn("ruled", _ruled(rules))
+    distinct = urls.select(*PARTS, "ruled.verdict").distinct()
+    distinct = distinct.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # small rows, but hundreds of characters each
+    distinct = distinct.withColumns({"id": F.monotonically_increasing_id(), "tested": F.pmod(F.xxhash64(*PARTS), F.lit(5)) == 0})
     distinct = saved(distinct, "distinct-urls")
     runs = _runs(distinct)
     judged = runs.where("tested OR verdict IS NULL").join(_ratios(runs), "run").groupBy("id").agg(F.avg("ratio").alias("score"))
-    judged = saved(distinct.join(judged, "id").select("host", "path", "verdict", "score"), "url-scores")
+    judged = saved(distinct.join(judged, "id").select(*PARTS, "verdict", "score"), "url-scores")
     seen = {r["verdict"]: r for r in judged.where("verdict IS NOT NULL").groupBy("verdict").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     threshold = _between(seen["block"], seen["allow"]) if len(seen) == 2 else float("-inf")
-    scores = judged.where("verdict IS NULL").select("host", "path", "score")
+    scores = judged.where("verdict IS NULL").select(*PARTS, "score")
     verdict = F.coalesce("ruled.verdict", F.when(F.col("score") < threshold, "block").otherwise("allow"))
-    return urls.join(scores, ["host", "path"], "left").select("page_id", "host", "path", "ruled.rule", verdict.alias("verdict"), "score")
+    return urls.join(scores, PARTS, "left").select("page_id", "host", "path", "ruled.rule", verdict.alias("verdict"), "score")
 
 
 def _between(low: dict, high: dict) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import itertools
 import math
 import os
@@ -234,6 +235,28 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [tuple(r) for r in got] == [(1, out, "en", "s", "x"), *rows[1:]]
 
 
+def test_pseudonyms_link_spellings_of_a_number():
+    # All numbers and dates here are made up.
+    def digits(text: str) -> str:
+        return re.sub(r"\D", "", disguised(text, b"key"))
+
+    for spellings in (["+49 30 1234567", "+49301234567", "+49-30-123-4567"], ["+1 (212) 555-0123", "+12125550123"], ["(212) 555-0123", "212.555.0123", "2125550123"]):
+        found = {digits(s) for s in spellings}
+        assert len(found) == 1 and found != {re.sub(r"\D", "", spellings[0])}
+    assert digits("+49 30 1234567").startswith("49") and digits("+3531234567").startswith("353")
+    assert disguised("order 1234567890", b"key") == "order 1234567890"
+
+
+def test_pseudonyms_permute_dates_of_each_order():
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(i) for i in range(366)]
+    late = [d for d in days if d.day > 12]
+    for order, dates in (("%Y-%m-%d", days), ("%d.%m.%Y", days), ("%m/%d/%Y", late), ("%d/%m/%Y", days)):
+        out = [disguised(d.strftime(order), b"key") for d in dates]
+        assert len(set(out)) == len(dates) and all(datetime.datetime.strptime(o, order) for o in out)
+        assert sum(o == d.strftime(order) for o, d in zip(out, dates)) < 3
+    assert disguised("13/13/2024 and 00.01.2024", b"key") == "13/13/2024 and 00.01.2024"
+
+
 def test_toxicity_is_learned_from_labels(spark):
     chance = random.Random(2)
     rows = [(i, " ".join(chance.choices(WORDS, k=40) + (["blorgface", "zonkhead"] if i % 4 == 0 else [])), "", "", "") for i in range(400)]

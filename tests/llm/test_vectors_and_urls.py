@@ -99,5 +99,10 @@ def test_url_rules_and_models(spark):
     assert got[0] == ("good0.com", "/news/0", "com/", "allow") and got[60] == ("cheap0.net", "/pills/0", "net/", "block")
     assert [r[:3] for r in got[120:126]] == [("", "", None)] * 3 + [("sub.bad.com", "/x/1", "bad.com/x/"), ("bad.com", "", None), ("a.org", "", None)]
     assert [r[3] for r in got[126:]] == ["allow", "block"]
+
+    targets = [f"http://a{i}.com/go?to=news{i}" for i in range(60)] + [f"http://b{i}.net/go?to=pills{i}" for i in range(60)]
+    hidden = ["http://c.org/go?to=news5", "http://c.org/go?to=pills5"]
+    pages_by_target = spark.createDataFrame(list(enumerate(targets + hidden)), "page_id long, url string")
+    assert [r["verdict"] for r in url_verdicts(pages_by_target, rules).orderBy("page_id").collect()[120:]] == ["allow", "block"]
     assert url_verdicts(pages.limit(0), rules).collect() == []
     assert {r["verdict"] for r in url_verdicts(pages, []).collect()} == {"allow"}
