@@ -28,8 +28,9 @@ VARIABLE_WORD = r"0\S*|(?<!\S)[^\s\p{L}0]+(?!\S)"  # with numbers written as 0:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, mark, place, line, form, leaf) for every line of three words or more; ``mark`` tells texts of one doc_id apart."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    rows = rows.withColumn("line", F.trim(F.translate("line", "\t\r", "  ")))
+    spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(F.split(spaced, "\n")).alias("place", "line"))
+    rows = rows.withColumn("line", F.trim("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     rows = rows.where(words >= LEADING_WORDS).withColumn("general", F.regexp_replace("line", "[0-9]+", "0"))
     other_digits = (F.octet_length("general") > F.length("general")) & F.rlike("general", F.lit(r"\p{Nd}"))
@@ -68,9 +69,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     placed = saved(_lines(known).drop("line"), "lines")
     forms = placed.groupBy("form", "leaf").agg(F.min("doc_id").alias("first_id"))
     shared = forms.groupBy("leaf").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high")
-    varied = forms.join(shared.select("leaf"), "leaf", "left_semi").select("form", "first_id")
-    spelled = _lines(known).join(varied, "form").groupBy("form", "leaf", "first_id").agg(F.first("line").alias("line"))
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    varied = forms.join(shared.select("leaf"), "leaf", "left_semi")
+    spelled = _lines(known).groupBy("form").agg(F.first("line").alias("line")).join(varied, "form")  # one row for a common line before the shuffle
+    hashes = F.transform(F.split("line", " "), lambda word: F.hash(word))
     lines = saved(spelled.select("form", "leaf", "first_id", hashes.alias("words")), "varied-lines")
     words = lines.select("form", "leaf", F.posexplode("words").alias("at", "word"))
 
