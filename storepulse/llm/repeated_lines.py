@@ -60,10 +60,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with their columns, without the lines of ``text`` that an earlier document has.
 
     Of the documents with lines of one template, the one with the smallest
-    doc_id keeps its lines; repeats within a document stay. Tabs count as spaces. Lines of one or
-    two words are left alone, and so are null and empty texts and rows
-    without a doc_id. A text may end up empty. Repeated rows are treated
-    alike.
+    doc_id keeps its lines; repeats within a document stay. Tabs count as
+    spaces. Lines of one or two words are left alone, and so are null and
+    empty texts and rows without a doc_id. A text may end up empty. Repeated
+    rows are treated alike.
     """
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     placed = saved(_lines(known).drop("line"), "lines")
@@ -78,14 +78,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     votes = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("votes"))
     template = votes.groupBy("leaf", "at").agg(F.max_by("word", F.struct("votes", "word")).alias("usual"))
     agreeing = words.join(template, ["leaf", "at"]).groupBy("form").agg(F.avg(F.expr("int(word = usual)")).alias("agreement"))
-    agreeing = agreeing.where(F.col("agreement") >= MIN_AGREEMENT).select("form", F.lit(True).alias("usual"))
-
-    template_of = F.when(F.col("usual"), F.col("leaf")).otherwise(F.col("form"))
-    named = forms.join(agreeing, "form", "left").withColumn("template", template_of)
-    firsts = named.groupBy("template").agg(F.min("first_id").alias("first_id"))
-    repeats = named.select("form", "template").join(firsts, "template").select("form", "first_id")
-    further = _further_templates(lines)
-    repeats = repeats.unionByName(further).groupBy("form").agg(F.min("first_id").alias("first_id"))
+    agreeing = agreeing.where(F.col("agreement") >= MIN_AGREEMENT).join(lines, "form").select("form", "leaf", "first_id")
+    agreeing = saved(agreeing, "usual-lines")
+    firsts = agreeing.groupBy("leaf").agg(F.min("first_id").alias("first_id"))
+    usual = agreeing.select("form", "leaf").join(firsts, "leaf").select("form", "first_id")
+
+    repeats = forms.select("form", "first_id").unionByName(usual).unionByName(_further_templates(lines))
+    repeats = repeats.groupBy("form").agg(F.min("first_id").alias("first_id"))
     repeats = placed.join(repeats, "form").where("doc_id > first_id")
     places = repeats.groupBy("doc_id", "mark").agg(F.collect_set("place").alias("places"))
 
