@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.text import is_not_blank
 from storepulse.functions.times import parse_event_time
+from storepulse.operators.ranking import global_row_number, top_n_per_group
+from storepulse.plans.session_queries import product_pairs
 from storepulse.sources.tables import read_table
 
 TIMED_EVENTS_SQL = r"""
@@ -46,6 +48,34 @@ SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, co
 FROM bought JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week
 """
 
+SHOPPER_RECOMMENDATIONS_SQL = """
+WITH events AS (
+    SELECT * FROM shop_events WHERE event_type IN ('view', 'cart', 'wishlist', 'purchase') AND product_id IS NOT NULL),
+acted AS (
+    SELECT user_id, product_id, max(CASE event_type WHEN 'view' THEN 1 WHEN 'purchase' THEN 3 ELSE 2 END) AS interest
+    FROM events WHERE user_id IS NOT NULL GROUP BY ALL),
+together AS (SELECT DISTINCT user_session, product_id FROM events WHERE user_session IS NOT NULL),
+sessions AS (SELECT product_id, count(*) AS n FROM together GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other, count(*) AS n
+    FROM together a JOIN together b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY ALL),
+likeness AS (
+    SELECT p.product_id, other, round(p.n / sqrt(a.n * b.n), 9) AS likeness
+    FROM pairs p JOIN sessions a ON a.product_id = p.product_id JOIN sessions b ON b.product_id = other
+    QUALIFY row_number() OVER (PARTITION BY p.product_id ORDER BY likeness DESC, other) <= 50),
+popular AS (SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) AS place FROM acted GROUP BY product_id),
+scores AS (
+    SELECT user_id, other AS product_id, round(sum(interest * likeness), 6) AS score
+    FROM acted JOIN likeness USING (product_id) GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY coalesce(score, 0) DESC, place, product_id) AS rank,
+       product_id, coalesce(score, 0) AS score
+FROM (SELECT DISTINCT user_id FROM acted) CROSS JOIN popular LEFT JOIN scores USING (user_id, product_id)
+     LEFT JOIN acted USING (user_id, product_id)
+WHERE interest IS DISTINCT FROM 3 QUALIFY rank <= 10
+"""
+
+INTEREST = {"view": 1, "cart": 2, "wishlist": 2, "purchase": 3}  # how much an action tells about a shopper's interest
+
 
 def price_drop_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that became cheaper after a shopper put them in the cart or on the wish list and didn't buy them since.
@@ -110,3 +140,39 @@ def category_tree_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = buyers.groupBy("category").agg(F.count("user_id").alias("buyers"))
     level = F.size(F.split("category", r"\.", -1)).alias("level")
     return totals.join(buyers, "category", "left").select("category", level, "views", "purchases", F.coalesce("buyers", F.lit(0)).alias("buyers"), "revenue")
+
+
+def shopper_recommendations_job(spark: SparkSession, data_dir: str, n: int = 10, alike: int = 50) -> DataFrame:
+    """For every shopper, the ``n`` products not purchased yet that fit their interest best.
+
+    Two products are alike when many of the sessions with one of them have
+    both. A product's score is its likeness to what the shopper viewed, wished
+    for or purchased, where each product passes its interest on to the
+    ``alike`` products most like it. Products of equal score, and those that
+    fill up the list of a shopper with little history, come by popularity.
+    """
+    events = read_table(spark, data_dir, "shop_events").where(F.col("event_type").isin(*INTEREST) & F.col("product_id").isNotNull())
+    weight = F.coalesce(*(F.when(F.col("event_type") == kind, value) for kind, value in INTEREST.items()))
+    acted = events.where("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(F.max(weight).alias("interest"))
+    bought = acted.where(F.col("interest") == INTEREST["purchase"]).select("user_id", "product_id")
+
+    sessions = events.where("user_session IS NOT NULL").select("user_session", "product_id")
+    sizes = sessions.distinct().groupBy("product_id").agg(F.count("*").alias("size"))
+    pairs = product_pairs(sessions).groupBy("product_id", "related_product_id").agg(F.count("*").alias("both"))
+    pairs = pairs.join(sizes, "product_id").join(sizes.toDF("related_product_id", "related_size"), "related_product_id")
+    pairs = pairs.withColumn("likeness", F.round(F.col("both") / F.sqrt(F.col("size") * F.col("related_size")), 9))
+    ways = F.array(F.struct(F.col("product_id").alias("a"), F.col("related_product_id").alias("b")), F.struct(F.col("related_product_id").alias("a"), F.col("product_id").alias("b")))
+    likeness = pairs.select(F.explode(ways).alias("way"), "likeness").select(F.col("way.a").alias("product_id"), F.col("way.b").alias("other"), "likeness")
+    likeness = top_n_per_group(likeness, "product_id", [F.desc("likeness"), F.col("other")], alike).drop("rank")
+
+    scores = acted.join(likeness, "product_id").groupBy("user_id", F.col("other").alias("product_id"))
+    scores = scores.agg(F.round(F.sum(F.col("interest") * F.col("likeness")), 6).alias("score"))
+    popular = global_row_number(acted.groupBy("product_id").agg(F.count("*").alias("shoppers")), [F.desc("shoppers"), F.col("product_id")], "place")
+    popular = popular.select("product_id", "place")
+    # However many of the popular products a shopper has purchased, n others are among these.
+    reach = acted.groupBy("user_id").agg((F.count_if(F.col("interest") == INTEREST["purchase"]) + n).cast("int").alias("reach"))
+    others = reach.select("user_id", F.explode(F.sequence(F.lit(1), "reach")).alias("place")).join(popular, "place")
+    offers = scores.unionByName(others.select("user_id", "product_id", F.lit(0.0).alias("score")))
+    offers = offers.groupBy("user_id", "product_id").agg(F.max("score").alias("score")).join(bought, ["user_id", "product_id"], "left_anti")
+    ranked = top_n_per_group(offers.join(popular, "product_id"), "user_id", [F.desc("score"), F.col("place")], n)
+    return ranked.select("user_id", "rank", "product_id", "score")

@@ -19,6 +19,7 @@ from tests.conftest import bag, duck_rows, norm
     [
         (shopper_queries.price_drop_alerts_job, shopper_queries.PRICE_DROP_ALERTS_SQL),
         (shopper_queries.purchase_cohorts_job, shopper_queries.PURCHASE_COHORTS_SQL),
+        (shopper_queries.shopper_recommendations_job, shopper_queries.SHOPPER_RECOMMENDATIONS_SQL),
         (stream_queries.traffic_alerts_job, stream_queries.TRAFFIC_ALERTS_SQL),
     ],
 )
