@@ -22,7 +22,7 @@ from storepulse.plans.topic_queries import (
     RECORD_TYPE_COUNTS_SQL,
 )
 from storepulse.session import fresh_dir
-from storepulse.sources.topics import landed_topic
+from storepulse.sources.topics import landed_topic, stored_topic
 from storepulse.streaming import archive, landing, live_series as live, windows
 from storepulse.streaming.event_counts import (
     CATEGORY,
@@ -41,7 +41,7 @@ def cores(spark: SparkSession) -> int:
 
 
 def event_topic(data_dir: str):
-    return landed_topic(data_dir, "event_messages.parquet")
+    return stored_topic(data_dir, "event_messages")
 
 
 def analytics_topic(data_dir: str):

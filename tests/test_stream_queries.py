@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pytest
@@ -74,3 +75,22 @@ def test_event_time_windows(spark, sf0001, events):
     final = Q.watermarked_window_counts(spark, sf0001)
     assert final.count() > 0
     assert not bag(final.collect()) - bag(static.collect())
+
+
+def _folder(spark, tmp_path, table: str, messages: list[tuple]) -> str:
+    """A data folder whose table of (key, value, offset, time) messages, made up for the test, is a folder of two files."""
+    records = spark.createDataFrame(messages, "key string, value string, offset long, timestamp timestamp").selectExpr(
+        "cast(key AS binary) AS key", "cast(value AS binary) AS value", "'t' AS topic", "0 AS partition", "offset", "timestamp", "0 AS timestampType"
+    )
+    records.repartition(2, "offset").write.parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+def _at(day: int, hour: int, minute: int = 0) -> datetime.datetime:
+    return datetime.datetime(2026, 9, day, hour, minute, tzinfo=datetime.timezone.utc)
+
+
+def test_archive_reads_a_topic_stored_as_a_folder(spark, tmp_path):
+    sent = [(None, json.dumps({"event_type": "view", "brand": brand}), i, _at(1, 10, i)) for i, brand in enumerate(["a", "b", "a"])]
+    got = Q.event_archive_job(spark, _folder(spark, tmp_path, "event_messages", sent))
+    assert {(r.brand, r.minute) for r in got.selectExpr("brand", "minute(first_arrival) AS minute").collect()} == {("a", 0), ("b", 1)}
