@@ -45,7 +45,7 @@ def event_topic(data_dir: str):
 
 
 def analytics_topic(data_dir: str):
-    return landed_topic(data_dir, "agg_messages.parquet")
+    return stored_topic(data_dir, "agg_messages")
 
 
 def run_event_counts(spark: SparkSession, data_dir: str, console: bool = False, publish: bool = False) -> EventCountsJob:

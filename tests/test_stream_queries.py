@@ -94,3 +94,11 @@ def test_archive_reads_a_topic_stored_as_a_folder(spark, tmp_path):
     sent = [(None, json.dumps({"event_type": "view", "brand": brand}), i, _at(1, 10, i)) for i, brand in enumerate(["a", "b", "a"])]
     got = Q.event_archive_job(spark, _folder(spark, tmp_path, "event_messages", sent))
     assert {(r.brand, r.minute) for r in got.selectExpr("brand", "minute(first_arrival) AS minute").collect()} == {("a", 0), ("b", 1)}
+
+
+COUNT_MESSAGES = [("event_type_agg", json.dumps({"view": i, "cart": 1}), i, _at(1, 10, i)) for i in range(1, 21)]
+
+
+def test_series_reads_a_topic_stored_as_a_folder(spark, tmp_path):
+    got = Q.live_series(spark, _folder(spark, tmp_path, "agg_messages", COUNT_MESSAGES)).collect()
+    assert sorted((r.offset, r.view, r.purchase, r.cart) for r in got) == [(i, i, 0, 1) for i in range(1, 21)]
