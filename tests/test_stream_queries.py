@@ -102,3 +102,8 @@ COUNT_MESSAGES = [("event_type_agg", json.dumps({"view": i, "cart": 1}), i, _at(
 def test_series_reads_a_topic_stored_as_a_folder(spark, tmp_path):
     got = Q.live_series(spark, _folder(spark, tmp_path, "agg_messages", COUNT_MESSAGES)).collect()
     assert sorted((r.offset, r.view, r.purchase, r.cart) for r in got) == [(i, i, 0, 1) for i in range(1, 21)]
+
+
+def test_newest_points_of_a_topic_stored_as_a_folder(spark, tmp_path):
+    got = Q.live_series_job(spark, _folder(spark, tmp_path, "agg_messages", COUNT_MESSAGES)).collect()
+    assert sorted((r.position, r.view) for r in got) == [(i, i + 5) for i in range(1, 16)]
