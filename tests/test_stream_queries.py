@@ -107,3 +107,9 @@ def test_series_reads_a_topic_stored_as_a_folder(spark, tmp_path):
 def test_newest_points_of_a_topic_stored_as_a_folder(spark, tmp_path):
     got = Q.live_series_job(spark, _folder(spark, tmp_path, "agg_messages", COUNT_MESSAGES)).collect()
     assert sorted((r.position, r.view) for r in got) == [(i, i + 5) for i in range(1, 16)]
+
+
+def test_counts_are_published_from_a_topic_stored_as_a_folder(spark, tmp_path):
+    sent = [(None, json.dumps({"event_type": kind}), i, _at(1, 10, i // 2)) for i, kind in enumerate(["view", "view", "cart", "view"])]
+    got = Q.publish_aggregates(spark, _folder(spark, tmp_path, "event_messages", sent)).orderBy("timestamp").collect()
+    assert [(r.key, json.loads(r.value)) for r in got] == [("event_type_agg", {"view": 2}), ("event_type_agg", {"cart": 1, "view": 1})]
