@@ -113,3 +113,11 @@ def test_counts_are_published_from_a_topic_stored_as_a_folder(spark, tmp_path):
     sent = [(None, json.dumps({"event_type": kind}), i, _at(1, 10, i // 2)) for i, kind in enumerate(["view", "view", "cart", "view"])]
     got = Q.publish_aggregates(spark, _folder(spark, tmp_path, "event_messages", sent)).orderBy("timestamp").collect()
     assert [(r.key, json.loads(r.value)) for r in got] == [("event_type_agg", {"view": 2}), ("event_type_agg", {"cart": 1, "view": 1})]
+
+
+def test_alerts_on_a_topic_stored_as_a_folder(spark, tmp_path):
+    times = [*(_at(day, 10) for day in range(1, 8)), *(_at(8, 10, minute) for minute in (1, 2, 3)), _at(8, 11)]
+    sent = [(None, json.dumps({"event_type": "view"}), i, time) for i, time in enumerate(times)]
+    got = Q.traffic_alerts_job(spark, _folder(spark, tmp_path, "event_messages", sent))
+    got = got.selectExpr("date_format(hour_end, 'd HH:mm') AS hour_end", "event_type", "event_count", "usual_count")
+    assert [tuple(r) for r in got.collect()] == [("8 11:00", "view", 3, 1.0)]
