@@ -6,7 +6,9 @@ report depends on it. Types, ids and categories compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import is_not_blank
@@ -75,6 +77,8 @@ WHERE interest IS DISTINCT FROM 3 QUALIFY rank <= 10
 """
 
 INTEREST = {"view": 1, "cart": 2, "wishlist": 2, "purchase": 3}  # how much an action tells about a shopper's interest
+TASK_SCORES = 2_000_000  # parts of scores that one task adds up, on average
+LOT_SIZE = 8_000_000  # likenesses of products that are sent to all tasks at once, some 100 MB
 
 
 def price_drop_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,14 +169,42 @@ def shopper_recommendations_job(spark: SparkSession, data_dir: str, n: int = 10,
     likeness = pairs.select(F.explode(ways).alias("way"), "likeness").select(F.col("way.a").alias("product_id"), F.col("way.b").alias("other"), "likeness")
     likeness = top_n_per_group(likeness, "product_id", [F.desc("likeness"), F.col("other")], alike).drop("rank")
 
-    scores = acted.join(likeness, "product_id").groupBy("user_id", F.col("other").alias("product_id"))
-    scores = scores.agg(F.round(F.sum(F.col("interest") * F.col("likeness")), 6).alias("score"))
     popular = global_row_number(acted.groupBy("product_id").agg(F.count("*").alias("shoppers")), [F.desc("shoppers"), F.col("product_id")], "place")
+    products, actions = popular.agg(F.count("*"), F.coalesce(F.sum("shoppers"), F.lit(0))).first()
     popular = popular.select("product_id", "place")
     # However many of the popular products a shopper has purchased, n others are among these.
     reach = acted.groupBy("user_id").agg((F.count_if(F.col("interest") == INTEREST["purchase"]) + n).cast("int").alias("reach"))
-    others = reach.select("user_id", F.explode(F.sequence(F.lit(1), "reach")).alias("place")).join(popular, "place")
-    offers = scores.unionByName(others.select("user_id", "product_id", F.lit(0.0).alias("score")))
-    offers = offers.groupBy("user_id", "product_id").agg(F.max("score").alias("score")).join(bought, ["user_id", "product_id"], "left_anti")
-    ranked = top_n_per_group(offers.join(popular, "product_id"), "user_id", [F.desc("score"), F.col("place")], n)
-    return ranked.select("user_id", "rank", "product_id", "score")
+    others = reach.select("user_id", F.explode(F.sequence(F.lit(1), F.least("reach", F.lit(products)))).alias("place"), F.lit(0).alias("interest"))
+    shown = acted.join(popular, "product_id").select("user_id", "place", "interest").unionByName(others)
+    shown = shown.repartition(actions * alike // TASK_SCORES + 1, "user_id")
+    places = likeness.join(popular, "product_id").join(popular.toDF("other", "other_place"), "other").select("place", "other_place", "likeness")
+
+    lots = products * alike // LOT_SIZE + 1
+    best = [_best_offers(shown, places, n, F.pmod(F.col("place"), F.lit(lots)) == lot, F.pmod(F.col("other_place"), F.lit(lots)) == lot) for lot in range(lots)]
+    ranked = best[0] if lots == 1 else top_n_per_group(reduce(DataFrame.unionByName, best).drop("rank"), "user_id", [F.desc("score"), F.col("place")], n)
+    return ranked.join(popular, "place").select("user_id", "rank", "product_id", "score")
+
+
+def _best_offers(shown: DataFrame, places: DataFrame, n: int, own: Column, other: Column) -> DataFrame:
+    """(user_id, place, score, rank) of each shopper's ``n`` best products in one lot, which ``own`` and ``other`` tell from the rest.
+
+    ``shown`` has all rows of a shopper in one partition. Products come to it
+    with those most like them, so that scores are added up where they arise:
+    there are many times more of them than of actions.
+    """
+    alike = places.where(other).groupBy("place").agg(F.collect_list(F.struct("other_place", "likeness")).alias("alike"))
+    alike = alike.select("place", F.col("alike.other_place").alias("others"), F.col("alike.likeness").alias("likenesses"))
+    itself = F.when(own, F.array("place")), F.when(own, F.array(F.lit(0.0)))
+    known = (F.col("interest") > 0) & F.col("others").isNotNull()
+    nothing = F.array().cast("array<int>"), F.array().cast("array<double>")
+    lists = [
+        F.concat(F.coalesce(mine, empty), F.when(known, F.col(name)).otherwise(empty)).alias(name)
+        for mine, name, empty in zip(itself, ("others", "likenesses"), nothing, strict=True)
+    ]
+    joined = shown.join(F.broadcast(alike), "place", "left").select("user_id", F.col("place").alias("from"), "interest", *lists)
+    points = joined.select("user_id", "from", "interest", F.explode(F.arrays_zip("others", "likenesses")).alias("to"))
+    bought = (F.col("to.others") == F.col("from")) & (F.col("interest") == INTEREST["purchase"])
+    scores = points.groupBy("user_id", F.col("to.others").alias("place")).agg(
+        F.round(F.sum(F.col("interest") * F.col("to.likenesses")), 6).alias("score"), F.max(bought).alias("bought")
+    )
+    return top_n_per_group(scores.where("NOT bought").drop("bought"), "user_id", [F.desc("score"), F.col("place")], n)

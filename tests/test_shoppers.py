@@ -56,3 +56,18 @@ def test_archive_holds_each_event_once(spark, data_root):
     typed = jobs.run_parse_events(spark, f"{data_root}/sf0.01").select("event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session")
     assert events == {tuple(None if x == "" else norm(x) for x in r) for r in typed.collect()}
     assert len(got) == len({tuple(norm(x) for x in r)[:9] for r in got})
+
+
+def test_recommendations_in_several_lots_match_sql(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(shopper_queries, "LOT_SIZE", 20_000)
+    monkeypatch.setattr(shopper_queries, "TASK_SCORES", 10_000)
+    got = shopper_queries.shopper_recommendations_job(spark, folder).collect()
+    assert bag(got) == bag(duck_rows(shopper_queries.SHOPPER_RECOMMENDATIONS_SQL, folder))
+
+
+def test_parts_of_scores_are_added_up_without_a_shuffle(spark, data_root):
+    found = shopper_queries.shopper_recommendations_job(spark, f"{data_root}/sf0.001")
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [after for line, after in zip(plan, plan[1:]) if re.search(r"functions=\[sum\(\(.*interest", line)]
+    assert below and all("partial_sum" in line for line in below)
