@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from storepulse.operators.series import POINT_KEYS, latest_points, series_points
 from storepulse.schemas import AGGREGATE_KEY, SERIES_LENGTH
 from storepulse.sinks.files import exists, numbers_in
+from storepulse.sources.tables import read_or_empty
 from storepulse.sources.topics import Topic, read_topic_stream
 
 FOLDER_SIZE = 1000
@@ -71,8 +72,8 @@ def _points(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_series(spark: SparkSession, series_path: str) -> DataFrame:
-    """Every point of the series table, one for each message position."""
-    return _points(spark, series_path)
+    """Every point of the series table, one for each message position; none before the first message has come."""
+    return read_or_empty(spark, series_path, POINT_SCHEMA).distinct()
 
 
 def newest_points(spark: SparkSession, series_path: str, n: int = SERIES_LENGTH) -> DataFrame:

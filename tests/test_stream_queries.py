@@ -77,12 +77,12 @@ def test_event_time_windows(spark, sf0001, events):
     assert not bag(final.collect()) - bag(static.collect())
 
 
-def _folder(spark, tmp_path, table: str, messages: list[tuple]) -> str:
-    """A data folder whose table of (key, value, offset, time) messages, made up for the test, is a folder of two files."""
+def _folder(spark, tmp_path, table: str, messages: list[tuple], by: tuple[str, ...] = ()) -> str:
+    """A data folder whose table of (key, value, offset, time) messages, made up for the test, is a folder of two files, or of folders ``by`` columns."""
     records = spark.createDataFrame(messages, "key string, value string, offset long, timestamp timestamp").selectExpr(
         "cast(key AS binary) AS key", "cast(value AS binary) AS value", "'t' AS topic", "0 AS partition", "offset", "timestamp", "0 AS timestampType"
     )
-    records.repartition(2, "offset").write.parquet(f"{tmp_path}/{table}.parquet")
+    records.repartition(2, "offset").write.partitionBy(*by).parquet(f"{tmp_path}/{table}.parquet")
     return str(tmp_path)
 
 
@@ -109,6 +109,17 @@ def test_newest_points_of_a_topic_stored_as_a_folder(spark, tmp_path):
     assert sorted((r.position, r.view) for r in got) == [(i, i + 5) for i in range(1, 16)]
 
 
+def test_newest_points_of_a_topic_stored_in_a_folder_for_each_partition(spark, tmp_path):
+    got = Q.live_series_job(spark, _folder(spark, tmp_path, "agg_messages", COUNT_MESSAGES, by=("topic", "partition"))).collect()
+    assert sorted((r.position, r.view) for r in got) == [(i, i + 5) for i in range(1, 16)]
+
+
+def test_no_newest_points_before_the_first_message(spark, tmp_path):
+    (tmp_path / "agg_messages.parquet").mkdir()
+    assert Q.live_series_job(spark, str(tmp_path)).collect() == []
+    assert Q.live_series(spark, str(tmp_path)).collect() == []
+
+
 def test_counts_are_published_from_a_topic_stored_as_a_folder(spark, tmp_path):
     sent = [(None, json.dumps({"event_type": kind}), i, _at(1, 10, i // 2)) for i, kind in enumerate(["view", "view", "cart", "view"])]
     got = Q.publish_aggregates(spark, _folder(spark, tmp_path, "event_messages", sent)).orderBy("timestamp").collect()
