@@ -307,9 +307,9 @@ def published_batches(spark: SparkSession, topic: Topic) -> DataFrame:
 
     A retried micro-batch repeats its messages, and records that came after
     their batch was published give it another; the one with the largest
-    offset is current.
+    offset is current. Until a record has been counted there are none.
     """
-    msgs = read_topic(spark, topic).where(F.col("key") == F.lit(AGGREGATE_KEY).cast("binary"))
+    msgs = read_topic(spark, topic, may_be_new=True).where(F.col("key") == F.lit(AGGREGATE_KEY).cast("binary"))
     newest = msgs.groupBy("timestamp").agg(
         F.max_by(F.col("value").cast("string"), "offset").alias("value")
     )

@@ -126,6 +126,13 @@ def test_counts_are_published_from_a_topic_stored_as_a_folder(spark, tmp_path):
     assert [(r.key, json.loads(r.value)) for r in got] == [("event_type_agg", {"view": 2}), ("event_type_agg", {"cart": 1, "view": 1})]
 
 
+def test_nothing_is_published_without_a_record_that_counts(spark, tmp_path):
+    sent = [(None, "not JSON", 0, _at(1, 10)), (None, "{}", 1, _at(1, 11))]
+    assert Q.publish_aggregates(spark, _folder(spark, tmp_path / "rejects", "event_messages", sent)).collect() == []
+    (tmp_path / "event_messages.parquet").mkdir()
+    assert Q.publish_aggregates(spark, str(tmp_path)).collect() == []
+
+
 def test_alerts_on_a_topic_stored_as_a_folder(spark, tmp_path):
     times = [*(_at(day, 10) for day in range(1, 8)), *(_at(8, 10, minute) for minute in (1, 2, 3)), _at(8, 11)]
     sent = [(None, json.dumps({"event_type": "view"}), i, time) for i, time in enumerate(times)]
