@@ -8,16 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.payloads import ACCEPTED
 from storepulse.functions.times import interval_end, parse_event_time
 from storepulse.operators.messages import parsed_records, typed_payload
-from storepulse.schemas import EVENT_COLUMNS, RECORD_KEY, REPORT_EVENT_TYPES
+from storepulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, RECORD_KEY, REPORT_EVENT_TYPES
+from storepulse.sources.tables import read_or_empty
 from storepulse.sources.topics import Topic, read_topic_stream
 from storepulse.streaming import state
 from storepulse.streaming.positions import first_seen
 
 HOUR, USUAL_DAYS = 3600, 7
+TIMES = "low timestamp, high timestamp"
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_time", T.TimestampType()),
+        *[EVENT_SCHEMA[c] for c in EVENT_COLUMNS if c != "event_time"],
+        T.StructField("first_arrival", T.TimestampType()),
+    ]
+)
 
 
 def start_archive(spark: SparkSession, source: Topic, root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
@@ -45,8 +55,8 @@ def _folded(events: DataFrame) -> DataFrame:
 
 
 def archived_events(spark: SparkSession, root: str) -> DataFrame:
-    """The archive's events, each once, with ``first_arrival``."""
-    return _folded(spark.read.parquet(f"{root}/events"))
+    """The archive's events, each once, with ``first_arrival``; none before the first record has come."""
+    return _folded(read_or_empty(spark, f"{root}/events", ARCHIVE_SCHEMA))
 
 
 def start_hourly_traffic(spark: SparkSession, source: Topic, root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
@@ -70,9 +80,10 @@ def traffic_alerts(spark: SparkSession, root: str) -> DataFrame:
     """(hour_end, event_type, event_count, usual_count) of hours with over twice or under half the usual traffic.
 
     Usual is the mean of the same hour on the seven days before, silent ones
-    included. Hours are judged if the stream covers them and those days whole.
+    included. Hours are judged if the stream covers them and those days whole,
+    so there are none before the first record has come.
     """
-    low, high = spark.read.parquet(f"{root}/times").agg(F.unix_micros(F.min("low")), F.unix_micros(F.max("high"))).first()
+    low, high = read_or_empty(spark, f"{root}/times", TIMES).agg(F.unix_micros(F.min("low")), F.unix_micros(F.max("high"))).first()
     first, last = -(-(low or 0) // (HOUR * 10**6)) + 1, (high or 0) // (HOUR * 10**6)  # numbers of the first and last whole hour, by their ends
     hours = spark.range(first, last + 1).select(F.timestamp_seconds(F.col("id") * HOUR).alias("hour_end"), F.col("id").alias("hour"))
     grid = hours.withColumn("event_type", F.explode(F.array(*map(F.lit, REPORT_EVENT_TYPES))))

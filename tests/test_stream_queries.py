@@ -139,3 +139,9 @@ def test_alerts_on_a_topic_stored_as_a_folder(spark, tmp_path):
     got = Q.traffic_alerts_job(spark, _folder(spark, tmp_path, "event_messages", sent))
     got = got.selectExpr("date_format(hour_end, 'd HH:mm') AS hour_end", "event_type", "event_count", "usual_count")
     assert [tuple(r) for r in got.collect()] == [("8 11:00", "view", 3, 1.0)]
+
+
+def test_no_alerts_and_no_archive_before_the_first_record(spark, tmp_path):
+    (tmp_path / "event_messages.parquet").mkdir()
+    assert Q.traffic_alerts_job(spark, str(tmp_path)).collect() == []
+    assert Q.event_archive_job(spark, str(tmp_path)).collect() == []
