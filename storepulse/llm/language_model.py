language_model_scores: look up only rare words in the filter, each once

Symptom: Scoring texts took most of the CPU time of language_model_scores, nearly all of it in Python.
Evidence: On 0.51 GB of documents the scoring stage took 357 of about 500 task seconds. It probed the filter for every word, frequent ones through up to 20 levels, and then overwrote their counts with the exact ones it already had.
Fix: Frequent words take their counts from the broadcast list only; the filter is probed for rare words and for pairs, and a word or pair that repeats within a run of texts is looked up once. All scores stay the same.
Effect: at 0.6 GB of input CPU 1213 -> 705 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 57 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 13478 -> 8400 s, shuffle 10.32 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 45.95 -> 45.95 GB, longest task 75 -> 48 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 471 -> 413 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -60,11 +60,12 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def _among(sorted_words: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word would be in ``sorted_words``, and whether it is there."""
+    """Where each word would be in ``sorted_words``, and whether it is there; a repeated word is searched for once."""
     if not len(sorted_words):
         return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-    place = np.minimum(np.searchsorted(sorted_words, words), len(sorted_words) - 1)
-    return place, sorted_words[place] == words
+    distinct, which = np.unique(words, return_inverse=True)
+    place = np.minimum(np.searchsorted(sorted_words, distinct), len(sorted_words) - 1)
+    return place[which], (sorted_words[place] == distinct)[which]
 
 
 def _addresses(keys: np.ndarray, homes: np.ndarray, bits: int) -> np.ndarray:
@@ -202,18 +203,30 @@ def _middle(levels: np.ndarray) -> np.ndarray:
 
 
 def stored_counts(segments: Segments, addresses: np.ndarray) -> np.ndarray:
-    """The counts that the filter gives: the middle of the highest level found, 0 without any or if the segment isn't here."""
-    segment, keys = (addresses >> np.uint64(32)).astype(np.int64), addresses & np.uint64(0xFFFFFFFF)
+    """The counts that the filter gives: the middle of the highest level found, 0 without any or if the segment isn't here.
+
+    A repeated address is probed once.
+    """
+    distinct, which = np.unique(addresses, return_inverse=True)
+    segment, keys = (distinct >> np.uint64(32)).astype(np.int64), distinct & np.uint64(0xFFFFFFFF)
     base, mask = segments.starts[segment], segments.masks[segment]
     levels, left, level = np.zeros(len(keys), np.int64), np.flatnonzero(base >= 0), 1
     while len(left):
-        found = np.ones(len(left), bool)
+        found, start = np.ones(len(left), np.uint8), base[left]
         for bit in _bits(keys[left], level, mask[left]):
-            found &= (segments.flat[base[left] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
-        left = left[found]
+            found &= segments.flat[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)
+        left = left[found == 1]
         levels[left] = level
         level += 1
-    return _middle(levels)
+    return _middle(levels)[which]
+
+
+def single_counts(segments: Segments, words: np.ndarray, times: np.ndarray, place: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each word's count as the filter would give it; where ``known``, it comes from ``times`` at ``place`` and isn't looked up."""
+    counts = np.zeros(len(words))
+    counts[known] = _middle(_level(times[place[known]]))
+    counts[~known] = stored_counts(segments, _addresses(words[~known], words[~known], segments.bits))
+    return counts
 
 
 def text_scores(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -244,9 +257,7 @@ def text_scores(docs: DataFrame, training: F.Column) -> DataFrame:
         """Each token's log10 probability; 0 for tokens whose segment isn't here."""
         pairs = _pairs(words, at)
         addresses = _addresses(pairs, np.where(known, pairs, words), segments.bits)
-        single = stored_counts(segments, _addresses(words, words, segments.bits))
-        if known.any():
-            single[known] = _middle(_level(frequent.value[1][place[known]]))
+        single = single_counts(segments, words, frequent.value[1], place, known)
         pair = np.minimum(stored_counts(segments, addresses), single)
         # Every token of a text, its end included, is the one before another, so it can bring its own share of the divisor.
         likely = (pair + PAIR_WEIGHT * (single + 0.1) / 10**below) / (single + PAIR_WEIGHT)

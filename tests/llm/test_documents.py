@@ -118,6 +118,30 @@ def test_filter_returns_counts_of_the_right_size(spark):
     assert 64 <= often < 128 and 2 <= thrice < 4 and once == 1 and never == 0
 
 
+def test_filter_is_probed_once_for_each_rare_word(spark, monkeypatch):
+    import pyarrow as pa
+
+    texts = spark.createDataFrame([("often " * 64 + "thrice thrice thrice",)], "text string")
+    _, words, _ = next(language_model._ended(pa.array(["often thrice often never thrice"])))
+    frequent, times = words[:1], np.array([64])
+    segments = language_model.loaded(*language_model.ngram_filter(texts, 68, frequent), 0, 0)
+    probed, bits = [], language_model._bits
+    monkeypatch.setattr(language_model, "_bits", lambda keys, level, mask: probed.append((level, len(keys))) or bits(keys, level, mask))
+    place, known = language_model._among(frequent, words)
+    counts = language_model.single_counts(segments, words, times, place, known)
+    assert counts.tolist() == [95.5, 2.5, 95.5, 0, 2.5, 1] and known.tolist() == [True, False, True, False, False, False]
+    assert probed[0] == (1, 3)  # thrice, never and the end
+
+
+def test_scores_of_odd_rows(spark):
+    rows = [(None, "a b"), (4, "a b"), (4, "a b"), (4, None), (5, None), (5, ""), (6, " \n")]
+    got = text_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 6).collect()
+    assert sorted((str(r["doc_id"]), r["n_tokens"], r["held_out"]) for r in got) == [
+        ("4", 1, False), ("4", 3, False), ("4", 3, False), ("5", 1, False), ("5", 1, False), ("6", 1, True), ("None", 3, True)
+    ]
+    assert {r["train_tokens"] for r in got} == {9} and len({r["score"] for r in got if r["n_tokens"] == 3}) == 1
+
+
 @pytest.mark.parametrize(("frequent", "broadcast"), [(1 << 19, 1 << 27), (1 << 19, 3000), (5, 3000), (0, 1)])
 def test_scores_equal_a_model_of_exact_counts(docs, monkeypatch, frequent, broadcast):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
